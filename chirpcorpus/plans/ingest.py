@@ -59,6 +59,40 @@ def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
     ).select(*STAGED)
 
 
+#: Observed retweets at which a stored post raises an alert.
+VIRAL_RETWEETS = 100
+
+
+def _write_alerts(store: BatchStore, batch: int, counted: DataFrame, alert_at: int) -> None:
+    """Posts whose count crosses ``alert_at`` within this batch, with the crossing seq."""
+    prior = store.read("retweet_counts", before=batch)
+    in_batch = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("d"))
+    if prior is not None:
+        before = prior.groupBy("post_id").agg(F.sum("retweets").alias("c0"))
+        in_batch = in_batch.join(before, "post_id", "left")
+    else:
+        in_batch = in_batch.withColumn("c0", F.lit(0))
+    c0 = F.coalesce(F.col("c0"), F.lit(0))
+    crossing = in_batch.where((c0 < alert_at) & (c0 + F.col("d") >= alert_at)).select(
+        "post_id", (F.lit(alert_at) - c0).alias("need")
+    )
+    # At most ``alert_at`` retweets per post can matter, so a per-post top-k
+    # (combined map-side) bounds what any task keeps.
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("post_id").orderBy("seq")
+    ranked = (
+        counted.select("post_id", "seq")
+        .join(crossing.select("post_id"), "post_id", "left_semi")
+        .withColumn("k", F.row_number().over(w))
+        .where(F.col("k") <= alert_at)
+    )
+    alerts = ranked.join(crossing, "post_id").where(F.col("k") == F.col("need")).select(
+        "post_id", F.col("seq").alias("alert_seq")
+    )
+    store.write(alerts, "alerts", batch)
+
+
 def _new_keys(df: DataFrame, prior, key: str) -> DataFrame:
     if prior is None:
         return df
@@ -72,8 +106,15 @@ def ingest_batch(
     store: BatchStore,
     batch: int,
     hot_rows: int = HOT_KEY_ROWS,
+    alert_at: int = VIRAL_RETWEETS,
 ) -> None:
-    """Ingest one batch of deliveries (seq above every earlier batch)."""
+    """Ingest one batch of deliveries (seq above every earlier batch).
+
+    Besides the corpus tables it writes ``alerts``: each stored post whose
+    observed retweet count reached ``alert_at`` in this batch, with the seq
+    of the retweet that made it so.  A post alerts once, in the batch where
+    its count crosses the mark.
+    """
     store.write(stage(deliveries, rules), "_staged", batch)
     st = store.read("_staged").where(F.col("batch") == batch).drop("batch")
     valid = st.where(F.col("reason").isNull())
@@ -102,6 +143,7 @@ def ingest_batch(
     counted = salted_join(rts, since, "post_id", "inner", "seq", hot).where(
         F.col("since").isNull() | (F.col("seq") >= F.col("since"))
     )
+    _write_alerts(store, batch, counted, alert_at)
     deltas = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("retweets"))
     # Newly stored posts get a row even with no retweet, so counts cover every post.
     deltas = (
@@ -185,6 +227,13 @@ class Corpus:
     def quarantine(self) -> DataFrame:
         return self._read("quarantine").select("seq", "value", "reason")
 
+    def alerts(self) -> DataFrame:
+        return self._read("alerts").select("post_id", "alert_seq")
+
+    def feed(self) -> DataFrame:
+        """Posts in the order they were first admitted, with their full text."""
+        return self.posts().select("post_id", "first_seq", "author_id", "full_text")
+
     def received(self) -> DataFrame:
         return self._read("received").agg(
             *[F.sum(c).cast("bigint").alias(c) for c in ("received", "valid", "quarantined", "admitted")]
