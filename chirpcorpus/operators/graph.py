@@ -3,10 +3,10 @@
 Edges come from the retweet edge list (``user_id`` retweeted a post by
 ``retweeted_user_id``).  Every iteration is a join of the edge table with a
 per-node value table followed by an aggregation by node; partial aggregation
-keeps hub nodes cheap.  Lineage is cut with reliable ``checkpoint()`` into the
-session's checkpoint folder, so a lost executor recomputes at most a few
-iterations, and convergence is tested on the cluster with one small
-aggregate per round of iterations.
+keeps hub nodes cheap.  Lineage is cut every iteration with reliable
+``checkpoint()`` into the session's checkpoint folder, so a lost executor
+recomputes at most one iteration, and convergence is tested on the cluster
+with one small aggregate per iteration.
 """
 
 from __future__ import annotations
@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 
 from chirpcorpus.session import work_dir
 
-#: Iterations between checkpoints and convergence tests.
-ROUND = 5
-
-
 def _checkpoint(df: DataFrame) -> DataFrame:
     work_dir(df.sparkSession)
     return df.checkpoint(eager=True)
@@ -55,28 +51,26 @@ def weighted(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
     """``node``, ``component``: the smallest node id (as a string) of its component.
 
     Min-label propagation with pointer jumping: each node takes the smallest
     label among itself and its neighbours, then the label of its label.
     Labels are always nodes of the same component, so the result is exact
-    and independent of edge order and partitioning.
+    and independent of edge order and partitioning.  The label table is
+    checkpointed every iteration, so each plan stays one iteration deep.
     """
     adj = _checkpoint(undirected(edges))
     labels = _checkpoint(nodes(edges).select("node", F.col("node").alias("label")))
-    for _ in range(max_rounds):
-        cur = labels
-        for _ in range(ROUND):
-            pushed = adj.join(cur.withColumnRenamed("node", "src"), "src").select(
-                F.col("dst").alias("node"), "label"
-            )
-            best = cur.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label"))
-            jump = best.join(
-                best.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left"
-            )
-            cur = jump.select("node", F.least("label", F.coalesce("l2", "label")).alias("label"))
-        cur = _checkpoint(cur)
+    for _ in range(max_iter):
+        pushed = adj.join(labels.withColumnRenamed("node", "src"), "src").select(
+            F.col("dst").alias("node"), "label"
+        )
+        best = _checkpoint(labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")))
+        jump = best.join(
+            best.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left"
+        )
+        cur = _checkpoint(jump.select("node", F.least("label", F.coalesce("l2", "label")).alias("label")))
         changed = cur.join(labels.withColumnRenamed("label", "old"), "node").where(
             F.col("label") != F.col("old")
         ).limit(1).count()
@@ -112,8 +106,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-14, max_it
         "node", F.coalesce("has_out", F.lit(False)).alias("has_out")
     ))
     rank = _checkpoint(base.withColumn("score", F.lit(1.0 / n)))
-    last_check = rank
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
+        previous = rank
         dangling = rank.where(~F.col("has_out")).agg(F.coalesce(F.sum("score"), F.lit(0.0)))
         contrib = share.join(rank.select(F.col("node").alias("src"), "score"), "src").groupBy(
             F.col("dst").alias("node")
@@ -122,10 +116,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-14, max_it
             F.coalesce("c", F.lit(0.0)) + dangling.scalar() / F.lit(n)
         )
         rank = _checkpoint(base.join(contrib, "node", "left").select("node", "has_out", score.alias("score")))
-        if i % ROUND == 0:
-            if _max_change(rank, last_check, ["score"]) < tol:
-                break
-            last_check = rank
+        if _max_change(rank, previous, ["score"]) < tol:
+            break
     return rank.select("node", "score")
 
 
@@ -134,33 +126,40 @@ def hits(edges: DataFrame, tol: float = 1e-13, max_iter: int = 2000) -> DataFram
 
     Starting from all ones, authority is the weighted sum of the hubs linking
     in and hub the weighted sum of the authorities linked to, each scaled to
-    unit Euclidean length, repeated to the fixed point.
+    unit Euclidean length, repeated to the fixed point.  Scaling does not
+    change a vector's direction, so each iteration computes both raw vectors
+    in one checkpointed job, then fetches the two norms with one small
+    aggregate and scales lazily.
     """
     links = _checkpoint(weighted(edges))
     v = _checkpoint(nodes(edges))
     scores = _checkpoint(v.select("node", F.lit(1.0).alias("hub"), F.lit(1.0).alias("authority")))
-
-    def normalized(raw: DataFrame, col: str) -> DataFrame:
-        full = v.join(raw, "node", "left").select("node", F.coalesce(col, F.lit(0.0)).alias(col))
-        full = _checkpoint(full)
-        z = full.agg(F.sqrt(F.sum(F.col(col) * F.col(col)))).scalar()
-        return full.select("node", F.when(z > 0, F.col(col) / z).otherwise(F.lit(0.0)).alias(col))
-
-    last_check = scores
-    for i in range(1, max_iter + 1):
+    for _ in range(max_iter):
         auth = links.join(scores.select(F.col("node").alias("src"), "hub"), "src").groupBy(
             F.col("dst").alias("node")
         ).agg(F.sum(F.col("w") * F.col("hub")).alias("authority"))
-        auth = normalized(auth, "authority")
         hub = links.join(auth.select(F.col("node").alias("dst"), "authority"), "dst").groupBy(
             F.col("src").alias("node")
         ).agg(F.sum(F.col("w") * F.col("authority")).alias("hub"))
-        hub = normalized(hub, "hub")
-        scores = _checkpoint(hub.join(auth, "node"))
-        if i % ROUND == 0:
-            if _max_change(scores, last_check, ["hub", "authority"]) < tol:
-                break
-            last_check = scores
+        raw = _checkpoint(
+            v.join(hub, "node", "left").join(auth, "node", "left").select(
+                "node",
+                F.coalesce("hub", F.lit(0.0)).alias("hub"),
+                F.coalesce("authority", F.lit(0.0)).alias("authority"),
+            )
+        )
+        zh, za = raw.agg(
+            F.sqrt(F.sum(F.col("hub") * F.col("hub"))), F.sqrt(F.sum(F.col("authority") * F.col("authority")))
+        ).first()
+        new = raw.select(
+            "node",
+            (F.col("hub") / F.lit(zh) if zh else F.lit(0.0)).alias("hub"),
+            (F.col("authority") / F.lit(za) if za else F.lit(0.0)).alias("authority"),
+        )
+        done = _max_change(new, scores, ["hub", "authority"]) < tol
+        scores = new
+        if done:
+            break
     return scores.select("node", "hub", "authority")
 
 
