@@ -73,10 +73,12 @@ def decode(deliveries: DataFrame) -> DataFrame:
     for broken JSON) and ``reason`` (NULL for a valid message).
     """
     one = is_one_object(F.col("value"))
-    parsed = deliveries.withColumns(
-        {"_one": one, "m": F.when(one, F.from_json(F.col("value"), MESSAGE))}
-    )
-    return parsed.withColumn("reason", quarantine_reason(F.col("m"), F.col("_one"))).drop("_one")
+    parsed = F.struct(one.alias("_one"), F.when(one, F.from_json(F.col("value"), MESSAGE)).alias("m"))
+    # The parse sits in a one-row generator: filters on its output (such as
+    # "reason is null") cannot be pushed below it, so every value is parsed
+    # once instead of once per field that a filter reads.
+    out = deliveries.select("*", F.inline(F.array(parsed)))
+    return out.withColumn("reason", quarantine_reason(F.col("m"), F.col("_one"))).drop("_one")
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 These answer "how many" and "how is it spread" questions at a bounded cost
 per task, whatever the data size:
 
-* distinct counts use HyperLogLog++ sketches (``approx_count_distinct``),
-  merged map-side, so each task ships one small sketch per group;
+* distinct counts use HyperLogLog sketches (``hll_sketch_agg``), merged
+  map-side, so each task ships one compact binary sketch per group; the
+  sketches are exact for small sets and can be stored and unioned later;
 * quantiles use Greenwald-Khanna summaries (``percentile_approx``), whose
   rank error is at most ``1 / QUANTILE_ACCURACY`` of the row count;
 * heavy hashtags are found by one aggregation with map-side combining
@@ -23,9 +24,9 @@ from chirpcorpus.operators import content as E
 from chirpcorpus.operators import corpus as C
 from chirpcorpus.plans.inputs import Inputs
 
-#: Relative standard deviation asked of the HyperLogLog++ sketches.  At 0.5%
-#: the 2% error bound is four standard deviations away.
-DISTINCT_RSD = 0.005
+#: Log2 of the HyperLogLog sketch size.  With 2**16 buckets the relative
+#: standard error is about 0.4%, so a 2% error bound is five errors away.
+SKETCH_LG_K = 16
 
 #: Accuracy parameter of ``percentile_approx``: rank error at most N / 10000.
 QUANTILE_ACCURACY = 10_000
@@ -55,6 +56,11 @@ def keep_with_probability(key: Column, rate: float, seed: int) -> Column:
     return coin < F.lit(int(round(rate * _COIN_SIDES)))
 
 
+def approx_distinct(c: str) -> Column:
+    """Estimated number of distinct non-null values of column ``c``."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.col(c), SKETCH_LG_K))
+
+
 def quantile_rows(df: DataFrame, value: str, qs, out: str, out_type: str) -> DataFrame:
     """One row per quantile ``q``: the approximate ``value`` at that rank."""
     qs = [float(q) for q in qs]
@@ -74,7 +80,7 @@ def approx_daily_senders(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct senders per day of message creation; every day listed."""
     m = Inputs(spark, root).messages
     return m.groupBy(F.to_date("created_at").alias("day")).agg(
-        F.approx_count_distinct("sender_id", DISTINCT_RSD).alias("senders")
+        approx_distinct("sender_id").alias("senders")
     )
 
 
@@ -103,11 +109,11 @@ def approx_distinct_hashtags(spark: SparkSession, root: str) -> DataFrame:
     """Estimated distinct hashtags (of stored posts), senders and posts (of valid messages)."""
     inp = Inputs(spark, root)
     tags = E.post_hashtags(_stored_posts(inp)).agg(
-        F.approx_count_distinct("hashtag", DISTINCT_RSD)
+        approx_distinct("hashtag")
     ).scalar()
     return inp.messages.agg(
-        F.approx_count_distinct("sender_id", DISTINCT_RSD).alias("senders"),
-        F.approx_count_distinct("post_id", DISTINCT_RSD).alias("posts"),
+        approx_distinct("sender_id").alias("senders"),
+        approx_distinct("post_id").alias("posts"),
     ).select(tags.alias("hashtags"), "senders", "posts")
 
 
