@@ -14,11 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpcorpus.session import work_dir
-
-def _checkpoint(df: DataFrame) -> DataFrame:
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+from chirpcorpus.session import checkpoint as _checkpoint
 
 
 def undirected(edges: DataFrame) -> DataFrame:

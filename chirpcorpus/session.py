@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings this library is designed for.  Adaptive execution re-plans joins
 #: from runtime sizes, coalesces small shuffle partitions and splits skewed ones.
@@ -46,3 +46,14 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` inside the work folder."""
     root = work_dir(spark)
     return os.path.join(root, "chirpcorpus", f"{job}-{uuid.uuid4().hex}")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` into the shared checkpoint folder and cut its lineage.
+
+    Used where one intermediate result feeds several branches of a plan or
+    several iterations, so it is computed once and a lost executor does not
+    recompute it from the raw input.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
