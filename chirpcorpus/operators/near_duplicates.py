@@ -44,16 +44,17 @@ THRESHOLD = 0.8
 SHINGLE = 3
 
 
-def shingles(text: Column, width: int = SHINGLE) -> Column:
-    """Sorted distinct 64-bit hashes of the ``width``-token windows of ``text``.
+def shingles(toks: Column, width: int = SHINGLE) -> Column:
+    """Sorted distinct 64-bit hashes of the ``width``-token windows of ``toks``.
 
-    NULL when the text has fewer than ``width`` tokens.
+    ``toks`` should be a column reference (not an expression), since the
+    window function reads it once per position.  NULL when there are fewer
+    than ``width`` tokens.
     """
-    t = tokens(text)
-    n = F.size(t)
+    n = F.size(toks)
 
     def window_hash(i):
-        return F.xxhash64(*[F.element_at(t, i + k + 1) for k in range(width)])
+        return F.xxhash64(*[F.element_at(toks, i + k + 1) for k in range(width)])
 
     windows = F.transform(F.sequence(F.lit(0), n - width), window_hash)
     return F.when(n >= width, F.array_sort(F.array_distinct(windows)))
@@ -92,7 +93,8 @@ def near_duplicate_pairs(
     ``threshold``).  Texts with fewer than three tokens take no part.
     """
     members = checkpoint(
-        texts.select("post_id", shingles(F.col("text")).alias("sh"))
+        texts.select("post_id", tokens(F.col("text")).alias("toks"))
+        .select("post_id", shingles(F.col("toks")).alias("sh"))
         .where(F.col("sh").isNotNull())
         .withColumn("set_key", F.xxhash64("sh"))
     )
@@ -100,7 +102,8 @@ def near_duplicate_pairs(
     # map-side, so it never gathers in one task.
     sets = members.groupBy("set_key").agg(F.first("sh").alias("sh"))
     sigs = checkpoint(
-        sets.select("set_key", "sh", band_keys(minhash(F.col("sh"), bands * rows), bands, rows).alias("bk"))
+        sets.withColumn("sig", minhash(F.col("sh"), bands * rows))
+        .select("set_key", "sh", band_keys(F.col("sig"), bands, rows).alias("bk"))
     )
     buckets = sigs.select("set_key", F.explode("bk").alias("bucket")).distinct()
     cand = (

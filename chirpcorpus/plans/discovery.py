@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from chirpcorpus.operators import content as E
 from chirpcorpus.operators import corpus as C
+from chirpcorpus.operators import language as L
 from chirpcorpus.operators.near_duplicates import near_duplicate_pairs
 from chirpcorpus.plans.inputs import Inputs
+from chirpcorpus.session import checkpoint
 
 
 def stored_texts(inp: Inputs) -> DataFrame:
@@ -25,3 +27,32 @@ def stored_texts(inp: Inputs) -> DataFrame:
 def near_duplicate_posts(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of different stored posts whose three-token shingle sets are at least 80% alike."""
     return near_duplicate_pairs(stored_texts(Inputs(spark, root)))
+
+
+def canonical_texts(inp: Inputs) -> DataFrame:
+    """``post_id``, ``lang``, ``text`` of every canonical post of a valid message.
+
+    Each post's fields come from its lowest-seq message.
+    """
+    first = F.min(F.struct("seq", "post_lang", "full_text"))
+    return inp.messages.groupBy("post_id").agg(first.alias("s")).select(
+        "post_id", F.col("s.post_lang").alias("lang"), F.col("s.full_text").alias("text")
+    )
+
+
+def language_identification(spark: SparkSession, root: str) -> DataFrame:
+    """Identify the language of posts that declare none or ``und``.
+
+    A character n-gram model is trained on the posts that do declare a
+    language.  Columns: post_id, declared_lang (null or und), lang (the
+    identified language) and confidence (its posterior probability).
+    """
+    posts = checkpoint(canonical_texts(Inputs(spark, root)))
+    model = L.train_language_model(posts)
+    todo = posts.where(~L.has_declared_language(F.col("lang")))
+    return L.identify(model, todo).select(
+        "post_id",
+        F.col("lang").alias("declared_lang"),
+        F.col("identified_lang").alias("lang"),
+        "confidence",
+    )
