@@ -35,12 +35,26 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """``df``, spread round-robin over the session's cores if its scan has fewer splits.
+
+    Raw JSON is decoded right after the scan, before any shuffle, so the
+    scan's splits set the decode's parallelism.  Large inputs have many
+    splits and are returned unchanged (no extra shuffle); a small input
+    stored as one row group would otherwise decode on a single core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, DELIVERIES).select("seq", "landed_at", "value")
+    return spread(read_table(spark, root, DELIVERIES).select("seq", "landed_at", "value"))
 
 
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, ARCHIVE).select("seq", "user_id", "fetched_at", "value")
+    return spread(read_table(spark, root, ARCHIVE).select("seq", "user_id", "fetched_at", "value"))
 
 
 def read_profiles(spark: SparkSession, root: str) -> DataFrame:
