@@ -39,12 +39,16 @@ def ingest_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def median_seq(deliveries: DataFrame) -> int:
-    """The median seq (lower median) of the deliveries, computed on the cluster."""
-    return int(deliveries.agg(F.percentile(F.col("seq"), 0.5)).first()[0] // 1)
+    """An approximate median seq of the deliveries, computed on the cluster.
+
+    Any split point divides the table into two runs; a bounded quantile
+    summary keeps the aggregate small however many deliveries there are.
+    """
+    return int(deliveries.agg(F.percentile_approx(F.col("seq"), 0.5, 10_000)).first()[0])
 
 
 def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
-    """Ingest in two runs split at the median seq; equals one full run.
+    """Ingest in two runs split near the median seq; equals one full run.
 
     Run 2 reads the tables run 1 wrote: stored posts keep their first row,
     users their first profile, edges are not written twice and counters add
