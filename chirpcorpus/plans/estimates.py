@@ -130,3 +130,38 @@ def sample_posts_by_language(spark: SparkSession, root: str) -> DataFrame:
     """About a tenth of the stored posts of each canonical language, null included."""
     posts = C.post_stats(Inputs(spark, root).flagged, extra=["post_lang"])
     return sample_posts(posts).select("post_id", F.col("post_lang").alias("lang"))
+
+
+def hashtag_daily_sketches(flagged: DataFrame) -> DataFrame:
+    """Per creation day and exact hashtag of admitted messages: messages and a sender sketch.
+
+    ``senders_sketch`` is a HyperLogLog sketch of the distinct senders whose
+    admitted messages carried the hashtag that day; sketches of several days
+    merge into the distinct count over the range (:func:`reach_between`).
+    """
+    rows = flagged.where(F.col("admitted")).select(
+        F.to_date("created_at").alias("day"), "sender_id", F.explode("hashtags").alias("hashtag")
+    ).where(F.col("hashtag").isNotNull())
+    return rows.groupBy("day", "hashtag").agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.hll_sketch_agg("sender_id", SKETCH_LG_K).alias("senders_sketch"),
+    ).withColumn("senders", F.hll_sketch_estimate("senders_sketch"))
+
+
+def reach_between(daily: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Distinct senders per hashtag over days ``first_day`` to ``last_day`` (inclusive).
+
+    Merges the stored daily sketches: one aggregation over at most one row
+    per (day, hashtag), whatever the message volume.
+    """
+    days = daily.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
+    return days.groupBy("hashtag").agg(
+        F.sum("messages").alias("messages"),
+        F.hll_sketch_estimate(F.hll_union_agg("senders_sketch")).alias("senders"),
+    )
+
+
+def hashtag_daily_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Daily distinct senders per hashtag of admitted messages, with mergeable sketches."""
+    daily = hashtag_daily_sketches(Inputs(spark, root).flagged)
+    return daily.select("day", "hashtag", "messages", "senders", "senders_sketch")

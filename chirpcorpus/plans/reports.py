@@ -266,3 +266,14 @@ def screen_name_history(spark: SparkSession, root: str) -> DataFrame:
     return m.groupBy(F.col("sender_id").alias("user_id"), F.col("sender_screen_name").alias("screen_name")).agg(
         F.min("seq").alias("first_seq"), F.max("seq").alias("last_seq"), F.count(F.lit(1)).alias("messages")
     )
+
+
+def sender_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per sender and day of creation: valid messages, retweets, admitted messages, distinct posts."""
+    m = Inputs(spark, root).flagged
+    return m.groupBy(F.col("sender_id").alias("user_id"), F.to_date("created_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("is_retweet").alias("retweets"),
+        F.count_if("admitted").alias("admitted"),
+        F.countDistinct("post_id").alias("posts"),
+    )
