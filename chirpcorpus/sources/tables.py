@@ -43,10 +43,13 @@ def spread(df: DataFrame) -> DataFrame:
     splits and are returned unchanged (no extra shuffle); a small input
     stored as one row group would otherwise decode on a single core.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    try:
+        target = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without the RDD API (such as Spark Connect) keep the scan as it is.
         return df
-    return df.repartition(target)
+    return df if splits >= target else df.repartition(target)
 
 
 def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
