@@ -86,8 +86,11 @@ def post_topic_clusters(spark: SparkSession, root: str, k: int = T.TOPICS) -> Da
 RATE_SATURATION = 10.0
 #: Profile statuses per day of account age at which the volume signal saturates.
 VOLUME_SATURATION = 100.0
-#: Score from which a sender is flagged as likely automated.
-BOT_THRESHOLD = 0.5
+#: A sender is flagged as likely automated when its score lies this many
+#: scaled median absolute deviations above the median score of all senders.
+BOT_OUTLIER_MADS = 3.0
+#: Scale that makes the median absolute deviation estimate a standard deviation.
+_MAD_SCALE = 1.4826
 #: Log2 of the per-sender HyperLogLog sketch size for distinct hours and texts.
 SENDER_SKETCH_LG_K = 12
 
@@ -162,9 +165,19 @@ def bot_scores(behaviour: DataFrame, signals: DataFrame) -> DataFrame:
     parts = [F.col(f"s_{k}") for k in sig]
     total = sum(F.coalesce(c, F.lit(0.0)) for c in parts)
     present = sum(F.when(c.isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)) for c in parts)
-    return scored.withColumn("score", total / present).withColumn(
-        "likely_bot", F.col("score") >= F.lit(BOT_THRESHOLD)
-    )
+    return scored.withColumn("score", total / present)
+
+
+def flag_outliers(scored: DataFrame, mads: float = BOT_OUTLIER_MADS) -> DataFrame:
+    """Add ``likely_bot``: the score is a robust outlier among all senders.
+
+    The median and the median absolute deviation are two bounded quantile
+    summaries, so the flag needs no global sort and adapts to the population.
+    """
+    med = scored.agg(F.percentile_approx("score", 0.5, 10_000)).first()[0]
+    mad = scored.agg(F.percentile_approx(F.abs(F.col("score") - F.lit(med)), 0.5, 10_000)).first()[0]
+    cut = med + mads * _MAD_SCALE * mad
+    return scored.withColumn("likely_bot", F.col("score") > F.lit(cut))
 
 
 def bot_sender_detection(spark: SparkSession, root: str) -> DataFrame:
@@ -172,11 +185,11 @@ def bot_sender_detection(spark: SparkSession, root: str) -> DataFrame:
 
     Columns: user_id, screen_name, messages, the seven signals (s_rate,
     s_retweet_share, s_repetition, s_follow_ratio, s_volume, s_name,
-    s_activity), score and likely_bot.
+    s_activity), score and likely_bot (a robust outlier of the score).
     """
     inp = Inputs(spark, root)
     behaviour = checkpoint(sender_behaviour(inp.messages))
-    scored = bot_scores(behaviour, profile_signals(read_profiles(spark, root)))
+    scored = flag_outliers(checkpoint(bot_scores(behaviour, profile_signals(read_profiles(spark, root)))))
     return scored.select(
         "user_id", "screen_name", "messages", "s_rate", "s_retweet_share", "s_repetition",
         "s_follow_ratio", "s_volume", "s_name", "s_activity", "score", "likely_bot",

@@ -81,7 +81,8 @@ def test_bot_scores_exact(spark):
     for uid, want in (("a", a), ("b", b), ("c", c)):
         vals = [v for v in want if v is not None]
         assert abs(got[uid]["score"] - sum(vals) / len(vals)) < 1e-9, uid
-    assert got["a"]["likely_bot"] and not got["b"]["likely_bot"] and not got["c"]["likely_bot"]
+    flagged = discovery.flag_outliers(discovery.bot_scores(behaviour, signals))
+    assert {r["user_id"]: r["likely_bot"] for r in flagged.collect()} == {"a": True, "b": False, "c": False}
 
 
 def test_bot_detection_covers_every_sender(spark):
