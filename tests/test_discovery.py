@@ -81,8 +81,25 @@ def test_bot_scores_exact(spark):
     for uid, want in (("a", a), ("b", b), ("c", c)):
         vals = [v for v in want if v is not None]
         assert abs(got[uid]["score"] - sum(vals) / len(vals)) < 1e-9, uid
+
+
+def test_bot_flag_marks_outliers_only(spark):
+    # Made-up population: thirty ordinary senders with varied small counts and
+    # one busy, repetitive account.
+    t0 = dt.datetime(2019, 3, 1, 12, 0, 0)
+    people = [(f"u{i}", f"person{i}", 3 + i % 5, i % 2, 3 + i % 5, 3 + i % 5, t0) for i in range(30)]
+    busy = [("bot", "relay", 900, 850, 20, 60, t0)]
+    behaviour = spark.createDataFrame(
+        people + busy,
+        "user_id string, screen_name string, messages long, retweets long, active_hours long,"
+        " distinct_texts long, last_seen timestamp",
+    )
+    signals = spark.createDataFrame([], "user_id string, followers long, friends long, statuses long,"
+                                    " account_created timestamp")
     flagged = discovery.flag_outliers(discovery.bot_scores(behaviour, signals))
-    assert {r["user_id"]: r["likely_bot"] for r in flagged.collect()} == {"a": True, "b": False, "c": False}
+    got = {r["user_id"]: r["likely_bot"] for r in flagged.collect()}
+    assert got.pop("bot") is True
+    assert not any(got.values())
 
 
 def test_bot_detection_covers_every_sender(spark):
