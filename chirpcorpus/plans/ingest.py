@@ -93,9 +93,26 @@ def _write_alerts(store: BatchStore, batch: int, counted: DataFrame, alert_at: i
     store.write(alerts, "alerts", batch)
 
 
-def _new_keys(df: DataFrame, prior, key: str) -> DataFrame:
+#: Largest batch (valid messages) whose keys are broadcast when checking them
+#: against the stored keys.  A batch's distinct keys never outnumber its rows.
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
+def _new_keys(df: DataFrame, prior, key: str, batch_rows: int) -> DataFrame:
+    """Rows of ``df`` whose ``key`` no earlier batch stored.
+
+    For a batch of at most ``BROADCAST_BATCH_ROWS`` rows its keys are
+    broadcast and the stored keys are only scanned and semi-joined in place,
+    so the stored key set, which grows with the corpus, is never shuffled;
+    the anti-join then runs against that small intersection.  Larger batches
+    use a plain shuffled anti-join.
+    """
     if prior is None:
         return df
+    if batch_rows <= BROADCAST_BATCH_ROWS:
+        mine = F.broadcast(df.select(key).distinct())
+        seen = prior.select(key).join(mine, key, "left_semi")
+        return df.join(seen, key, "left_anti")
     return df.join(prior.select(key), key, "left_anti")
 
 
@@ -118,12 +135,13 @@ def ingest_batch(
     store.write(stage(deliveries, rules), "_staged", batch)
     st = store.read("_staged").where(F.col("batch") == batch).drop("batch")
     valid = st.where(F.col("reason").isNull())
+    batch_rows = valid.count()
 
     # Posts: first admitted copy of each post not stored by an earlier batch.
     prior_posts = store.read("posts", before=batch)
     extra = ["post_lang", "author_screen_name", "full_text", "post_payload"]
     stats = C.post_stats(valid, extra).drop("retweets_seen")
-    new_posts = _new_keys(stats, prior_posts, "post_id").select(
+    new_posts = _new_keys(stats, prior_posts, "post_id", batch_rows).select(
         "post_id", "first_seq", "created_at", "author_id", "text",
         F.col("post_lang").alias("lang"), "author_screen_name", "full_text",
         F.col("post_payload").alias("payload"),
@@ -158,7 +176,7 @@ def ingest_batch(
     users = valid.groupBy(F.col("sender_id").alias("user_id")).agg(
         first.alias("s"), F.count(F.lit(1)).alias("messages")
     )
-    new_users = _new_keys(users, store.read("users", before=batch), "user_id").select(
+    new_users = _new_keys(users, store.read("users", before=batch), "user_id", batch_rows).select(
         "user_id",
         F.col("s.sender_screen_name").alias("screen_name"),
         F.col("s.seq").alias("first_seq"),
@@ -168,7 +186,7 @@ def ingest_batch(
     store.write(users.select("user_id", "messages"), "user_activity", batch)
 
     # Retweet edges, time index, quarantine, tally.
-    edges = _new_keys(C.retweet_edges(valid), store.read("retweets", before=batch), "retweet_id")
+    edges = _new_keys(C.retweet_edges(valid), store.read("retweets", before=batch), "retweet_id", batch_rows)
     store.write(edges, "retweets", batch)
     store.write(C.message_times(valid), "message_times", batch)
     store.write(st.where(F.col("reason").isNotNull()).select("seq", "value", "reason"), "quarantine", batch)
