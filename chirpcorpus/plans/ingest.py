@@ -63,11 +63,12 @@ def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
 VIRAL_RETWEETS = 100
 
 
-def _write_alerts(store: BatchStore, batch: int, counted: DataFrame, alert_at: int) -> None:
+def _write_alerts(store: BatchStore, batch: int, counted: DataFrame, alert_at: int, batch_rows: int) -> None:
     """Posts whose count crosses ``alert_at`` within this batch, with the crossing seq."""
     prior = store.read("retweet_counts", before=batch)
     in_batch = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("d"))
     if prior is not None:
+        prior = _touched(prior, in_batch, "post_id", batch_rows)
         before = prior.groupBy("post_id").agg(F.sum("retweets").alias("c0"))
         in_batch = in_batch.join(before, "post_id", "left")
     else:
@@ -116,6 +117,18 @@ def _new_keys(df: DataFrame, prior, key: str, batch_rows: int) -> DataFrame:
     return df.join(prior.select(key), key, "left_anti")
 
 
+def _touched(prior: DataFrame, batch_keys: DataFrame, key: str, batch_rows: int) -> DataFrame:
+    """Rows of ``prior`` whose ``key`` occurs in this batch, when the batch is small.
+
+    The batch's keys are broadcast, so earlier batches' rows are filtered
+    where they are scanned and only rows this batch can affect reach the
+    following shuffle.  A large batch gets ``prior`` unchanged.
+    """
+    if batch_rows > BROADCAST_BATCH_ROWS:
+        return prior
+    return prior.join(F.broadcast(batch_keys.select(key).distinct()), key, "left_semi")
+
+
 def ingest_batch(
     spark: SparkSession,
     deliveries: DataFrame,
@@ -151,17 +164,16 @@ def ingest_batch(
 
     # Counters: a retweet counts if its post was stored earlier, or was first
     # admitted in this batch at or before the retweet's seq.
+    rts = valid.where(F.col("is_retweet")).select("post_id", "seq")
     since = stored_now.select("post_id", F.col("first_seq").alias("since"))
     if prior_posts is not None:
-        since = since.unionByName(
-            prior_posts.select("post_id", F.lit(None).cast("bigint").alias("since"))
-        )
-    rts = valid.where(F.col("is_retweet")).select("post_id", "seq")
+        earlier = _touched(prior_posts.select("post_id"), rts, "post_id", batch_rows)
+        since = since.unionByName(earlier.select("post_id", F.lit(None).cast("bigint").alias("since")))
     hot = hot_keys(rts, "post_id", min_rows=hot_rows)
     counted = salted_join(rts, since, "post_id", "inner", "seq", hot).where(
         F.col("since").isNull() | (F.col("seq") >= F.col("since"))
     )
-    _write_alerts(store, batch, counted, alert_at)
+    _write_alerts(store, batch, counted, alert_at, batch_rows)
     deltas = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("retweets"))
     # Newly stored posts get a row even with no retweet, so counts cover every post.
     deltas = (

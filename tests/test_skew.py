@@ -70,3 +70,24 @@ def test_incremental_ingest_with_shuffled_key_checks(spark, monkeypatch):
     monkeypatch.setattr(I, "BROADCAST_BATCH_ROWS", 0)
     got = sorted(map(tuple, ingest_queries.ingest_incremental(spark, root).collect()), key=repr)
     assert got == sorted(exp.ingest_corpus(), key=repr)
+
+
+def test_alerts_and_counts_equal_across_batch_splits(spark):
+    from pyspark.sql import functions as F
+
+    root = data_dir("sf0.01")
+    inp = Inputs(spark, root)
+    one = BatchStore(spark, new_run_dir(spark, "alerts_one"))
+    ingest_batch(spark, inp.deliveries, inp.rules, one, 0, alert_at=5)
+    lo, hi = inp.deliveries.agg(F.min("seq"), F.max("seq")).first()
+    cuts = [lo, lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi + 1]
+    three = BatchStore(spark, new_run_dir(spark, "alerts_three"))
+    for b in range(3):
+        part = inp.deliveries.where((F.col("seq") >= cuts[b]) & (F.col("seq") < cuts[b + 1]))
+        ingest_batch(spark, part, inp.rules, three, b, alert_at=5)
+    alerts = sorted(map(tuple, Corpus(one).alerts().collect()))
+    assert len(alerts) > 0
+    assert sorted(map(tuple, Corpus(three).alerts().collect())) == alerts
+    assert sorted(map(tuple, Corpus(three).corpus().collect()), key=repr) == sorted(
+        map(tuple, Corpus(one).corpus().collect()), key=repr
+    )
