@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chirpcorpus.operators.skew import hot_keys, salted_join
 from chirpcorpus.session import checkpoint as _checkpoint
 
 
@@ -189,11 +190,18 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     return core.select("node", F.col("core").cast("int").alias("core"))
 
 
-def two_hop_reach(edges: DataFrame) -> DataFrame:
+def two_hop_reach(edges: DataFrame, hubs: list | None = None) -> DataFrame:
     """Audience reach: ``node``, ``direct``, ``within_two`` distinct nodes.
 
     Links run from the retweeted author to the retweeter; loops are dropped.
     Only nodes with an out-link appear.
+
+    The second hop joins each link ``a -> b`` with the links leaving ``b``, so
+    a hub ``b`` yields in-degree times out-degree rows.  Hubs (found from a
+    sample of the links unless ``hubs`` names them) are joined with a salted
+    join: their in-links are spread over many tasks by the author's hash and
+    only their out-links are copied to each task.  Repeated pairs collapse in
+    each task's partial aggregate before the shuffle of the distinct.
     """
     e = (
         edges.where(F.col("user_id") != F.col("retweeted_user_id"))
@@ -201,7 +209,10 @@ def two_hop_reach(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     e = _checkpoint(e)
-    second = e.join(e.select(F.col("a").alias("b"), F.col("b").alias("c")), "b").select(
+    if hubs is None:
+        hubs = hot_keys(e, "b")
+    onward = e.select(F.col("a").alias("b"), F.col("b").alias("c"))
+    second = salted_join(e, onward, "b", "inner", salt_by="a", hot=hubs).select(
         "a", F.col("c").alias("b")
     )
     reach = e.unionByName(second).where(F.col("a") != F.col("b")).distinct()

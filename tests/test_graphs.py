@@ -100,3 +100,13 @@ def test_two_hop_reach(spark, sf_case):
     root, edges = sf_case
     got = {r["user_id"]: (r["direct"], r["within_two"]) for r in graphs.retweet_reach_two_hops(spark, root).collect()}
     assert got == gb.two_hop_reach(edges)
+
+
+def test_two_hop_reach_with_salted_hubs(spark):
+    # Every middle user of the made-up graph treated as a hub, plus one that
+    # is absent, so both the salted and the plain path of the join are used.
+    got = {
+        r[0]: (r[1], r[2])
+        for r in G.two_hop_reach(_edges_df(spark, ODD_EDGES), hubs=["h", "k4", "b", "nobody"]).collect()
+    }
+    assert got == gb.two_hop_reach(ODD_EDGES)
