@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chirpcorpus.llm.common import read_documents, text_or_empty, written
-from chirpcorpus.llm.shingles import ALPHANUMERIC, batches_of, sequence_hashes, word_hashes
+from chirpcorpus.llm.shingles import ALPHANUMERIC, batches_of, bit_filter, sequence_hashes, word_hashes
 from chirpcorpus.sources.tables import read_table
 
 #: Words of a seed and of the shortest tile.
@@ -48,19 +48,6 @@ def _seeds(rows: DataFrame, seed_filter=None) -> DataFrame:
     return rows.mapInPandas(find, f"key {kind}, seed long").distinct()
 
 
-def _filter_of(seeds: DataFrame) -> np.ndarray:
-    """Bit array with the bits of all seeds set.  Its size is fixed, however many seeds there are."""
-    bit = F.shiftrightunsigned("seed", 64 - FILTER_BITS)
-    words = (
-        seeds.groupBy(F.shiftright(bit, 6).alias("word"))
-        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(seed, {64 - FILTER_BITS}) & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
-    return out.view(np.uint8)
-
-
 def greedy_tiles(document: np.ndarray, item: np.ndarray, shortest: int = TILE_WORDS) -> list:
     """Non-overlapping common runs (start in document, start in item, length), longest first."""
     common = np.isin(sequence_hashes(document, shortest), sequence_hashes(item, shortest))
@@ -117,7 +104,7 @@ def find_leaks(
     texts = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text")).where("key is not null")
     items = benchmark.select(F.col(item).alias("key"), text_or_empty("text").alias("text")).where("key is not null")
     item_seeds = written(_seeds(items), "item-seeds")
-    seed_filter = documents.sparkSession.sparkContext.broadcast(_filter_of(item_seeds))
+    seed_filter = documents.sparkSession.sparkContext.broadcast(bit_filter(item_seeds, "seed", FILTER_BITS))
     pairs = written(
         _seeds(texts, seed_filter)
         .join(item_seeds.withColumnRenamed("key", "item"), "seed")

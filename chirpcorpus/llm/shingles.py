@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD1342543DE82EF95)
@@ -76,3 +78,21 @@ def sequence_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * _MIX + words[k : count + k]
     return mixed(total)
+
+
+def bit_filter(hashes: DataFrame, column: str, bits: int) -> np.ndarray:
+    """Bit array of ``2 ** bits`` bits in which the leading bits of every hash are set.
+
+    Its size is fixed, however many hashes there are, so it can be broadcast.
+    Test a hash with ``np.unpackbits(array, bitorder="little")[hash >> 64 - bits]``;
+    a clear bit means that the hash is not among them.
+    """
+    lead = f"shiftrightunsigned({column}, {64 - bits})"
+    words = (
+        hashes.groupBy(F.expr(f"shiftrightunsigned({column}, {64 - bits + 6})").alias("word"))
+        .agg(F.bit_or(F.expr(f"shiftleft(1L, cast({lead} & 63 as int))")).alias("bits"))
+        .toPandas()
+    )
+    out = np.zeros(1 << (bits - 6), np.int64)
+    out[words["word"].to_numpy(np.int64)] = words["bits"].to_numpy(np.int64)
+    return out.view(np.uint8)
