@@ -11,7 +11,7 @@ with one small aggregate per iteration.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chirpcorpus.operators.skew import hot_keys, salted_join
@@ -48,33 +48,36 @@ def weighted(edges: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, max_iter: int = 1000) -> DataFrame:
-    """``node``, ``component``: the smallest node id (as a string) of its component.
+def component_labels(links: DataFrame) -> DataFrame:
+    """``node``, ``component`` (smallest node reachable) for every node of the links ``a``, ``b``.
 
-    Min-label propagation with pointer jumping: each node takes the smallest
-    label among itself and its neighbours, then the label of its label.
-    Labels are always nodes of the same component, so the result is exact
-    and independent of edge order and partitioning.  The label table is
-    checkpointed every iteration, so each plan stays one iteration deep.
+    Large-star and small-star steps take turns until the links no longer
+    change: the first links every node's larger neighbours to its smallest
+    neighbour, the second its smaller ones.  Each ends in fewer, shorter links,
+    so long chains finish in few rounds, and every join has at most one row per
+    node on one side, so a giant component can be split over many tasks.
     """
-    adj = _checkpoint(undirected(edges))
-    labels = _checkpoint(nodes(edges).select("node", F.col("node").alias("label")))
-    for _ in range(max_iter):
-        pushed = adj.join(labels.withColumnRenamed("node", "src"), "src").select(
-            F.col("dst").alias("node"), "label"
-        )
-        best = _checkpoint(labels.unionByName(pushed).groupBy("node").agg(F.min("label").alias("label")))
-        jump = best.join(
-            best.select(F.col("node").alias("label"), F.col("label").alias("l2")), "label", "left"
-        )
-        cur = _checkpoint(jump.select("node", F.least("label", F.coalesce("l2", "label")).alias("label")))
-        changed = cur.join(labels.withColumnRenamed("label", "old"), "node").where(
-            F.col("label") != F.col("old")
-        ).limit(1).count()
-        labels = cur
-        if changed == 0:
+    ends = links.where(F.col("a") != F.col("b"))
+    pairs = _checkpoint(ends.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct())
+    state = None
+    while True:
+        both = pairs.unionByName(pairs.select(F.col("v").alias("u"), F.col("u").alias("v")))
+        lowest = both.groupBy(F.col("u").alias("v")).agg(F.min("v").alias("m"))
+        large = pairs.join(lowest, "v").select("u", F.least("v", "m").alias("v"))
+        below = large.groupBy("u").agg(F.min("v").alias("m"))
+        small = large.join(below, "u").select(F.col("v").alias("u"), F.col("m").alias("v")).where("u != v")
+        pairs = _checkpoint(small.unionByName(below.withColumnRenamed("m", "v")).distinct())
+        before, state = state, pairs.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("u", "v"))).first()
+        if state == before:
             break
-    return labels.select("node", F.col("label").alias("component"))
+    roots = pairs.select(F.col("v").alias("node")).distinct().select("node", F.col("node").alias("component"))
+    return pairs.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(roots)
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node``, ``component``: the smallest node id (as a string) of its component."""
+    linked = component_labels(edges.select(F.col("user_id").alias("a"), F.col("retweeted_user_id").alias("b")))
+    return nodes(edges).join(linked, "node", "left").select("node", F.coalesce("component", "node").alias("component"))
 
 
 def _max_change(new: DataFrame, old: DataFrame, cols) -> float:
@@ -115,6 +118,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-14, max_it
         rank = _checkpoint(base.join(contrib, "node", "left").select("node", "has_out", score.alias("score")))
         if _max_change(rank, previous, ["score"]) < tol:
             break
+    else:
+        raise RuntimeError(f"PageRank did not settle within {max_iter} iterations")
     return rank.select("node", "score")
 
 
@@ -157,10 +162,12 @@ def hits(edges: DataFrame, tol: float = 1e-13, max_iter: int = 2000) -> DataFram
         scores = new
         if done:
             break
+    else:
+        raise RuntimeError(f"hub and authority scores did not settle within {max_iter} iterations")
     return scores.select("node", "hub", "authority")
 
 
-def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def core_numbers(edges: DataFrame) -> DataFrame:
     """``node``, ``core`` for every node with at least one neighbour.
 
     Each node's estimate starts at its degree and is lowered to the h-index
@@ -170,9 +177,7 @@ def core_numbers(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """
     adj = _checkpoint(undirected(edges))
     core = _checkpoint(adj.groupBy(F.col("src").alias("node")).agg(F.count(F.lit(1)).alias("core")))
-    from pyspark.sql import Window
-
-    for _ in range(max_rounds):
+    while True:
         nb = adj.join(core.select(F.col("node").alias("dst"), F.col("core").alias("c")), "dst")
         counts = nb.groupBy(F.col("src").alias("node"), "c").agg(F.count(F.lit(1)).alias("k"))
         w = Window.partitionBy("node").orderBy(F.desc("c")).rowsBetween(Window.unboundedPreceding, 0)
