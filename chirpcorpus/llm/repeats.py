@@ -89,6 +89,17 @@ def _common(a: bytes, b: bytes) -> int:
     return low
 
 
+def _merged(ranges: list) -> list:
+    """The same distances in as few ranges as possible."""
+    out: list = []
+    for low, high in sorted(ranges):
+        if out and low <= out[-1][1] + 1:
+            out[-1] = (out[-1][0], max(out[-1][1], high))
+        else:
+            out.append((low, high))
+    return out
+
+
 def repeated_ranges(before: list, after: list, length: int) -> list:
     """For each occurrence of an anchor, the ranges of distances at which a repeated string starts before it.
 
@@ -116,7 +127,7 @@ def repeated_ranges(before: list, after: list, length: int) -> list:
             visit(first, i, top)
         if not stack or stack[-1][0] < depth:
             stack.append((depth, first))
-    return found
+    return [_merged(ranges) for ranges in found]
 
 
 def _scan_groups(batches: Iterator[pd.DataFrame], length: int) -> Iterator[pd.DataFrame]:

@@ -32,7 +32,7 @@ BAND = 1.5
 PARTS = 3
 #: Independent ways to deal n-grams into groups, for sets that leave parts empty.
 DEALS = 4
-#: Cells of a set's sketch.  Sets that differ in d elements differ in at most d cells.
+#: Fewest cells of a set's sketch.  Sets that differ in d elements differ in at most d cells.
 CELLS = 256
 #: Sets of a bucket that are compared with one another in one array operation.
 BLOCK = 256
@@ -89,6 +89,20 @@ def _signatures(elements: np.ndarray, percent: int) -> np.ndarray:
     return np.concatenate(out)
 
 
+def _sketch(elements: np.ndarray) -> bytes:
+    """Sums of the elements by cell, one byte each; larger sets have more cells."""
+    cells = CELLS << max(0, (len(elements) // CELLS).bit_length() - 1)
+    sums = np.zeros(cells, np.uint64)
+    np.add.at(sums, (elements & np.uint64(cells - 1)).astype(np.int64), elements >> np.uint64(40))
+    return sums.astype(np.uint8).tobytes()
+
+
+def _table(sketches, width: int) -> np.ndarray:
+    """Sketches folded to ``width`` cells, one per row."""
+    wide = [np.frombuffer(s, np.uint8) for s in sketches]
+    return np.array([s if len(s) == width else s.reshape(-1, width).sum(axis=0, dtype=np.uint8) for s in wide])
+
+
 def _signed_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
     """(``key``, ``size``, ``node``, ``signatures``, ``sketch``) of each text; equal sets have the same ``node``."""
 
@@ -100,10 +114,8 @@ def _signed_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
                 for key, elements in zip(keys[part], _sets(texts[part], length)):
                     node = mixed(mixed(elements).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements)))
                     signed = _signatures(elements, percent) if len(elements) else elements
-                    cells = np.zeros(CELLS, np.uint64)
-                    np.add.at(cells, (elements >> np.uint64(56)).astype(np.int64) % CELLS, elements >> np.uint64(8))
-                    sketch = cells.astype(np.uint8).tobytes()
-                    rows.append((key, len(elements), int(node.view(np.int64)[0]), signed.view(np.int64), sketch))
+                    row = (key, len(elements), int(node.view(np.int64)[0]), signed.view(np.int64), _sketch(elements))
+                    rows.append(row)
                 yield pd.DataFrame(rows, columns=["key", "size", "node", "signatures", "sketch"])
 
     kind = documents.schema["key"].dataType.simpleString()
@@ -150,8 +162,12 @@ def _linked(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
     return pairs.join(side("a"), "a").join(side("b"), "b").mapInPandas(compare, "a long, b long")
 
 
+#: What blocks hold of each set.
+SET_COLUMNS = ("node", "component", "size", "sketch")
+
+
 def _blocks(members: DataFrame) -> DataFrame:
-    """Bucket members in blocks of about ``BLOCK``: (``signature``, ``owner``, ``salt``, ``sets``).
+    """Bucket members in blocks of about ``BLOCK``: (``signature``, ``owner``, ``salt`` and an array per set column).
 
     A component with many members in a bucket has blocks of its own, named by
     ``owner``, so that they need no comparison with each other.
@@ -168,6 +184,7 @@ def _blocks(members: DataFrame) -> DataFrame:
         .join(totals, ["signature", "owner"])
         .groupBy("signature", "owner", salt.alias("salt"))
         .agg(F.collect_list(F.struct("node", "component", "size", "sketch")).alias("sets"))
+        .select("signature", "owner", "salt", *[F.col(f"sets.{c}").alias(c) for c in SET_COLUMNS])
     )
 
 
@@ -176,27 +193,28 @@ def _crossing_pairs(members: DataFrame, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for left, right in zip(batch["left"], batch["right"]):
-                columns = []
-                for sets in (left, right):
-                    numbers = np.array([(x["node"], x["component"], x["size"]) for x in sets], np.int64)
-                    cells = np.frombuffer(b"".join(bytes(x["sketch"]) for x in sets), np.uint8).reshape(-1, CELLS)
-                    columns.append((*numbers.T, cells))
-                (a, in_a, size_a, cells_a), (b, in_b, size_b, cells_b) = columns
+            pairs = []
+            for a, in_a, size_a, sketch_a, b, in_b, size_b, sketch_b in batch.itertuples(index=False):
+                width = min(map(len, (*sketch_a, *sketch_b)))
+                cells_a, cells_b = _table(sketch_a, width), _table(sketch_b, width)
                 for i in range(len(a)):
-                    both = size_a[i] + size_b
-                    close = (cells_b != cells_a[i]).sum(axis=1) * (100 + percent) <= both * (100 - percent)
-                    found = b[close & (in_b != in_a[i])]
-                    if len(found):
-                        yield pd.DataFrame({"a": np.minimum(a[i], found), "b": np.maximum(a[i], found)})
+                    different = (cells_b != cells_a[i]).sum(axis=1)
+                    close = different * (100 + percent) <= (size_a[i] + size_b) * (100 - percent)
+                    for other in b[close & (in_b != in_a[i])]:
+                        pairs.append((min(a[i], other), max(a[i], other)))
+            yield pd.DataFrame(list(set(pairs)), columns=["a", "b"])
 
     blocks = written(_blocks(members), "bucket-blocks")
-    side = lambda name, sets: blocks.select("signature", F.struct("owner", "salt").alias(name), F.col("sets").alias(sets))
+    side = lambda name: blocks.select(
+        "signature", F.struct("owner", "salt").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in SET_COLUMNS]
+    )
+    # A block of one set has nothing to be compared with but other blocks.
     return (
-        side("l", "left")
-        .join(side("r", "right"), "signature")
+        side("l")
+        .join(side("r"), "signature")
+        .where("l != r or size(l_node) > 1")
         .where("l <= r and (l.owner = '' or l.owner != r.owner)")
-        .select("left", "right")
+        .select(*[f"{name}_{c}" for name in "lr" for c in SET_COLUMNS])
         .mapInPandas(compare, "a long, b long")
         .distinct()
     )
