@@ -27,6 +27,19 @@ def written(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: Most rows of a narrow table that are copied to every executor.
+COPIED_ROWS = 500_000
+
+
+def join_narrow(rows: DataFrame, narrow: DataFrame, keys, how: str = "inner") -> DataFrame:
+    """Join wide rows with a written table of a few numbers per row.
+
+    The narrow side is counted first.  It is copied to the executors while it
+    is small, which spares moving the wide rows, and joined by key beyond that.
+    """
+    return rows.join(F.broadcast(narrow) if narrow.count() <= COPIED_ROWS else narrow, keys, how)
+
+
 def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name), F.lit(""))
 

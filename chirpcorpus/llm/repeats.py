@@ -15,6 +15,7 @@ handled in one task: its strings are counted by hash on the cluster instead.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -72,7 +73,8 @@ def _anchors(texts: list, length: int) -> tuple:
     inside = starts + length <= ends[np.searchsorted(ends, starts, side="right")]
     places = np.unique(lowest[inside] & _PLACE).astype(np.int64)
     owner = np.searchsorted(ends, places, side="right")
-    return owner, places - (ends - sizes)[owner], hashes[places]
+    # Anchors have low hashes, so these are hashed again to be spread evenly.
+    return owner, places - (ends - sizes)[owner], mixed(hashes[places] + np.uint64(1))
 
 
 def _common(a: bytes, b: bytes) -> int:
@@ -224,26 +226,30 @@ def remove_repeats(
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         present = np.unpackbits(bits.value, bitorder="little").view(bool)
+        seen = set()
         for batch in batches:
             rows, data = batch["row"].to_numpy(), [t.encode() for t in batch["text"]]
             for part in batches_of(data):
-                own, texts_here = rows[part], data[part]
-                owner, place, anchor = _anchors(texts_here, length)
-                keep = present[anchor >> np.uint64(64 - FILTER_BITS)]
-                owner, place, anchor = owner[keep], place[keep], anchor[keep]
-                before = [texts_here[o][max(0, p - half) : p][::-1] for o, p in zip(owner, place)]
-                after = [texts_here[o][p : p + length] for o, p in zip(owner, place)]
-                yield pd.DataFrame(
-                    {"row": own[owner], "place": place, "anchor": anchor.view(np.int64), "before": before, "after": after}
-                )
-
+                own, texts_here, out = rows[part], data[part], []
+                for o, p, anchor in zip(*(x.tolist() for x in _anchors(texts_here, length))):
+                    if present[anchor >> (64 - FILTER_BITS)]:
+                        before, after = texts_here[o][max(0, p - half) : p], texts_here[o][p : p + length]
+                        digest = hashlib.blake2b(b"%d:%b%b" % (len(before), before, after), digest_size=8).digest()
+                        new = digest not in seen
+                        seen.add(digest)
+                        around = int.from_bytes(digest, "little", signed=True)
+                        out.append((own[o], p, anchor, around, before[::-1] if new else None, after if new else None))
+                frame = pd.DataFrame(out, columns=["row", "place", "anchor", "around", "before", "after"])
+                yield frame.assign(anchor=frame["anchor"].astype(np.uint64).to_numpy().view(np.int64))
+
+    # Each task gives the bytes of equal surroundings once.
     found = written(
-        long_texts.select("row", "text")
-        .mapInPandas(surroundings, "row long, place long, anchor long, before binary, after binary")
-        .withColumn("around", F.xxhash64("anchor", "before", "after")),
+        long_texts.select("row", "text").mapInPandas(
+            surroundings, "row long, place long, anchor long, around long, before binary, after binary"
+        ),
         "anchor-surroundings",
     )
-    different = found.select("around", "anchor", "before", "after").dropDuplicates(["around"])
+    different = found.where("after is not null").select("around", "anchor", "before", "after").dropDuplicates(["around"])
     groups = found.select("anchor", "around").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     grouped = written(different.join(groups, "anchor"), "different-surroundings")
 

@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpcorpus.llm.common import read_documents, text_or_empty, written
+from chirpcorpus.llm.common import join_narrow, read_documents, text_or_empty, written
 from chirpcorpus.llm.shingles import SPACED, batches_of, bit_filter, mixed, sequence_hashes, word_hashes
 from chirpcorpus.operators.graph import component_labels
 
@@ -166,7 +166,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
 SET_COLUMNS = ("node", "component", "size", "sketch")
 
 
-def _blocks(members: DataFrame) -> DataFrame:
+def _blocks(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Bucket members in blocks of about ``BLOCK``: (``signature``, ``owner``, ``salt`` and an array per set column).
 
     A component with many members in a bucket has blocks of its own, named by
@@ -179,16 +179,17 @@ def _blocks(members: DataFrame) -> DataFrame:
     )
     totals = parts.groupBy("signature", "owner").agg(F.sum("n").alias("total"))
     salt = F.pmod(F.xxhash64("node"), F.ceil(F.col("total") / BLOCK))
+    placed = members.join(parts, ["signature", "component"]).join(totals, ["signature", "owner"])
     return (
-        members.join(parts, ["signature", "component"])
-        .join(totals, ["signature", "owner"])
-        .groupBy("signature", "owner", salt.alias("salt"))
+        placed.select("signature", "owner", salt.alias("salt"), "node", "component", "size")
+        .join(sketches, "node")
+        .groupBy("signature", "owner", "salt")
         .agg(F.collect_list(F.struct("node", "component", "size", "sketch")).alias("sets"))
         .select("signature", "owner", "salt", *[F.col(f"sets.{c}").alias(c) for c in SET_COLUMNS])
     )
 
 
-def _crossing_pairs(members: DataFrame, percent: int) -> DataFrame:
+def _crossing_pairs(members: DataFrame, sketches: DataFrame, percent: int) -> DataFrame:
     """Pairs (``a``, ``b``) of sets in different components that share a bucket and whose sketches allow a link."""
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -204,7 +205,7 @@ def _crossing_pairs(members: DataFrame, percent: int) -> DataFrame:
                         pairs.append((min(a[i], other), max(a[i], other)))
             yield pd.DataFrame(list(set(pairs)), columns=["a", "b"])
 
-    blocks = written(_blocks(members), "bucket-blocks")
+    blocks = written(_blocks(members, sketches), "bucket-blocks")
     side = lambda name: blocks.select(
         "signature", F.struct("owner", "salt").alias(name), *[F.col(c).alias(f"{name}_{c}") for c in SET_COLUMNS]
     )
@@ -250,19 +251,21 @@ def similar_groups(
         .select(F.col("node").alias("a"), "b").distinct(),
         "leader-pairs",
     )
-    examples = members.select("node").distinct().join(
-        sets.groupBy("node").agg(F.min("key").alias("key")), "node"
+    examples = written(
+        sets.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node").distinct(), "node", "left_semi"),
+        "example-texts",
     )
-    texts = written(rows.join(examples, "key").dropDuplicates(["node"]).select("node", "text"), "compared-texts")
+    texts = written(join_narrow(rows, examples, "key").dropDuplicates(["node"]).select("node", "text"), "compared-texts")
     links = written(_linked(first, texts, length, percent), "links")
     found = written(component_labels(links), "first-components")
 
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_buckets = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
-    sketches = sets.select("node", "sketch").dropDuplicates(["node"])
-    still_open = placed.join(mixed_buckets.select("signature"), "signature", "left_semi").join(sketches, "node")
+    still_open = written(placed.join(mixed_buckets.select("signature"), "signature", "left_semi"), "open-members")
+    open_nodes = still_open.select("node").distinct()
+    sketches = sets.select("node", "sketch").join(open_nodes, "node", "left_semi").dropDuplicates(["node"])
     checked = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    crossing = written(_crossing_pairs(still_open, percent).join(checked, ["a", "b"], "left_anti"), "crossing-pairs")
+    crossing = written(_crossing_pairs(still_open, sketches, percent).join(checked, ["a", "b"], "left_anti"), "crossing-pairs")
     more = _linked(crossing, texts, length, percent)
     components = component_labels(written(links.unionByName(more), "all-links"))
 
