@@ -9,7 +9,7 @@ import duckdb
 from pyspark.sql import functions as F
 
 import brute
-from conftest import data_dir
+from sample_tables import data_dir
 from expected import Expected
 from chirpcorpus.operators import topics as T
 from chirpcorpus.plans import discovery

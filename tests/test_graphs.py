@@ -7,7 +7,7 @@ import pytest
 
 import brute
 import graph_brute as gb
-from conftest import data_dir
+from sample_tables import data_dir
 from chirpcorpus.operators import graph as G
 from chirpcorpus.plans import graphs
 

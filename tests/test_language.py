@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from sample_tables import data_dir
 from chirpcorpus.operators import language as L
 from chirpcorpus.plans import discovery
 from chirpcorpus.plans.inputs import Inputs

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 import brute
-from conftest import data_dir
+from sample_tables import data_dir
 from expected import Expected, tokens
 from chirpcorpus.operators.near_duplicates import near_duplicate_pairs
 from chirpcorpus.plans import discovery

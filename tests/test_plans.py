@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from conftest import data_dir
+from sample_tables import data_dir
 from chirpcorpus.plans import discovery, estimates, exports, ingest_queries, reports
 
 PLAIN = {

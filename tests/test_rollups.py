@@ -8,7 +8,7 @@ import duckdb
 import pytest
 
 import brute
-from conftest import data_dir
+from sample_tables import data_dir
 from chirpcorpus.plans import estimates as X
 from chirpcorpus.plans import reports
 from chirpcorpus.plans.inputs import Inputs

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 import brute
-from conftest import data_dir
+from sample_tables import data_dir
 from expected import Expected
 from chirpcorpus.operators.skew import hot_keys, salted_join
 from chirpcorpus.plans.ingest import Corpus, ingest_batch
