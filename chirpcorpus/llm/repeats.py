@@ -23,7 +23,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpcorpus.llm.common import read_documents, text_or_empty, written
+from chirpcorpus.llm.common import join_narrow, read_documents, text_or_empty, written
 from chirpcorpus.llm.shingles import batches_of, bit_filter, mixed
 
 #: Most different surroundings of one anchor that are sorted together.
@@ -249,9 +249,13 @@ def remove_repeats(
         ),
         "anchor-surroundings",
     )
-    different = found.where("after is not null").select("around", "anchor", "before", "after").dropDuplicates(["around"])
-    groups = found.select("anchor", "around").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    grouped = written(different.join(groups, "anchor"), "different-surroundings")
+    # Only anchors with different surroundings need these bytes compared.
+    groups = written(
+        found.select("anchor", "around").distinct().groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).where("n > 1"),
+        "anchor-groups",
+    )
+    given = found.where("after is not null").select("around", "anchor", "before", "after")
+    grouped = written(join_narrow(given, groups, "anchor").dropDuplicates(["around"]), "different-surroundings")
 
     scan = lambda batches: _scan_groups(batches, length)
     hashed = lambda batches: _string_hashes(batches, length)

@@ -91,7 +91,7 @@ def _signatures(elements: np.ndarray, percent: int) -> np.ndarray:
 
 def _sketch(elements: np.ndarray) -> bytes:
     """Sums of the elements by cell, one byte each; larger sets have more cells."""
-    cells = CELLS << max(0, (len(elements) // CELLS).bit_length() - 1)
+    cells = CELLS << (len(elements) // (4 * CELLS)).bit_length()
     sums = np.zeros(cells, np.uint64)
     np.add.at(sums, (elements & np.uint64(cells - 1)).astype(np.int64), elements >> np.uint64(40))
     return sums.astype(np.uint8).tobytes()
@@ -262,8 +262,8 @@ def similar_groups(
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
     mixed_buckets = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     still_open = written(placed.join(mixed_buckets.select("signature"), "signature", "left_semi"), "open-members")
-    open_nodes = still_open.select("node").distinct()
-    sketches = sets.select("node", "sketch").join(open_nodes, "node", "left_semi").dropDuplicates(["node"])
+    open_nodes = written(still_open.select("node").distinct(), "open-nodes")
+    sketches = join_narrow(sets.select("node", "sketch"), open_nodes, "node", "left_semi").dropDuplicates(["node"])
     checked = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     crossing = written(_crossing_pairs(still_open, sketches, percent).join(checked, ["a", "b"], "left_anti"), "crossing-pairs")
     more = _linked(crossing, texts, length, percent)
