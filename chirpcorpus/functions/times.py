@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 #: offset minutes, year.
 TIME_PATTERN = (
     r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) ([01]\d|2[0-3]):([0-5]\d):([0-5]\d) "
-    r"([+-])(\d{2})([0-5]\d) (\d{4})$"
+    r"([+-])(\d{2})([0-5]\d) (\d{4})\z"
 )
 
 #: English month abbreviations in calendar order, three letters each.
@@ -54,8 +54,8 @@ def wall_clock(c: Column) -> Column:
 def instant(c: Column) -> Column:
     """The instant the written time denotes, its UTC offset applied, or NULL."""
     y, mo, d, h, mi, s = _fields(c)
-    zone = F.when(
-        c.rlike(TIME_PATTERN),
-        F.concat(_part(c, "sign"), _part(c, "off_h"), F.lit(":"), _part(c, "off_m")),
-    )
-    return F.try_make_timestamp(y, mo, d, h, mi, s, zone)
+    written = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
+    # Subtracted as seconds, because time zones end at 18 hours and written offsets need not.
+    size = _part(c, "off_h").try_cast("int") * 3600 + _part(c, "off_m").try_cast("int") * 60
+    offset = F.when(_part(c, "sign") == "-", -size).otherwise(size)
+    return F.when(written.isNotNull(), F.timestamp_seconds(F.unix_seconds(written) - offset))

@@ -39,8 +39,11 @@ MISSING_FIELD = "missing_field"
 def is_one_object(value: Column) -> Column:
     """True when ``value`` is exactly one JSON object, surrounding white space allowed."""
     as_array = F.concat(F.lit("["), value, F.lit("]"))
+    # A field written after the value is only reached if nothing in it ends the text early.
+    followed = F.concat(F.lit('{"value":'), value, F.lit(',"after":1}'))
+    after = F.from_json(followed, "after int", {"allowSingleQuotes": "false"})["after"]
     return F.coalesce(
-        (F.json_array_length(as_array) == 1) & F.json_object_keys(value).isNotNull(),
+        (F.json_array_length(as_array) == 1) & F.json_object_keys(value).isNotNull() & (after == 1),
         F.lit(False),
     )
 
@@ -55,7 +58,7 @@ def quarantine_reason(m: Column, one_object: Column) -> Column:
         m["id_str"].isNull()
         | m["user"]["id_str"].isNull()
         | m["user"]["screen_name"].isNull()
-        | F.coalesce(rs["id_str"], m["id_str"]).isNull()
+        | F.when(rs.isNotNull(), rs["id_str"]).otherwise(m["id_str"]).isNull()
         | F.when(rs.isNotNull(), rs["text"]).otherwise(m["text"]).isNull()
     )
     return (

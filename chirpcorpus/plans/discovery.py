@@ -118,9 +118,9 @@ def profile_signals(profiles: DataFrame) -> DataFrame:
     p = F.col("payload")
     return profiles.select(
         "user_id",
-        F.get_json_object(p, "$.followers_count").cast("bigint").alias("followers"),
-        F.get_json_object(p, "$.friends_count").cast("bigint").alias("friends"),
-        F.get_json_object(p, "$.statuses_count").cast("bigint").alias("statuses"),
+        F.get_json_object(p, "$.followers_count").try_cast("bigint").alias("followers"),
+        F.get_json_object(p, "$.friends_count").try_cast("bigint").alias("friends"),
+        F.get_json_object(p, "$.statuses_count").try_cast("bigint").alias("statuses"),
         instant(F.get_json_object(p, "$.created_at")).alias("account_created"),
     )
 
@@ -175,6 +175,8 @@ def flag_outliers(scored: DataFrame, mads: float = BOT_OUTLIER_MADS) -> DataFram
     summaries, so the flag needs no global sort and adapts to the population.
     """
     med = scored.agg(F.percentile_approx("score", 0.5, 10_000)).first()[0]
+    if med is None:
+        return scored.withColumn("likely_bot", F.lit(False))
     mad = scored.agg(F.percentile_approx(F.abs(F.col("score") - F.lit(med)), 0.5, 10_000)).first()[0]
     cut = med + mads * _MAD_SCALE * mad
     return scored.withColumn("likely_bot", F.col("score") > F.lit(cut))

@@ -126,7 +126,8 @@ def quarantine_monitor(spark: SparkSession, store_root: str) -> DataFrame:
     return df.groupBy("window_start", "reason").agg(F.sum("rows").cast("bigint").alias("rows"))
 
 
-SESSION_GAP = "30 minutes"
+#: Seconds of silence that end a session.
+SESSION_GAP = 1800
 
 
 def start_sender_events(deliveries: DataFrame, store_root: str, checkpoint: str, after_batch=None) -> StreamingQuery:
@@ -147,12 +148,16 @@ def start_sender_events(deliveries: DataFrame, store_root: str, checkpoint: str,
     )
 
 
-def sender_sessions(spark: SparkSession, store_root: str, gap: str = SESSION_GAP) -> DataFrame:
-    """Sessions per sender: a new one starts after ``gap`` or more of silence."""
+def sender_sessions(spark: SparkSession, store_root: str, gap: int = SESSION_GAP) -> DataFrame:
+    """Sessions per sender: a new one starts after ``gap`` or more seconds of silence.
+
+    Session windows also merge events that are exactly their gap apart.  Times
+    are whole seconds, so the window's gap is one second shorter.
+    """
     ev = BatchStore(spark, store_root).read("sender_events")
-    s = F.session_window("created_instant", gap)
+    s = F.session_window("created_instant", f"{gap - 1} seconds")
     return (
         ev.groupBy(F.col("sender_id").alias("user_id"), s.alias("s"))
         .agg(F.count(F.lit(1)).alias("messages"))
-        .select("user_id", F.col("s.start").alias("session_start"), F.col("s.end").alias("session_end"), "messages")
+        .select("user_id", F.col("s.start").alias("session_start"), (F.col("s.end") + F.expr("interval 1 second")).alias("session_end"), "messages")
     )
