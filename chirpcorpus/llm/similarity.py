@@ -7,6 +7,10 @@ some group holds at most one difference, and two of its three parts are equal.
 Each set therefore signs every pair of parts of every group, and sufficiently
 similar sets always share a signature.
 
+Most sets of a large collection link with nothing, and need no signatures: an
+n-gram that no other set holds is a certain difference, so a set with too many
+of them is set aside.  A fixed share of the n-gram domain is enough to tell.
+
 Sets that share signatures are not all compared with each other.  Each is first
 compared with the best connected set of its bucket; afterwards only sets that
 are still in different components are.  Equal sets are one node throughout.
@@ -30,6 +34,8 @@ from chirpcorpus.operators.graph import component_labels
 BAND = 1.5
 #: Parts of a group; signatures leave out one.
 PARTS = 3
+#: Share of the n-gram domain that is counted, as a multiple of the share in which linked sets may differ.
+COUNTED = 1.6
 #: Independent ways to deal n-grams into groups, for sets that leave parts empty.
 DEALS = 4
 #: Fewest cells of a set's sketch.  Sets that differ in d elements differ in at most d cells.
@@ -103,27 +109,66 @@ def _table(sketches, width: int) -> np.ndarray:
     return np.array([s if len(s) == width else s.reshape(-1, width).sum(axis=0, dtype=np.uint8) for s in wide])
 
 
-def _signed_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
-    """(``key``, ``size``, ``node``, ``signatures``, ``sketch``) of each text; equal sets have the same ``node``."""
+def _counted_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
+    """(``row``, ``key``, ``size``, ``node``, ``counted``) of each text; equal sets have the same ``node``.
 
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    ``counted`` holds the elements that lie in a fixed share of the n-gram domain.
+    """
+    limit = np.uint64(int(min(COUNTED * (100 - percent) / 100, 1) * ((1 << 64) - 1024)))
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            keys, texts = batch["key"].to_numpy(), [t.encode() for t in batch["text"]]
+            ids, keys, texts = batch["row"].to_numpy(), batch["key"], [t.encode() for t in batch["text"]]
             for part in batches_of(texts):
                 rows = []
-                for key, elements in zip(keys[part], _sets(texts[part], length)):
+                for elements in _sets(texts[part], length):
                     node = mixed(mixed(elements).sum(dtype=np.uint64, keepdims=True) + np.uint64(len(elements)))
-                    signed = _signatures(elements, percent) if len(elements) else elements
-                    row = (key, len(elements), int(node.view(np.int64)[0]), signed.view(np.int64), _sketch(elements))
-                    rows.append(row)
-                yield pd.DataFrame(rows, columns=["key", "size", "node", "signatures", "sketch"])
+                    counted = elements[: np.searchsorted(elements, limit)]
+                    rows.append((len(elements), int(node.view(np.int64)[0]), counted.view(np.int64)))
+                found = pd.DataFrame(rows, columns=["size", "node", "counted"])
+                found.insert(0, "key", keys.iloc[part].array)
+                found.insert(0, "row", ids[part])
+                yield found
 
     kind = documents.schema["key"].dataType.simpleString()
-    return documents.mapInPandas(sign, f"key {kind}, size long, node long, signatures array<long>, sketch binary")
+    return documents.select("row", "key", "text").mapInPandas(
+        count, f"row long, key {kind}, size long, node long, counted array<long>"
+    )
+
+
+def _linkable(sets: DataFrame, percent: int) -> DataFrame:
+    """(``node``, ``row``): the sets that may link with others, and a row that holds each."""
+    elements = sets.select("node", F.explode("counted").alias("element"))
+    owners = elements.groupBy("element").agg(F.min("node").alias("node"), F.max("node").alias("last"))
+    alone = owners.where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
+    return (
+        sets.where("size > 0")
+        .groupBy("node")
+        .agg(F.min("row").alias("row"), F.max("size").alias("size"))
+        .join(alone, "node", "left")
+        .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("size"))
+        .select("node", "row")
+    )
+
+
+def _signed_sets(texts: DataFrame, length: int, percent: int) -> DataFrame:
+    """(``node``, ``size``, ``signatures``, ``sketch``) of the set of each text."""
+
+    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            nodes, data = batch["node"].to_numpy(), [t.encode() for t in batch["text"]]
+            for part in batches_of(data):
+                rows = [
+                    (node, len(elements), _signatures(elements, percent).view(np.int64), _sketch(elements))
+                    for node, elements in zip(nodes[part], _sets(data[part], length))
+                ]
+                yield pd.DataFrame(rows, columns=["node", "size", "signatures", "sketch"])
+
+    return texts.mapInPandas(sign, "node long, size long, signatures array<long>, sketch binary")
 
 
 def _shared_signatures(sets: DataFrame) -> DataFrame:
-    """(``signature``, ``node``, ``size``) of the signatures that different sets share."""
+    """(``signature``, ``node``, ``size``) of the signatures that different sets share, once for each group of sets."""
     single = sets.select("node", F.explode("signatures").alias("signature"))
     shared = written(
         single.groupBy("signature").agg(F.min("node").alias("a"), F.max("node").alias("b")).where("a != b").select("signature"),
@@ -142,7 +187,11 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
             yield pd.DataFrame({"signature": signatures[keep], "node": rows["node"].values, "size": rows["size"].values})
 
     passed = sets.select("signatures", "node", "size").mapInPandas(known, "signature long, node long, size long")
-    return written(passed.distinct().join(shared, "signature", "left_semi"), "signature-members")
+    members = written(passed.distinct().join(shared, "signature", "left_semi"), "signature-members")
+    # Alike sets share many signatures; one bucket of each membership is enough.
+    contents = members.groupBy("signature").agg(F.bit_xor(F.xxhash64("node")).alias("content"))
+    kept = contents.groupBy("content").agg(F.min("signature").alias("signature")).select("signature")
+    return written(members.join(kept, "signature", "left_semi"), "buckets")
 
 
 def _linked(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> DataFrame:
@@ -233,9 +282,16 @@ def similar_groups(
     Null texts and texts without words link with nothing.  Repeated rows give
     repeated rows, and other input columns are ignored.
     """
-    rows = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-    sets = written(_signed_sets(rows, length, percent), "signed-sets")
-    members = _shared_signatures(sets)
+    rows = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text")).withColumn(
+        "row", F.xxhash64(F.col("key").cast("string"), "text")
+    )
+    sets = written(_counted_sets(rows, length, percent), "counted-sets")
+    linkable = written(_linkable(sets, percent), "linkable-sets")
+    texts = written(
+        join_narrow(rows.select("row", "text"), linkable, "row").dropDuplicates(["node"]).select("node", "text"), "compared-texts"
+    )
+    signed = written(_signed_sets(texts, length, percent), "signed-sets")
+    members = _shared_signatures(signed)
     sizes = members.groupBy("signature").agg(F.count(F.lit(1)).alias("n"))
     weights = members.join(sizes, "signature").groupBy("node").agg(F.sum("n").alias("weight"))
     leaders = written(
@@ -251,11 +307,6 @@ def similar_groups(
         .select(F.col("node").alias("a"), "b").distinct(),
         "leader-pairs",
     )
-    examples = written(
-        sets.groupBy("node").agg(F.min("key").alias("key")).join(members.select("node").distinct(), "node", "left_semi"),
-        "example-texts",
-    )
-    texts = written(join_narrow(rows, examples, "key").dropDuplicates(["node"]).select("node", "text"), "compared-texts")
     links = written(_linked(first, texts, length, percent), "links")
     found = written(component_labels(links), "first-components")
 
@@ -263,7 +314,7 @@ def similar_groups(
     mixed_buckets = placed.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
     still_open = written(placed.join(mixed_buckets.select("signature"), "signature", "left_semi"), "open-members")
     open_nodes = written(still_open.select("node").distinct(), "open-nodes")
-    sketches = join_narrow(sets.select("node", "sketch"), open_nodes, "node", "left_semi").dropDuplicates(["node"])
+    sketches = join_narrow(signed.select("node", "sketch"), open_nodes, "node", "left_semi")
     checked = first.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     crossing = written(_crossing_pairs(still_open, sketches, percent).join(checked, ["a", "b"], "left_anti"), "crossing-pairs")
     more = _linked(crossing, texts, length, percent)
