@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,11 +36,11 @@ SPACED = np.array([b != 32 and not 9 <= b <= 13 for b in range(256)])
 ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
-def batches_of(texts: list, size: int = BATCH_BYTES) -> Iterator[slice]:
+def batches_of(texts: list, size: int = BATCH_BYTES, size_of: Callable = len) -> Iterator[slice]:
     """Consecutive ranges of byte strings of about ``size`` bytes together."""
     first = total = 0
     for i, text in enumerate(texts):
-        total += len(text)
+        total += size_of(text)
         if total >= size:
             yield slice(first, i + 1)
             first, total = i + 1, 0

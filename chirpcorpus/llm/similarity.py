@@ -40,7 +40,7 @@ COUNTED = 1.6
 DEALS = 4
 #: Fewest cells of a set's sketch.  Sets that differ in d elements differ in at most d cells.
 CELLS = 256
-#: Sets of a bucket that are compared with one another in one array operation.
+#: Sets that are handled in one array operation: those of a bucket are compared in blocks of this many.
 BLOCK = 256
 #: Bits, as a power of two, of the filter that tells signatures of a single set.
 FILTER_BITS = 24
@@ -180,11 +180,13 @@ def _shared_signatures(sets: DataFrame) -> DataFrame:
     def known(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         present = np.unpackbits(bits.value, bitorder="little").view(bool)
         for batch in batches:
-            signatures = np.concatenate([*batch["signatures"], np.zeros(0, np.int64)]).astype(np.int64)
-            at = np.repeat(np.arange(len(batch)), batch["signatures"].str.len().to_numpy(np.int64))
-            keep = present[signatures.view(np.uint64) >> np.uint64(64 - FILTER_BITS)]
-            rows = batch.iloc[at[keep]]
-            yield pd.DataFrame({"signature": signatures[keep], "node": rows["node"].values, "size": rows["size"].values})
+            for first in range(0, len(batch), BLOCK):
+                part = batch.iloc[first : first + BLOCK]
+                signatures = np.concatenate(part["signatures"].tolist())
+                at = np.repeat(np.arange(len(part)), [len(s) for s in part["signatures"]])
+                keep = present[signatures.view(np.uint64) >> np.uint64(64 - FILTER_BITS)]
+                nodes, sizes = part["node"].to_numpy()[at[keep]], part["size"].to_numpy()[at[keep]]
+                yield pd.DataFrame({"signature": signatures[keep], "node": nodes, "size": sizes})
 
     passed = sets.select("signatures", "node", "size").mapInPandas(known, "signature long, node long, size long")
     members = written(passed.distinct().join(shared, "signature", "left_semi"), "signature-members")
@@ -199,12 +201,13 @@ def _linked(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left = _sets([t.encode() for t in batch["text_a"]], length)
-            right = _sets([t.encode() for t in batch["text_b"]], length)
+            left, right = ([t.encode() for t in batch[c]] for c in ("text_a", "text_b"))
             keep = []
-            for x, y in zip(left, right):
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                keep.append(100 * both >= percent * (len(x) + len(y) - both))
+            # The texts of a pair may differ in length, so both count towards what is hashed together.
+            for part in batches_of(list(zip(left, right)), size_of=lambda pair: len(pair[0]) + len(pair[1])):
+                for x, y in zip(_sets(left[part], length), _sets(right[part], length)):
+                    both = len(np.intersect1d(x, y, assume_unique=True))
+                    keep.append(100 * both >= percent * (len(x) + len(y) - both))
             yield batch.loc[np.array(keep, bool), ["a", "b"]]
 
     side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
