@@ -94,6 +94,15 @@ def test_similar_groups_equal_all_pairs(documents, texts):
         }
 
 
+def test_similar_groups_with_repeated_and_missing_keys(spark):
+    r = random.Random(8)
+    first, second = (" ".join(r.choices("abcdefghijklmnopqrstuvwxyz", k=200)) for _ in range(2))
+    rows = [(5, first), (5, second), (7, f"{first} end"), (8, f"{second} end"), (9, "alone in its words"), (None, f"{second} stop")]
+    found = similarity.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r["doc_id"], r["component_id"]) for r in found} == {(5, 5), (7, 5), (8, 5), (9, 9), (None, 5)}
+    assert len(found) == len(rows)
+
+
 @pytest.mark.parametrize("group", [repeats.GROUP, 2])
 def test_removed_repeats_equal_a_plain_count(documents, texts, group):
     length = 100
