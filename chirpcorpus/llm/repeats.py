@@ -277,7 +277,11 @@ def remove_repeats(
         .select("around", F.greatest(F.lit(length) - F.col("a"), F.lit(0)).cast("long").alias("low"), F.col("b").cast("long").alias("high"))
         .where("low <= high")
     )
-    ranges = written(by_array.unionByName(by_hash).unionByName(whole), "repeated-ranges")
+    # All strings of an anchor cover it, so together they remove one run of bytes.
+    ranges = written(
+        by_array.unionByName(by_hash).unionByName(whole).groupBy("around").agg(F.min("low").alias("low"), F.max("high").alias("high")),
+        "repeated-ranges",
+    )
     spans = (
         found.select("row", "place", "around")
         .join(ranges, "around")
