@@ -36,3 +36,13 @@ def contains_any(text: Column, chars) -> Column:
     if not chars:
         return F.lit(False)
     return F.coalesce(text.rlike(char_class(chars)), F.lit(False))
+
+
+def is_listed(value: Column, terms) -> Column:
+    """Whether ``value`` is one of ``terms``; a null value is not."""
+    return F.coalesce(value.isin(list(terms)), F.lit(False))
+
+
+def any_listed(values: Column, terms) -> Column:
+    """Whether any element of the array ``values`` is one of ``terms``."""
+    return F.coalesce(F.exists(values, lambda v: is_listed(v, terms)), F.lit(False))

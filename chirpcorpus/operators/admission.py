@@ -14,114 +14,63 @@ activity and retweet tallies, so admission is a flag, not a filter.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import Optional, Sequence, Union
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpcorpus.functions.text import contains_any, tokens
+from chirpcorpus.functions.text import any_listed, contains_any, is_listed, tokens
 from chirpcorpus.sources import word_lists as wl
 
 #: Letters used in Arabic but not in Persian: TEH MARBUTA (U+0629) and
 #: ALEF WITH HAMZA ABOVE (U+0623).  A post containing either is taken as Arabic.
 ARABIC_ONLY_LETTERS = ("ة", "أ")
 
-Terms = Union[Sequence[str], DataFrame]
-
 
 @dataclass(frozen=True)
 class AdmissionRules:
-    """Blocked characters, sender names and hashtags.
-
-    Sender and hashtag lists are either small Python sequences (inlined as
-    literal sets) or one-column DataFrames ``term`` (matched by joins).
-    """
+    """Blocked characters, sender names and hashtags."""
 
     blocked_chars: Sequence[str] = ARABIC_ONLY_LETTERS
-    blocked_senders: Terms = ()
-    blocked_hashtags: Terms = ()
+    blocked_senders: Sequence[str] = ()
+    blocked_hashtags: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Subscription:
     """Tracked terms (matched as whole tokens, any case) and languages (exact)."""
 
-    terms: Terms = ()
-    languages: Terms = ()
-
-
-def _terms(word_lines: DataFrame, name: str) -> Terms:
-    df = wl.terms_of(word_lines, name)
-    small = wl.small_list(df)
-    return df if small is None else tuple(small)
+    terms: Sequence[str] = ()
+    languages: Sequence[str] = ()
 
 
 def rules_from_word_lines(word_lines: DataFrame) -> AdmissionRules:
     """Admission rules whose blocklists come from the word-list lines."""
     return AdmissionRules(
         blocked_chars=ARABIC_ONLY_LETTERS,
-        blocked_senders=_terms(word_lines, wl.BLOCKED_SENDERS),
-        blocked_hashtags=_terms(word_lines, wl.BLOCKED_HASHTAGS),
+        blocked_senders=wl.terms_of(word_lines, wl.BLOCKED_SENDERS),
+        blocked_hashtags=wl.terms_of(word_lines, wl.BLOCKED_HASHTAGS),
     )
 
 
 def subscription_from_word_lines(word_lines: DataFrame) -> Subscription:
     """Subscription whose terms and languages come from the word-list lines."""
     return Subscription(
-        terms=_terms(word_lines, wl.TRACK_TERMS),
-        languages=_terms(word_lines, wl.LANGUAGES),
+        terms=wl.terms_of(word_lines, wl.TRACK_TERMS),
+        languages=wl.terms_of(word_lines, wl.LANGUAGES),
     )
 
 
-def _flag_by_join(msgs: DataFrame, value: Column, terms: DataFrame, name: str) -> DataFrame:
-    """Add boolean ``name``: whether ``value`` is one of ``terms``."""
-    hits = terms.select(F.col("term").alias("_term")).distinct().withColumn(name, F.lit(True))
-    out = msgs.join(hits, value == F.col("_term"), "left").drop("_term")
-    return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
-def _flag_array_by_join(msgs: DataFrame, values: Column, terms: DataFrame, name: str) -> DataFrame:
-    """Add boolean ``name``: whether any element of ``values`` is one of ``terms``."""
-    pairs = msgs.select("seq", F.explode(values).alias("_v")).where(F.col("_v").isNotNull())
-    hit_seqs = (
-        pairs.join(terms.select(F.col("term").alias("_v")).distinct(), "_v", "left_semi")
-        .select("seq")
-        .distinct()
-        .withColumn(name, F.lit(True))
-    )
-    out = msgs.join(hit_seqs, "seq", "left")
-    return out.withColumn(name, F.coalesce(F.col(name), F.lit(False)))
-
-
 def with_admission(msgs: DataFrame, rules: AdmissionRules) -> DataFrame:
     """Add ``bad_script``, ``blocked_sender``, ``blocked_hashtag`` and ``admitted``."""
-    out = msgs.withColumn("bad_script", contains_any(F.col("post_text"), rules.blocked_chars))
-    senders = rules.blocked_senders
-    if isinstance(senders, DataFrame):
-        out = _flag_by_join(out, F.col("sender_screen_name"), senders, "blocked_sender")
-    else:
-        flag = F.col("sender_screen_name").isin(list(senders)) if senders else F.lit(False)
-        out = out.withColumn("blocked_sender", F.coalesce(flag, F.lit(False)))
-    tags = rules.blocked_hashtags
-    if isinstance(tags, DataFrame):
-        out = _flag_array_by_join(out, F.col("hashtags"), tags, "blocked_hashtag")
-    else:
-        flag = (
-            F.arrays_overlap(F.col("hashtags"), F.array(*[F.lit(t) for t in tags]))
-            if tags
-            else F.lit(False)
-        )
-        out = out.withColumn("blocked_hashtag", F.coalesce(flag, F.lit(False)))
-    return out.withColumn(
-        "admitted", ~(F.col("bad_script") | F.col("blocked_sender") | F.col("blocked_hashtag"))
-    )
-
-
-def _lower_terms(terms: Terms) -> Terms:
-    if isinstance(terms, DataFrame):
-        return terms.select(F.lower("term").alias("term"))
-    return tuple(sorted({t.lower() for t in terms}))
+    return msgs.withColumns(
+        {
+            "bad_script": contains_any(F.col("post_text"), rules.blocked_chars),
+            "blocked_sender": is_listed(F.col("sender_screen_name"), rules.blocked_senders),
+            "blocked_hashtag": any_listed(F.col("hashtags"), rules.blocked_hashtags),
+        }
+    ).withColumn("admitted", ~(F.col("bad_script") | F.col("blocked_sender") | F.col("blocked_hashtag")))
 
 
 def subscribed(msgs: DataFrame, sub: Subscription) -> DataFrame:
@@ -131,19 +80,5 @@ def subscribed(msgs: DataFrame, sub: Subscription) -> DataFrame:
     ignoring case, and the canonical ``lang`` must be a listed language.  A
     term inside a longer word does not match.
     """
-    out = msgs
-    langs = sub.languages
-    if isinstance(langs, DataFrame):
-        out = out.join(
-            langs.select(F.col("term").alias("post_lang")).distinct(), "post_lang", "left_semi"
-        )
-    else:
-        out = out.where(F.col("post_lang").isin(list(langs)) if langs else F.lit(False))
-    terms = _lower_terms(sub.terms)
-    toks = tokens(F.col("full_text"))
-    if isinstance(terms, DataFrame):
-        hit = _flag_array_by_join(out, toks, terms, "_track")
-        return hit.where("_track").drop("_track")
-    if not terms:
-        return out.where(F.lit(False))
-    return out.where(F.coalesce(F.arrays_overlap(toks, F.array(*[F.lit(t) for t in terms])), F.lit(False)))
+    terms = sorted({t.lower() for t in sub.terms})
+    return msgs.where(is_listed(F.col("post_lang"), sub.languages) & any_listed(tokens(F.col("full_text")), terms))

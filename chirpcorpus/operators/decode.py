@@ -75,12 +75,12 @@ def decode(deliveries: DataFrame) -> DataFrame:
     Returns the delivery columns plus ``m`` (the decoded message struct, NULL
     for broken JSON) and ``reason`` (NULL for a valid message).
     """
-    one = is_one_object(F.col("value"))
-    parsed = F.struct(one.alias("_one"), F.when(one, F.from_json(F.col("value"), MESSAGE)).alias("m"))
-    # The parse sits in a one-row generator: filters on its output (such as
-    # "reason is null") cannot be pushed below it, so every value is parsed
-    # once instead of once per field that a filter reads.
-    out = deliveries.select("*", F.inline(F.array(parsed)))
+    # The check and the parse each sit in a one-row generator: filters on its
+    # output (such as "reason is null") cannot be pushed below it, so every value
+    # is checked and parsed once instead of once per field that a filter reads.
+    out = deliveries.select("*", F.explode(F.array(is_one_object(F.col("value")))).alias("_one"))
+    message = F.when(F.col("_one"), F.from_json(F.col("value"), MESSAGE))
+    out = out.select("*", F.explode(F.array(message)).alias("m"))
     return out.withColumn("reason", quarantine_reason(F.col("m"), F.col("_one"))).drop("_one")
 
 

@@ -12,7 +12,7 @@ found with one aggregation and a per-topic limit.
 
 from __future__ import annotations
 
-from typing import Sequence, Union
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
@@ -20,7 +20,7 @@ from pyspark.ml.feature import IDF, HashingTF, Normalizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chirpcorpus.functions.text import tokens
+from chirpcorpus.functions.text import is_listed, tokens
 
 #: Hashed feature space of the term counts.
 NUM_FEATURES = 1 << 18
@@ -37,11 +37,11 @@ TOP_TERMS = 10
 _LINKS_AND_MENTIONS = r"https?://\S+|@\w+"
 
 
-def post_terms(posts: DataFrame, stop_words: Union[Sequence[str], DataFrame] = ()) -> DataFrame:
+def post_terms(posts: DataFrame, stop_words: Sequence[str] = ()) -> DataFrame:
     """``post_id``, ``terms``: tokens of ``text`` without stop words, plus ``#hashtag`` terms.
 
     ``posts`` has ``post_id``, ``text`` and ``hashtags`` (array of strings).
-    Stop words are lower-case; a long list is given as a DataFrame ``term``.
+    Stop words are lower-case.
     """
     toks = posts.select(
         "post_id",
@@ -51,17 +51,7 @@ def post_terms(posts: DataFrame, stop_words: Union[Sequence[str], DataFrame] = (
             lambda h: F.concat(F.lit("#"), F.lower(h)),
         ).alias("tags"),
     )
-    if isinstance(stop_words, DataFrame):
-        words = toks.select("post_id", F.explode("toks").alias("term")).join(
-            stop_words.select("term").distinct(), "term", "left_anti"
-        )
-        kept = words.groupBy("post_id").agg(F.collect_list("term").alias("words"))
-        toks = toks.join(kept, "post_id", "left").select(
-            "post_id", F.coalesce("words", F.array().cast("array<string>")).alias("toks"), "tags"
-        )
-    elif stop_words:
-        stops = F.array(*[F.lit(w) for w in sorted(set(stop_words))])
-        toks = toks.withColumn("toks", F.filter("toks", lambda t: ~F.array_contains(stops, t)))
+    toks = toks.withColumn("toks", F.filter("toks", lambda t: ~is_listed(t, stop_words)))
     return toks.select("post_id", F.concat("toks", "tags").alias("terms"))
 
 

@@ -21,12 +21,7 @@ from chirpcorpus.plans.inputs import Inputs
 from chirpcorpus.session import new_run_dir
 from chirpcorpus.sources import tables as T
 from chirpcorpus.sources import word_lists as wl
-from chirpcorpus.sources.store import BatchStore
-
-
-def _write_and_read(spark: SparkSession, df: DataFrame, folder: str) -> DataFrame:
-    df.write.mode("overwrite").parquet(folder)
-    return spark.read.parquet(folder)
+from chirpcorpus.sources.store import BatchStore, write_table
 
 
 def _content_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -35,26 +30,22 @@ def _content_posts(spark: SparkSession, root: str) -> DataFrame:
 
 def post_content_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the post_content table: full text, entity source and post type."""
-    out = os.path.join(new_run_dir(spark, "post_content"), "post_content")
-    return _write_and_read(spark, E.post_content(_content_posts(spark, root)), out)
+    return write_table(E.post_content(_content_posts(spark, root)), "post_content")
 
 
 def post_media_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the post_media table: one row per top-level media item."""
-    out = os.path.join(new_run_dir(spark, "post_media"), "post_media")
-    return _write_and_read(spark, E.post_media(_content_posts(spark, root)), out)
+    return write_table(E.post_media(_content_posts(spark, root)), "post_media")
 
 
 def post_urls_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the post_urls table: one row per link."""
-    out = os.path.join(new_run_dir(spark, "post_urls"), "post_urls")
-    return _write_and_read(spark, E.post_urls(_content_posts(spark, root)), out)
+    return write_table(E.post_urls(_content_posts(spark, root)), "post_urls")
 
 
 def post_hashtags_export(spark: SparkSession, root: str) -> DataFrame:
     """Write the post_hashtags table: one row per hashtag occurrence."""
-    out = os.path.join(new_run_dir(spark, "post_hashtags"), "post_hashtags")
-    return _write_and_read(spark, E.post_hashtags(_content_posts(spark, root)), out)
+    return write_table(E.post_hashtags(_content_posts(spark, root)), "post_hashtags")
 
 
 def word_list_terms(spark: SparkSession, root: str) -> DataFrame:
@@ -62,17 +53,19 @@ def word_list_terms(spark: SparkSession, root: str) -> DataFrame:
     return wl.list_terms(T.read_word_lines(spark, root))
 
 
-def post_scan_by_day(spark: SparkSession, root: str, day: Optional[str] = None) -> DataFrame:
-    """Stored posts created on calendar day ``day`` (``YYYY-MM-DD``), or all."""
-    posts = C.post_stats(Inputs(spark, root).flagged)
+def post_scan_by_day(posts: DataFrame, day: Optional[str] = None) -> DataFrame:
+    """Posts of the stored table created on calendar day ``day`` (``YYYY-MM-DD``), or all.
+
+    The day is a range of times, which the scan of the stored files applies.
+    """
     if day is not None:
-        posts = posts.where(F.to_date("created_at") == F.lit(day).cast("date"))
+        start = F.lit(day).cast("timestamp_ntz")
+        posts = posts.where((F.col("created_at") >= start) & (F.col("created_at") < start + F.expr("interval 1 day")))
     return posts.select("post_id", "created_at", "author_id")
 
 
-def post_lookup(spark: SparkSession, root: str, post_id: str) -> DataFrame:
-    """The stored post with exactly this id (string comparison): zero or one row."""
-    posts = C.post_stats(Inputs(spark, root).flagged)
+def post_lookup(posts: DataFrame, post_id: str) -> DataFrame:
+    """The post of the stored table with exactly this id (string comparison): zero or one row."""
     return posts.where(F.col("post_id") == F.lit(post_id)).select(
         "post_id", "first_seq", "created_at", "author_id", "text"
     )
@@ -150,6 +143,21 @@ def timeline_backfill_rerun(spark: SparkSession, root: str) -> DataFrame:
     return store.run(archive, profiles, 1)
 
 
+def backfill_report(spark: SparkSession, root: str) -> DataFrame:
+    """One row about a backfill: users known, pending and filled, and statuses saved and skipped."""
+    archive, profiles = T.read_archive(spark, root), T.read_profiles(spark, root)
+    fetched = archive.groupBy("user_id").agg(F.count(F.lit(1)).alias("rows"))
+    users = timeline_backfill(spark, root).join(fetched, "user_id", "left")
+    saved = F.col("saved_count")
+    counts = {
+        "known_users": F.lit(0), "pending_users": F.lit(1), "filled_users": (saved > 0).cast("int"),
+        "saved_statuses": saved, "skipped_rows": F.coalesce("rows", F.lit(0)) - saved,
+    }
+    known = profiles.select(*[F.lit(int(c == "known_users")).alias(c) for c in counts])
+    parts = known.unionByName(users.select(*[v.alias(c) for c, v in counts.items()]))
+    return parts.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts])
+
+
 def merge_profiles(known: DataFrame, senders: DataFrame) -> DataFrame:
     """Insert-only merge: known rows unchanged, plus unseen senders as new.
 
@@ -166,9 +174,7 @@ def merge_profiles(known: DataFrame, senders: DataFrame) -> DataFrame:
 def profile_merge(spark: SparkSession, root: str) -> DataFrame:
     """Write the merged profile table of known profiles and new senders."""
     senders = C.corpus_users(Inputs(spark, root).messages)
-    out = os.path.join(new_run_dir(spark, "profile_merge"), "profiles")
-    merged = merge_profiles(T.read_profiles(spark, root), senders)
-    return _write_and_read(spark, merged, out)
+    return write_table(merge_profiles(T.read_profiles(spark, root), senders), "profiles")
 
 
 DELETE_SCHEMA = "delete struct<status: struct<id_str: string, user_id_str: string>>"

@@ -27,14 +27,14 @@ staged, typed table, so the raw JSON is parsed a single time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpcorpus.operators import corpus as C
 from chirpcorpus.operators.admission import AdmissionRules, with_admission
 from chirpcorpus.operators.decode import decode, messages, payload_of_post
 from chirpcorpus.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
-from chirpcorpus.sources.store import BatchStore
+from chirpcorpus.sources.store import BatchStore, scratch_store
 
 #: Columns of the staged, decoded batch.
 STAGED = [
@@ -63,70 +63,37 @@ def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
 VIRAL_RETWEETS = 100
 
 
-def _write_alerts(store: BatchStore, batch: int, counted: DataFrame, alert_at: int, batch_rows: int) -> None:
+def _write_alerts(store: BatchStore, batch: int, counted: DataFrame, alert_at: int) -> None:
     """Posts whose count crosses ``alert_at`` within this batch, with the crossing seq."""
     prior = store.read("retweet_counts", before=batch)
     in_batch = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("d"))
-    if prior is not None:
-        prior = _touched(prior, in_batch, "post_id", batch_rows)
-        before = prior.groupBy("post_id").agg(F.sum("retweets").alias("c0"))
-        in_batch = in_batch.join(before, "post_id", "left")
-    else:
+    if prior is None:
         in_batch = in_batch.withColumn("c0", F.lit(0))
+    else:
+        before = _touched(prior, in_batch, "post_id").groupBy("post_id").agg(F.sum("retweets").alias("c0"))
+        in_batch = in_batch.join(before, "post_id", "left")
     c0 = F.coalesce(F.col("c0"), F.lit(0))
     crossing = in_batch.where((c0 < alert_at) & (c0 + F.col("d") >= alert_at)).select(
         "post_id", (F.lit(alert_at) - c0).alias("need")
     )
-    # At most ``alert_at`` retweets per post can matter, so a per-post top-k
-    # (combined map-side) bounds what any task keeps.
-    from pyspark.sql import Window
-
+    # Only the first ``alert_at`` retweets of a post can matter.  Each task applies
+    # that limit before the shuffle, so a viral post sends few rows.
     w = Window.partitionBy("post_id").orderBy("seq")
-    ranked = (
-        counted.select("post_id", "seq")
-        .join(crossing.select("post_id"), "post_id", "left_semi")
-        .withColumn("k", F.row_number().over(w))
-        .where(F.col("k") <= alert_at)
-    )
+    ranked = counted.withColumn("k", F.row_number().over(w)).where(F.col("k") <= alert_at)
     alerts = ranked.join(crossing, "post_id").where(F.col("k") == F.col("need")).select(
         "post_id", F.col("seq").alias("alert_seq")
     )
     store.write(alerts, "alerts", batch)
 
 
-#: Largest batch (valid messages) whose keys are broadcast when checking them
-#: against the stored keys.  A batch's distinct keys never outnumber its rows.
-BROADCAST_BATCH_ROWS = 2_000_000
+def _touched(prior: DataFrame, batch_keys: DataFrame, key: str) -> DataFrame:
+    """Rows that earlier batches stored for keys of this batch."""
+    return prior.join(batch_keys.select(key).distinct(), key, "left_semi")
 
 
-def _new_keys(df: DataFrame, prior, key: str, batch_rows: int) -> DataFrame:
-    """Rows of ``df`` whose ``key`` no earlier batch stored.
-
-    For a batch of at most ``BROADCAST_BATCH_ROWS`` rows its keys are
-    broadcast and the stored keys are only scanned and semi-joined in place,
-    so the stored key set, which grows with the corpus, is never shuffled;
-    the anti-join then runs against that small intersection.  Larger batches
-    use a plain shuffled anti-join.
-    """
-    if prior is None:
-        return df
-    if batch_rows <= BROADCAST_BATCH_ROWS:
-        mine = F.broadcast(df.select(key).distinct())
-        seen = prior.select(key).join(mine, key, "left_semi")
-        return df.join(seen, key, "left_anti")
-    return df.join(prior.select(key), key, "left_anti")
-
-
-def _touched(prior: DataFrame, batch_keys: DataFrame, key: str, batch_rows: int) -> DataFrame:
-    """Rows of ``prior`` whose ``key`` occurs in this batch, when the batch is small.
-
-    The batch's keys are broadcast, so earlier batches' rows are filtered
-    where they are scanned and only rows this batch can affect reach the
-    following shuffle.  A large batch gets ``prior`` unchanged.
-    """
-    if batch_rows > BROADCAST_BATCH_ROWS:
-        return prior
-    return prior.join(F.broadcast(batch_keys.select(key).distinct()), key, "left_semi")
+def _new_keys(df: DataFrame, prior, key: str) -> DataFrame:
+    """Rows of ``df`` whose ``key`` no earlier batch stored."""
+    return df if prior is None else df.join(prior.select(key), key, "left_anti")
 
 
 def ingest_batch(
@@ -145,35 +112,41 @@ def ingest_batch(
     of the retweet that made it so.  A post alerts once, in the batch where
     its count crosses the mark.
     """
-    store.write(stage(deliveries, rules), "_staged", batch)
-    st = store.read("_staged").where(F.col("batch") == batch).drop("batch")
+    with scratch_store(spark, "ingest-staging") as scratch:
+        _ingest_staged(deliveries, rules, store, scratch, batch, hot_rows, alert_at)
+
+
+def _ingest_staged(
+    deliveries: DataFrame, rules: AdmissionRules, store: BatchStore, scratch: BatchStore, batch: int, hot_rows: int, alert_at: int
+) -> None:
+    scratch.write(stage(deliveries, rules), "decoded", batch)
+    st = scratch.read_batch("decoded", batch)
     valid = st.where(F.col("reason").isNull())
-    batch_rows = valid.count()
 
     # Posts: first admitted copy of each post not stored by an earlier batch.
     prior_posts = store.read("posts", before=batch)
     extra = ["post_lang", "author_screen_name", "full_text", "post_payload"]
     stats = C.post_stats(valid, extra).drop("retweets_seen")
-    new_posts = _new_keys(stats, prior_posts, "post_id", batch_rows).select(
+    new_posts = _new_keys(stats, prior_posts, "post_id").select(
         "post_id", "first_seq", "created_at", "author_id", "text",
         F.col("post_lang").alias("lang"), "author_screen_name", "full_text",
         F.col("post_payload").alias("payload"),
     )
     store.write(new_posts, "posts", batch)
-    stored_now = store.read("posts").where(F.col("batch") == batch)
+    stored_now = store.read_batch("posts", batch)
 
     # Counters: a retweet counts if its post was stored earlier, or was first
     # admitted in this batch at or before the retweet's seq.
     rts = valid.where(F.col("is_retweet")).select("post_id", "seq")
     since = stored_now.select("post_id", F.col("first_seq").alias("since"))
     if prior_posts is not None:
-        earlier = _touched(prior_posts.select("post_id"), rts, "post_id", batch_rows)
+        earlier = _touched(prior_posts.select("post_id"), rts, "post_id")
         since = since.unionByName(earlier.select("post_id", F.lit(None).cast("bigint").alias("since")))
     hot = hot_keys(rts, "post_id", min_rows=hot_rows)
-    counted = salted_join(rts, since, "post_id", "inner", "seq", hot).where(
-        F.col("since").isNull() | (F.col("seq") >= F.col("since"))
-    )
-    _write_alerts(store, batch, counted, alert_at, batch_rows)
+    joined = salted_join(rts, since, "post_id", "inner", "seq", hot)
+    scratch.write(joined.where("since is null or seq >= since").select("post_id", "seq"), "counted", batch)
+    counted = scratch.read_batch("counted", batch)
+    _write_alerts(store, batch, counted, alert_at)
     deltas = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("retweets"))
     # Newly stored posts get a row even with no retweet, so counts cover every post.
     deltas = (
@@ -188,7 +161,7 @@ def ingest_batch(
     users = valid.groupBy(F.col("sender_id").alias("user_id")).agg(
         first.alias("s"), F.count(F.lit(1)).alias("messages")
     )
-    new_users = _new_keys(users, store.read("users", before=batch), "user_id", batch_rows).select(
+    new_users = _new_keys(users, store.read("users", before=batch), "user_id").select(
         "user_id",
         F.col("s.sender_screen_name").alias("screen_name"),
         F.col("s.seq").alias("first_seq"),
@@ -198,8 +171,7 @@ def ingest_batch(
     store.write(users.select("user_id", "messages"), "user_activity", batch)
 
     # Retweet edges, time index, quarantine, tally.
-    edges = _new_keys(C.retweet_edges(valid), store.read("retweets", before=batch), "retweet_id", batch_rows)
-    store.write(edges, "retweets", batch)
+    store.write(_new_keys(C.retweet_edges(valid), store.read("retweets", before=batch), "retweet_id"), "retweets", batch)
     store.write(C.message_times(valid), "message_times", batch)
     store.write(st.where(F.col("reason").isNotNull()).select("seq", "value", "reason"), "quarantine", batch)
     store.write(C.received_summary(st), "received", batch)

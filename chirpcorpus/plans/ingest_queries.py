@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chirpcorpus.functions.text import is_listed
 from chirpcorpus.operators import corpus as C
 from chirpcorpus.operators.admission import subscribed, subscription_from_word_lines
 from chirpcorpus.operators.decode import quarantine
@@ -17,7 +18,7 @@ from chirpcorpus.plans.ingest import Corpus, ingest_batch
 from chirpcorpus.plans.inputs import Inputs
 from chirpcorpus.session import new_run_dir
 from chirpcorpus.sources import tables as T
-from chirpcorpus.sources.store import BatchStore
+from chirpcorpus.sources.store import BatchStore, write_table
 
 
 def run_ingest(spark: SparkSession, root: str, out: str | None = None) -> Corpus:
@@ -99,8 +100,8 @@ def admission_flags(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every delivery that cannot be ingested, with the first reason."""
-    return quarantine(Inputs(spark, root).decoded)
+    """Write the table of every delivery that cannot be ingested, with the first reason."""
+    return write_table(quarantine(Inputs(spark, root).decoded), "quarantine")
 
 
 def received_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -114,18 +115,18 @@ def received_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def retweet_edges(spark: SparkSession, root: str) -> DataFrame:
-    """One retweet edge per retweet message id, before admission."""
-    return C.retweet_edges(Inputs(spark, root).messages).drop("seq")
+    """Write the table of one retweet edge per retweet message id, before admission."""
+    return write_table(C.retweet_edges(Inputs(spark, root).messages).drop("seq"), "retweets")
 
 
 def corpus_users(spark: SparkSession, root: str) -> DataFrame:
-    """Senders with their first screen name and message count."""
-    return C.corpus_users(Inputs(spark, root).messages).drop("first_seq")
+    """Write the table of senders with their first screen name and message count."""
+    return write_table(C.corpus_users(Inputs(spark, root).messages).drop("first_seq"), "users")
 
 
 def message_time_index(spark: SparkSession, root: str) -> DataFrame:
-    """Message id to its own creation time, the latest delivery winning."""
-    return C.message_times(Inputs(spark, root).messages).drop("seq")
+    """Write the table from message id to its own creation time, the latest delivery winning."""
+    return write_table(C.message_times(Inputs(spark, root).messages).drop("seq"), "message_times")
 
 
 def retweets_before_admission(spark: SparkSession, root: str) -> DataFrame:
@@ -150,12 +151,5 @@ def blocked_author_posts(spark: SparkSession, root: str) -> DataFrame:
     """Stored posts by a blocked sender that entered through someone's retweet."""
     inp = Inputs(spark, root)
     posts = C.post_stats(inp.flagged, extra=["author_screen_name"])
-    blocked = inp.rules.blocked_senders
-    if isinstance(blocked, DataFrame):
-        hits = posts.join(
-            blocked.select(F.col("term").alias("author_screen_name")).distinct(),
-            "author_screen_name", "left_semi",
-        )
-    else:
-        hits = posts.where(F.col("author_screen_name").isin(list(blocked)) if blocked else F.lit(False))
+    hits = posts.where(is_listed(F.col("author_screen_name"), inp.rules.blocked_senders))
     return hits.select("post_id", "author_screen_name", "first_seq")

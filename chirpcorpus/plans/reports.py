@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from chirpcorpus.functions.text import tokens
+from chirpcorpus.functions.text import is_listed, tokens
 from chirpcorpus.functions.urls import url_host
 from chirpcorpus.operators import content as E
 from chirpcorpus.operators import corpus as C
@@ -143,11 +143,9 @@ def hashtag_pairs(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def stop_word_terms(word_lines: DataFrame):
-    """Lower-cased stop words, as a small sorted tuple or a DataFrame ``term``."""
-    df = wl.terms_of(word_lines, wl.STOP_WORDS).select(F.lower("term").alias("term")).distinct()
-    small = wl.small_list(df)
-    return df if small is None else tuple(small)
+def stop_word_terms(word_lines: DataFrame) -> list:
+    """Lower-cased stop words."""
+    return sorted({t.lower() for t in wl.terms_of(word_lines, wl.STOP_WORDS)})
 
 
 def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
@@ -155,11 +153,7 @@ def term_frequencies(spark: SparkSession, root: str) -> DataFrame:
     inp = Inputs(spark, root)
     posts = _posts_with_struct(inp)
     toks = posts.select("post_id", F.explode(tokens(E.full_text_of(F.col("post")))).alias("token"))
-    stops = stop_word_terms(inp.word_lines)
-    if isinstance(stops, DataFrame):
-        toks = toks.join(stops.withColumnRenamed("term", "token"), "token", "left_anti")
-    elif stops:
-        toks = toks.where(~F.col("token").isin(list(stops)))
+    toks = toks.where(~is_listed(F.col("token"), stop_word_terms(inp.word_lines)))
     return toks.groupBy("token").agg(
         F.count(F.lit(1)).alias("occurrences"), F.countDistinct("post_id").alias("posts")
     )

@@ -4,18 +4,30 @@ Each table lives in ``<root>/<table>/batch=<N>/``.  A job writing batch ``N``
 overwrites only that folder and reads earlier state only from batches below
 ``N``, so re-running a batch (a retried task set, a replayed micro-batch, a
 rerun after a crash) writes the same rows again and never counts twice.
-Readers ignore files whose names start with ``_`` or ``.``, so an unfinished
-write is invisible until the batch commits.
+
+Spark writes the file ``_SUCCESS`` into a folder once all its data is in place.
+Only batches with that file are read, so a write that stopped half-way, even
+during its commit, leaves nothing that counts as stored.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Optional
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+
+from chirpcorpus.session import new_run_dir
+
+COMMITTED = "_SUCCESS"
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The path and the file system that holds it, shared or local."""
+    found = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
 class BatchStore:
@@ -31,21 +43,41 @@ class BatchStore:
         """Replace batch ``batch`` of ``table`` with ``df``."""
         df.write.mode("overwrite").parquet(self.path(table, batch))
 
+    def batches(self, table: str, before: Optional[int] = None) -> list:
+        """Numbers of the committed batches of ``table`` (below ``before`` if given), ascending."""
+        pattern, files = _hadoop_path(self.spark, os.path.join(self.path(table), "batch=*", COMMITTED))
+        folders = [f.getPath().getParent().getName() for f in files.globStatus(pattern) or ()]
+        numbers = sorted(int(name.split("=")[1]) for name in folders)
+        return numbers if before is None else [n for n in numbers if n < before]
+
     def read(self, table: str, before: Optional[int] = None) -> Optional[DataFrame]:
         """All committed batches of ``table`` (below ``before`` if given), or None."""
-        try:
-            df = self.spark.read.option("basePath", self.path(table)).parquet(self.path(table))
-        except AnalysisException:
-            return None
-        if "batch" not in df.columns:
+        return self._read(table, self.batches(table, before))
+
+    def read_batch(self, table: str, batch: int) -> DataFrame:
+        """The rows of one batch, without its number."""
+        return self.spark.read.parquet(self.path(table, batch))
+
+    def _read(self, table: str, numbers: list) -> Optional[DataFrame]:
+        if not numbers:
             return None
-        if before is not None:
-            df = df.where(F.col("batch") < before)
-        return df
-
-    def batches(self, table: str) -> list:
-        """Batch numbers present for ``table``, ascending."""
-        df = self.read(table)
-        if df is None:
-            return []
-        return sorted(r[0] for r in df.select("batch").distinct().collect())
+        paths = [self.path(table, n) for n in numbers]
+        return self.spark.read.option("basePath", self.path(table)).parquet(*paths)
+
+
+@contextmanager
+def scratch_store(spark: SparkSession, job: str) -> Iterator[BatchStore]:
+    """A new store for intermediate tables of one job, removed when the job ends."""
+    root = new_run_dir(spark, job)
+    try:
+        yield BatchStore(spark, root)
+    finally:
+        path, files = _hadoop_path(spark, root)
+        files.delete(path, True)
+
+
+def write_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as table ``name`` in a new folder of the work folder, and read it back."""
+    path = os.path.join(new_run_dir(df.sparkSession, name), name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

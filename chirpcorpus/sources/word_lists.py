@@ -2,6 +2,10 @@
 
 A list is given as lines of text; its terms are the white-space separated
 pieces, kept exactly (case, a leading ``#``, ZWNJ and letter variants).
+
+Word lists are settings that people keep by hand and do not grow with the
+corpus.  A job reads the lists it needs whole and matches them as literal sets,
+which Spark looks up by hash, in batch and in streams alike.
 """
 
 from __future__ import annotations
@@ -17,10 +21,6 @@ TRACK_TERMS = "track_terms"
 STOP_WORDS = "stop_words"
 LANGUAGES = "languages"
 
-#: Largest list that is inlined into expressions as a literal set.  Longer
-#: lists are matched with joins instead.
-INLINE_LIMIT = 50_000
-
 
 def list_terms(word_lines: DataFrame) -> DataFrame:
     """Distinct ``(list_name, term)`` pairs of raw word-list lines."""
@@ -30,18 +30,7 @@ def list_terms(word_lines: DataFrame) -> DataFrame:
     )
 
 
-def terms_of(word_lines: DataFrame, list_name: str) -> DataFrame:
-    """One-column DataFrame ``term`` of the distinct terms of one list."""
-    return list_terms(word_lines.where(F.col("list_name") == list_name)).select("term")
-
-
-def small_list(terms: DataFrame, limit: int = INLINE_LIMIT):
-    """Collect a term DataFrame when it has at most ``limit`` terms, else None.
-
-    The size is checked on the cluster first, so an unexpectedly long list is
-    never pulled to the driver.
-    """
-    capped = terms.limit(limit + 1).collect()
-    if len(capped) > limit:
-        return None
-    return sorted(r[0] for r in capped)
+def terms_of(word_lines: DataFrame, list_name: str) -> tuple:
+    """The distinct terms of one list, sorted."""
+    terms = list_terms(word_lines.where(F.col("list_name") == list_name)).select("term")
+    return tuple(sorted(r["term"] for r in terms.collect()))

@@ -28,13 +28,15 @@ from chirpcorpus.sources.tables import read_table
 DELIVERY_SCHEMA = "seq BIGINT, landed_at TIMESTAMP, value STRING"
 
 
-def read_delivery_stream(spark: SparkSession, path: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of Parquet delivery files landing under ``path`` (a folder or glob)."""
-    return (
-        spark.readStream.schema(DELIVERY_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(path)
-    )
+def read_delivery_stream(spark: SparkSession, path: str, files_per_batch: Optional[int] = 1) -> DataFrame:
+    """Stream of Parquet delivery files landing under ``path`` (a folder or glob).
+
+    Without ``files_per_batch`` each micro-batch takes all files that are new.
+    """
+    stream = spark.readStream.schema(DELIVERY_SCHEMA)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def start_ingest_stream(

@@ -7,7 +7,9 @@ import re
 import pytest
 
 from sample_tables import data_dir
+from chirpcorpus.operators.corpus import corpus_users
 from chirpcorpus.plans import discovery, estimates, exports, ingest_queries, reports
+from chirpcorpus.plans.inputs import Inputs
 
 PLAIN = {
     **{n: getattr(reports, n) for n in [
@@ -50,13 +52,14 @@ def _scanned(plan: str) -> list:
 def test_scans_read_only_needed_columns(spark):
     root = data_dir("sf0.001")
     assert _scanned(_plan(reports.hourly_message_volume(spark, root))) == [["value"]]
-    assert _scanned(_plan(ingest_queries.corpus_users(spark, root))) == [["seq", "value"]]
+    assert _scanned(_plan(corpus_users(Inputs(spark, root).messages))) == [["seq", "value"]]
     assert ["user_id"] in _scanned(_plan(exports.pending_user_profiles(spark, root)))
 
 
-def test_each_delivery_is_parsed_once(spark):
-    plan = _plan(ingest_queries.corpus_users(spark, data_dir("sf0.001")))
-    assert plan.count("from_json(") == 1
+def test_each_delivery_is_checked_and_parsed_once(spark):
+    plan = _plan(corpus_users(Inputs(spark, data_dir("sf0.001")).messages))
+    parses = re.findall(r"from_json\(StructField\((\w+)", plan)
+    assert len(parses) == 2 and parses.count("after") == 1
 
 
 def test_discovery_plans_have_no_cartesian_product(spark):

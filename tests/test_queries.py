@@ -104,10 +104,11 @@ def test_post_scan_and_lookup(spark, case):
     root, exp, _ = case
     day = dt.date(2019, 3, 3)
     want = [(k, p["created_at"], p["author_id"]) for k, p in exp.posts.items() if p["created_at"].date() == day]
-    same(exports.post_scan_by_day(spark, root, "2019-03-03"), want)
-    same(exports.post_scan_by_day(spark, root), [(k, p["created_at"], p["author_id"]) for k, p in exp.posts.items()])
+    posts = ingest_queries.run_ingest(spark, root).posts()
+    same(exports.post_scan_by_day(posts, "2019-03-03"), want)
+    same(exports.post_scan_by_day(posts), [(k, p["created_at"], p["author_id"]) for k, p in exp.posts.items()])
     some = next(iter(exp.posts))
     p = exp.posts[some]
-    same(exports.post_lookup(spark, root, some), [(some, p["first_seq"], p["created_at"], p["author_id"], p["text"])])
-    assert exports.post_lookup(spark, root, " " + some).count() == 0
-    assert exports.post_lookup(spark, root, "0" + some).count() == 0
+    same(exports.post_lookup(posts, some), [(some, p["first_seq"], p["created_at"], p["author_id"], p["text"])])
+    assert exports.post_lookup(posts, " " + some).count() == 0
+    assert exports.post_lookup(posts, "0" + some).count() == 0

@@ -60,18 +60,6 @@ def test_batch_ingest_with_salted_counts(spark):
     assert got == sorted(exp.ingest_corpus(), key=repr)
 
 
-def test_incremental_ingest_with_shuffled_key_checks(spark, monkeypatch):
-    # Batches above the broadcast limit check their keys with a shuffled anti-join.
-    from chirpcorpus.plans import ingest as I
-    from chirpcorpus.plans import ingest_queries
-
-    root = data_dir("sf0.01")
-    exp = _expected(root)
-    monkeypatch.setattr(I, "BROADCAST_BATCH_ROWS", 0)
-    got = sorted(map(tuple, ingest_queries.ingest_incremental(spark, root).collect()), key=repr)
-    assert got == sorted(exp.ingest_corpus(), key=repr)
-
-
 def test_alerts_and_counts_equal_across_batch_splits(spark):
     from pyspark.sql import functions as F
 
