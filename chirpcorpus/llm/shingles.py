@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BASE = np.uint64(0xD1342543DE82EF95)
 
-#: Bytes hashed together.
-BATCH_BYTES = 1 << 21
+#: Bytes hashed together.  The arrays for this take up to a hundred times as much memory.
+BATCH_BYTES = 1 << 19
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -37,7 +37,7 @@ ALPHANUMERIC = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
 
 def batches_of(texts: list, size: int = BATCH_BYTES, size_of: Callable = len) -> Iterator[slice]:
-    """Consecutive ranges of byte strings of about ``size`` bytes together."""
+    """Consecutive ranges of texts of about ``size`` bytes (of strings: characters) together."""
     first = total = 0
     for i, text in enumerate(texts):
         total += size_of(text)

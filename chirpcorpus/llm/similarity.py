@@ -48,7 +48,7 @@ FILTER_BITS = 24
 
 def _sets(texts: list, length: int) -> Iterator[np.ndarray]:
     """Sorted distinct hashes of the word n-grams of each text; a shorter text is one n-gram."""
-    words, counts = word_hashes(texts, SPACED)
+    words, counts = word_hashes([t.encode() for t in texts], SPACED)
     runs = sequence_hashes(words, length)
     first = 0
     for n in counts.tolist():
@@ -118,7 +118,7 @@ def _counted_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, keys, texts = batch["row"].to_numpy(), batch["key"], [t.encode() for t in batch["text"]]
+            ids, keys, texts = batch["row"].to_numpy(), batch["key"], batch["text"].tolist()
             for part in batches_of(texts):
                 rows = []
                 for elements in _sets(texts[part], length):
@@ -156,7 +156,7 @@ def _signed_sets(texts: DataFrame, length: int, percent: int) -> DataFrame:
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            nodes, data = batch["node"].to_numpy(), [t.encode() for t in batch["text"]]
+            nodes, data = batch["node"].to_numpy(), batch["text"].tolist()
             for part in batches_of(data):
                 rows = [
                     (node, len(elements), _signatures(elements, percent).view(np.int64), _sketch(elements))
@@ -201,7 +201,7 @@ def _linked(pairs: DataFrame, texts: DataFrame, length: int, percent: int) -> Da
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            left, right = ([t.encode() for t in batch[c]] for c in ("text_a", "text_b"))
+            left, right = batch["text_a"].tolist(), batch["text_b"].tolist()
             keep = []
             # The texts of a pair may differ in length, so both count towards what is hashed together.
             for part in batches_of(list(zip(left, right)), size_of=lambda pair: len(pair[0]) + len(pair[1])):
