@@ -18,12 +18,14 @@ MIN_SITES = 10
 SKETCH_BITS = 9
 #: Estimates this far from the threshold, relatively, are decided without an exact count (four standard errors).
 MARGIN = 0.2
+#: Matches lines that are not blank.
+NOT_BLANK = r"[^\x20\x09-\x0D]"
 
 
 def _lines(documents: DataFrame) -> DataFrame:
     """(``site``, ``row``, ``line``): hashes of the non-blank lines of each row, once per row."""
     hashes = F.transform(
-        F.filter(F.split("text", "\n", -1), lambda x: x.rlike(r"[^\x20\x09-\x0D]")), lambda x: F.xxhash64(F.trim(x))
+        F.filter(F.split("text", "\n", -1), lambda x: x.rlike(NOT_BLANK)), lambda x: F.xxhash64(F.trim(x))
     )
     return documents.select("site", "row", F.explode(F.array_distinct(hashes)).alias("line"))
 
@@ -55,12 +57,12 @@ def remove_boilerplate(
 ) -> DataFrame:
     """``documents`` with boilerplate lines cut from ``text``, and ``removed_lines``.
 
-    Lines are compared without surrounding spaces; blank lines always stay.  A
-    text of which boilerplate is more than half is a copy rather than a page
-    with boilerplate on it, so it is left whole for document-level
-    deduplication, and no passage vanishes from the corpus.  Null texts stay
-    null, a null site counts as one site, repeated rows are treated alike, and
-    an input column named ``removed_lines`` is replaced.
+    Lines are compared without surrounding spaces; blank lines always stay.
+    Boilerplate is cut from every text that has a line of its own, however
+    short.  A text of nothing but boilerplate is a copy rather than a page with
+    boilerplate on it, so it is left whole for document-level deduplication.
+    Null texts stay null, a null site counts as one site, repeated rows are
+    treated alike, and an input column named ``removed_lines`` is replaced.
     """
     columns = [c for c in documents.columns if c != "removed_lines"]
     rows = documents.select(F.struct(*columns).alias("all"), F.xxhash64(*columns).alias("row"))
@@ -75,16 +77,14 @@ def remove_boilerplate(
     marked = rows.join(found.groupBy("row").agg(F.collect_set("line").alias("marked")), "row", "left")
     pieces = F.split(f"all.{text}", "\n", -1)
     kept = F.filter(pieces, lambda x: ~F.array_contains("marked", F.xxhash64(F.trim(x))))
-    cut = marked.withColumn("kept", F.when(F.col("marked").isNotNull(), kept)).withColumn(
-        "cut", F.array_join("kept", "\n")
-    )
-    mostly_own = F.coalesce(2 * F.length("cut") >= F.length(f"all.{text}"), F.lit(False))
-    return cut.select(
+    cut = marked.withColumn("kept", F.when(F.col("marked").isNotNull(), kept))
+    has_own = F.coalesce(F.exists("kept", lambda x: x.rlike(NOT_BLANK)), F.lit(False))
+    return cut.withColumn("has_own", has_own).select(
         *[
-            (F.when(mostly_own, F.col("cut")).otherwise(F.col(f"all.{c}")) if c == text else F.col(f"all.{c}")).alias(c)
+            (F.when(F.col("has_own"), F.array_join("kept", "\n")).otherwise(F.col(f"all.{c}")) if c == text else F.col(f"all.{c}")).alias(c)
             for c in columns
         ],
-        F.when(mostly_own, F.size(pieces) - F.size("kept")).otherwise(F.lit(0)).cast("long").alias("removed_lines"),
+        F.when(F.col("has_own"), F.size(pieces) - F.size("kept")).otherwise(F.lit(0)).cast("long").alias("removed_lines"),
     )
 
 

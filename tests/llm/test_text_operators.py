@@ -192,6 +192,14 @@ def test_lines_on_many_sites_are_cut(spark):
     assert found[12]["text"] == "Accept all" and found[13]["text"] is None and found[14]["text"] == "few\nlines"
 
 
+def test_long_shared_lines_are_cut_from_short_pages(spark):
+    banner = "this banner is much longer than all that the page itself has to say"
+    rows = [(i, f"{banner}\nown {i}\n{banner}", f"s{i}") for i in range(12)] + [(12, f"{banner}\n \n", "s1")]
+    found = by_id(line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all((found[i]["text"], found[i]["removed_lines"]) == (f"own {i}", 2) for i in range(12))
+    assert (found[12]["text"], found[12]["removed_lines"]) == (f"{banner}\n \n", 0)
+
+
 def test_reordered_benchmark_passages_are_found(spark):
     item = "one two three four five six seven eight nine ten eleven twelve"
     swapped = "seven eight nine ten eleven twelve, then ONE two three four five six"
