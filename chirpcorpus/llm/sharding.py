@@ -4,7 +4,8 @@ Rows are shuffled within their source by a seeded hash and ranked there.  A
 row's fractional rank (rank over source size) spreads every source evenly over
 [0, 1), so sorting all rows by it interleaves the sources in proportion, and
 equal cuts of that order are shards with the same mixture and row counts at
-most one apart.
+most one apart.  Each source starts at an offset of its own, so that the rows of
+many small sources do not meet in one place.
 
 No source and no shard is ever sorted in one task: hashes and fractional ranks
 are evenly spread, so both orders are numbered in slices of about
@@ -48,9 +49,10 @@ def interleave(rows: DataFrame, shards: int, key: str = "doc_id", stratum: str =
     slices = max(1, -(-total // SLICE_ROWS))
     placed = numbered(
         written(
-            ranked.withColumn("fraction", (F.col("rank") + 0.5) / F.col("n_stratum")).withColumn(
-                "slice", F.floor(F.col("fraction") * slices).cast("long")
-            ),
+            ranked.withColumn("offset", F.xxhash64(F.lit(seed), "stratum"))
+            .withColumn("fraction", (F.col("rank") + uniform("offset")) / F.col("n_stratum"))
+            .withColumn("slice", F.floor(F.col("fraction") * slices).cast("long"))
+            .drop("offset"),
             "ranked-rows",
         ),
         [],

@@ -221,6 +221,12 @@ def test_shards_have_the_mixture(spark, documents, texts):
             assert abs(sum(r["source"] == source for r in rows if r["shard"] == shard) - total / 5) <= 1
 
 
+def test_small_sources_are_spread_over_all_shards(spark):
+    rows = spark.range(4000).select(F.col("id").alias("doc_id"), F.when(F.col("id") < 2000, "large").otherwise(F.col("id").cast("string")).alias("source"))
+    large = {r["shard"]: r["n"] for r in sharding.interleave(rows, 8).groupBy("shard").agg(F.count_if(F.col("source") == "large").alias("n")).collect()}
+    assert len(large) == 8 and all(200 < n < 300 for n in large.values())
+
+
 def test_archives_round_trip(spark, tmp_path):
     bodies = [b"<p>a</p>", b"", b"x\r\n\r\ny", b"<p>a</p>"]
     head = b"HTTP/1.1 200 OK\r\n\r\n"
