@@ -21,13 +21,15 @@ from chirpcorpus.sources.tables import read_table
 
 #: Documents whose language is less certain than this are rejected.
 MIN_LANGUAGE_SCORE = 0.5
+#: Documents that are further from their language than from arbitrary text are rejected.
+MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language; texts without letters and undecided ones go."""
+    """Documents in a recognised language; texts without letters, undecided ones, other languages and encoded data go."""
     found = docs.select("*", identify(spark, train_language_model(docs), F.col("text")).alias("found"))
     certain = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
-    return found.where(certain).select(*docs.columns)
+    return found.where(certain & (F.col("found.fit") >= MIN_LANGUAGE_FIT)).select(*docs.columns)
 
 
 def cut_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

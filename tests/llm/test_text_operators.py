@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import os
@@ -12,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from chirpcorpus.llm import (
     decontamination,
     language,
@@ -184,6 +186,19 @@ def test_language_of_held_out_texts(spark):
     assert found[80]["f"]["lang"] == found[81]["f"]["lang"] == "und"
 
 
+def test_texts_in_no_known_language_are_rejected(spark):
+    r = random.Random(4)
+    words = {lang: ["".join(r.choices(letters, k=r.randint(2, 7))) for _ in range(60)] for lang, letters in (("one", "abcdefgh"), ("two", "mnopqrst"))}
+    speak = lambda lang: " ".join(r.choices(words[lang], k=60))
+    rows = [(i, speak(lang), lang) for i in range(300) for lang in [("one", "two")[i % 2]]]
+    rows += [(300 + i, speak(("one", "two")[i % 2]) + " 4711 0815", None) for i in range(20)]
+    # Made up for this test: encoded bytes, a hexadecimal string, and letters of other languages.
+    rows += [(400, base64.b64encode(r.randbytes(225)).decode(), None), (401, r.randbytes(300).hex(), None)]
+    rows += [(402 + i, " ".join("".join(r.choices(letters, k=5)) for _ in range(30)), None) for i, letters in enumerate(("uvwxyz", "абвгде"))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert set(by_id(corpus_pipeline.keep_identified(spark, docs, ""))) == set(range(320))
+
+
 def test_lines_on_many_sites_are_cut(spark):
     rows = [(i, f"own text number {i} of this page\nAccept all\n\nmore {i}", f"s{i}") for i in range(12)]
     rows += [(12, "Accept all", "s1"), (13, None, None), (14, "few\nlines", "s1"), (15, "few\nother text", "s2")]
