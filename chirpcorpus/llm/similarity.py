@@ -137,7 +137,10 @@ def _counted_sets(documents: DataFrame, length: int, percent: int) -> DataFrame:
 
 
 def _linkable(sets: DataFrame, percent: int) -> DataFrame:
-    """(``node``, ``row``): the sets that may link with others, and a row that holds each."""
+    """(``node``, ``row``): the sets that may link with others, and a row that holds each.
+
+    Sets too small to differ in one element link with none but equal sets, which are one node already.
+    """
     elements = sets.select("node", F.explode("counted").alias("element"))
     owners = elements.groupBy("element").agg(F.min("node").alias("node"), F.max("node").alias("last"))
     alone = owners.where("node = last").groupBy("node").agg(F.count(F.lit(1)).alias("alone"))
@@ -146,6 +149,7 @@ def _linkable(sets: DataFrame, percent: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("row").alias("row"), F.max("size").alias("size"))
         .join(alone, "node", "left")
+        .where((100 - percent) * F.col("size") >= percent)
         .where(100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("size"))
         .select("node", "row")
     )

@@ -105,6 +105,14 @@ def test_similar_groups_with_repeated_and_missing_keys(spark):
     assert len(found) == len(rows)
 
 
+def test_sets_too_small_to_differ_are_not_compared(spark):
+    # With five-word n-grams and 80 %, sets of four n-grams (eight words) are the smallest that link with others.
+    texts = [f"word{i}" for i in range(50)] + ["a b c d e f g", "a b c d e f g h", "a b c d e f g h i"]
+    rows = spark.createDataFrame([(i, i, t) for i, t in enumerate(texts)], "row long, key long, text string")
+    linkable = similarity._linkable(similarity._counted_sets(rows, 5, 80), 80)
+    assert {r["row"] for r in linkable.collect()} == {51, 52}
+
+
 @pytest.mark.parametrize("group", [repeats.GROUP, 2])
 def test_removed_repeats_equal_a_plain_count(documents, texts, group):
     length = 100
