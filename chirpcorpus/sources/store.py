@@ -24,7 +24,7 @@ from chirpcorpus.session import new_run_dir
 COMMITTED = "_SUCCESS"
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+def hadoop_path(spark: SparkSession, path: str) -> tuple:
     """The path and the file system that holds it, shared or local."""
     found = spark._jvm.org.apache.hadoop.fs.Path(path)
     return found, found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -45,7 +45,7 @@ class BatchStore:
 
     def batches(self, table: str, before: Optional[int] = None) -> list:
         """Numbers of the committed batches of ``table`` (below ``before`` if given), ascending."""
-        pattern, files = _hadoop_path(self.spark, os.path.join(self.path(table), "batch=*", COMMITTED))
+        pattern, files = hadoop_path(self.spark, os.path.join(self.path(table), "batch=*", COMMITTED))
         folders = [f.getPath().getParent().getName() for f in files.globStatus(pattern) or ()]
         numbers = sorted(int(name.split("=")[1]) for name in folders)
         return numbers if before is None else [n for n in numbers if n < before]
@@ -72,7 +72,7 @@ def scratch_store(spark: SparkSession, job: str) -> Iterator[BatchStore]:
     try:
         yield BatchStore(spark, root)
     finally:
-        path, files = _hadoop_path(spark, root)
+        path, files = hadoop_path(spark, root)
         files.delete(path, True)
 
 
