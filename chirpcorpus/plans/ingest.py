@@ -1,39 +1,51 @@
 """The corpus ingest job: deliveries in, corpus tables out.
 
-One call of :func:`ingest_batch` ingests one batch of deliveries into a
-:class:`~chirpcorpus.sources.store.BatchStore`.  The whole table as one batch
-is the batch ingest; consecutive seq ranges as consecutive batches are the
-incremental ingest; Structured Streaming micro-batches use the same function
-from ``foreachBatch``.  Batches must arrive in seq order.
+One call of :func:`ingest_batch` ingests one batch of deliveries as one commit
+of a :class:`~chirpcorpus.sources.keyed.KeyedStore`.  The whole table as one
+batch is the batch ingest; parts of it as several batches are the incremental
+ingest; Structured Streaming micro-batches use the same function from
+``foreachBatch``.
 
-Tables written per batch:
+Batches may come in any order.  What a post, user or edge is taken from is the
+delivery with the lowest ``seq``, whenever it lands, and a retweet counts from
+its post's first admitted ``seq`` on.  Retweets below it are kept one by one, as
+an earlier admission may still land and make them count.  A delivery whose
+``seq`` was ingested before is left out.
 
-``posts``           first admitted snapshot of each new canonical post
+Tables:
+
+``posts``           first admitted snapshot of each canonical post
                     (post_id, first_seq, created_at, author_id, text, lang,
                     author_screen_name, full_text, payload)
-``retweet_counts``  observed-retweet deltas (post_id, retweets)
-``users``           first profile of each new sender (user_id, screen_name,
+``retweet_counts``  retweets that count (post_id, seq null, retweets) and those
+                    that do not yet (post_id, seq, retweets)
+``engagement``      counters that the newest copy of each post reports
+                    (post_id, version, reported_retweets, reported_favorites)
+``users``           first profile of each sender (user_id, screen_name,
                     first_seq, payload)
-``user_activity``   message-count deltas (user_id, messages)
-``retweets``        new retweet edges (retweet_id, user_id, retweeted_id,
+``user_activity``   message counts (user_id, messages)
+``retweets``        retweet edges (retweet_id, user_id, retweeted_id,
                     retweeted_user_id, seq)
-``message_times``   latest creation time per message id in the batch
+``message_times``   latest creation time per message id
 ``quarantine``      deliveries that cannot be ingested (seq, value, reason)
-``received``        one tally row (received, valid, quarantined, admitted)
+``received``        every delivery (seq, valid, admitted)
+``alerts``          stored posts that reached the alert mark (post_id, alert_seq)
 
 Each batch is decoded once into a staging table, and every output reads that
-staged, typed table, so the raw JSON is parsed a single time.
+staged, typed table, so the raw JSON is parsed a single time.  A batch reads
+stored rows only from the buckets that hold its posts.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpcorpus.operators import corpus as C
 from chirpcorpus.operators.admission import AdmissionRules, with_admission
 from chirpcorpus.operators.decode import decode, messages, payload_of_post
 from chirpcorpus.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
+from chirpcorpus.sources.keyed import Commit, KeyedStore, KeyedTable, add_up, keep_all, keep_highest, keep_lowest
 from chirpcorpus.sources.store import BatchStore, scratch_store
 
 #: Columns of the staged, decoded batch.
@@ -42,9 +54,41 @@ STAGED = [
     "created_at", "created_instant", "source", "lang", "is_retweet", "retweeted_id",
     "retweeted_user_id", "post_id", "post_created_at", "post_instant", "author_id",
     "author_screen_name", "post_text", "post_lang", "full_text", "hashtags", "bad_script",
-    "blocked_sender", "blocked_hashtag", "admitted", "post_payload", "user_payload",
+    "blocked_sender", "blocked_hashtag", "admitted", "post_payload", "user_payload", "reported",
 ]
 
+#: Counters as integers; anything else in their place reads as null.
+COUNTERS = "retweet_count bigint, favorite_count bigint"
+
+#: Deliveries with neighbouring numbers lie in one bucket of ``received``.
+SEQ_BLOCK = 1 << 16
+
+TABLES = {
+    "posts": KeyedTable("post_id", keep_lowest("post_id", "first_seq")),
+    "retweet_counts": KeyedTable("post_id", add_up(["post_id", "seq"], "retweets")),
+    "engagement": KeyedTable("post_id", keep_highest("post_id", "version")),
+    "users": KeyedTable("user_id", keep_lowest("user_id", "first_seq")),
+    "user_activity": KeyedTable("user_id", add_up(["user_id"], "messages")),
+    "retweets": KeyedTable("retweet_id", keep_lowest("retweet_id", "seq")),
+    "message_times": KeyedTable("message_id", keep_highest("message_id", "seq")),
+    "quarantine": KeyedTable("seq", keep_all),
+    "received": KeyedTable(f"seq div {SEQ_BLOCK}", keep_all),
+    "alerts": KeyedTable("post_id", keep_lowest("post_id", "alert_seq")),
+    "files": KeyedTable("file", keep_lowest("file", "commit")),
+}
+
+
+def corpus_store(spark: SparkSession, root: str, buckets: int = 16) -> KeyedStore:
+    """The corpus tables under ``root``, new or as earlier ingests left them."""
+    return KeyedStore(spark, root, TABLES, buckets)
+
+
+def reported_counters(value: Column, is_retweet: Column) -> Column:
+    """The counters of the canonical post as this copy reports them."""
+    copy = F.from_json(value, f"{COUNTERS}, retweeted_status struct<{COUNTERS}>")
+    names = ("retweet_count", "favorite_count")
+    return F.struct(*[F.when(is_retweet, copy["retweeted_status"][n]).otherwise(copy[n]).alias(n) for n in names])
+
 
 def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
     """Decoded, typed and admission-flagged rows of every delivery."""
@@ -52,10 +96,11 @@ def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
     flagged = with_admission(typed, rules)
     valid = F.col("reason").isNull()
     return flagged.select(
-        *[c for c in STAGED if c not in ("value", "post_payload", "user_payload")],
+        *[c for c in STAGED if c not in ("value", "post_payload", "user_payload", "reported")],
         F.when(~valid, F.col("value")).alias("value"),
         F.when(valid & F.col("admitted"), payload_of_post(F.col("value"), F.col("is_retweet"))).alias("post_payload"),
         F.when(valid, F.get_json_object(F.col("value"), "$.user")).alias("user_payload"),
+        F.when(valid, reported_counters(F.col("value"), F.col("is_retweet"))).alias("reported"),
     ).select(*STAGED)
 
 
@@ -63,139 +108,164 @@ def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
 VIRAL_RETWEETS = 100
 
 
-def _write_alerts(store: BatchStore, batch: int, counted: DataFrame, alert_at: int) -> None:
-    """Posts whose count crosses ``alert_at`` within this batch, with the crossing seq."""
-    prior = store.read("retweet_counts", before=batch)
-    in_batch = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("d"))
-    if prior is None:
-        in_batch = in_batch.withColumn("c0", F.lit(0))
+def _count_retweets(commit: Commit, valid: DataFrame, added: DataFrame, scratch: BatchStore, hot_rows: int, alert_at: int) -> None:
+    """Add the batch's retweets to the counts, and posts whose count reaches ``alert_at`` to the alerts."""
+    retweets = valid.where(F.col("is_retweet")).select("post_id", "seq")
+    known, counts = commit.stored("posts", touching=valid), commit.stored("retweet_counts", touching=valid)
+    was = None if known is None else known.select("post_id", F.col("first_seq").alias("was"))
+    since = added.select("post_id", F.col("first_seq").alias("since"))
+    if was is None:
+        since = since.withColumn("was", F.lit(None).cast("bigint"))
     else:
-        before = _touched(prior, in_batch, "post_id").groupBy("post_id").agg(F.sum("retweets").alias("c0"))
-        in_batch = in_batch.join(before, "post_id", "left")
-    c0 = F.coalesce(F.col("c0"), F.lit(0))
-    crossing = in_batch.where((c0 < alert_at) & (c0 + F.col("d") >= alert_at)).select(
-        "post_id", (F.lit(alert_at) - c0).alias("need")
+        since = since.join(was, "post_id", "full").withColumn("since", F.least("since", "was"))
+    scratch.write(since, "since", 0)
+    since = scratch.read_batch("since", 0)
+
+    hot = hot_keys(retweets, "post_id", min_rows=hot_rows)
+    scratch.write(salted_join(retweets, since, "post_id", "left", "seq", hot), "retweets", 0)
+    placed = scratch.read_batch("retweets", 0)
+    counted = F.coalesce(F.col("seq") >= F.col("since"), F.lit(False))
+    commit.add(
+        "retweet_counts",
+        placed.groupBy("post_id", F.when(~counted, F.col("seq")).alias("seq")).agg(F.count(F.lit(1)).alias("retweets")),
     )
+
+    # Counts of the posts before this batch, by the admission known then and by the one known now.
+    now = placed.where(counted)
+    totals = now.groupBy("post_id").agg(F.count(F.lit(1)).alias("more"))
+    if counts is None:
+        totals = totals.select("*", F.lit(0).alias("before"), F.lit(0).alias("base"), F.lit(0).alias("since"))
+    else:
+        from_seq = lambda c: F.sum(F.when(F.col("seq").isNull() | (F.col("seq") >= F.col(c)), F.col("retweets")).otherwise(0))
+        stored = counts.join(since, "post_id").groupBy("post_id", "since").agg(from_seq("was").alias("before"), from_seq("since").alias("base"))
+        totals = stored.join(totals, "post_id", "full").na.fill(0, ["before", "base", "more"])
+    reached = totals.where((F.col("before") < alert_at) & (F.col("base") + F.col("more") >= alert_at))
+    # An admission that lands late can make earlier retweets count, and reach the mark by itself.
+    late = reached.where(F.col("base") >= alert_at).select("post_id", F.col("since").alias("alert_seq"))
     # Only the first ``alert_at`` retweets of a post can matter.  Each task applies
     # that limit before the shuffle, so a viral post sends few rows.
-    w = Window.partitionBy("post_id").orderBy("seq")
-    ranked = counted.withColumn("k", F.row_number().over(w)).where(F.col("k") <= alert_at)
-    alerts = ranked.join(crossing, "post_id").where(F.col("k") == F.col("need")).select(
-        "post_id", F.col("seq").alias("alert_seq")
-    )
-    store.write(alerts, "alerts", batch)
-
-
-def _touched(prior: DataFrame, batch_keys: DataFrame, key: str) -> DataFrame:
-    """Rows that earlier batches stored for keys of this batch."""
-    return prior.join(batch_keys.select(key).distinct(), key, "left_semi")
-
-
-def _new_keys(df: DataFrame, prior, key: str) -> DataFrame:
-    """Rows of ``df`` whose ``key`` no earlier batch stored."""
-    return df if prior is None else df.join(prior.select(key), key, "left_anti")
+    order = Window.partitionBy("post_id").orderBy("seq")
+    ranked = now.select("post_id", "seq", F.row_number().over(order).alias("k")).where(F.col("k") <= alert_at)
+    passing = ranked.join(reached, "post_id").where(F.col("base") + F.col("k") == alert_at)
+    commit.add("alerts", passing.select("post_id", F.col("seq").alias("alert_seq")).unionByName(late))
+
+
+def _new_deliveries(commit: Commit, deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` without those whose ``seq`` an earlier commit ingested."""
+    low, high = deliveries.agg(F.min("seq"), F.max("seq")).first()
+    ranges = commit.state["notes"].setdefault("ranges", [])
+    overlaps = low is not None and any(low <= last and first <= high for first, last in ranges)
+    if low is not None:
+        ranges.append([low, high])
+        # Ranges that overlap are one, and no more than a thousand are told apart.
+        merged = []
+        for first, last in sorted(ranges):
+            if merged and (first <= merged[-1][1] or len(merged) == 1000):
+                merged[-1][1] = max(last, merged[-1][1])
+            else:
+                merged.append([first, last])
+        ranges[:] = merged
+    if not overlaps:
+        return deliveries
+    return deliveries.join(commit.stored("received", touching=deliveries).select("seq"), "seq", "left_anti")
 
 
 def ingest_batch(
     spark: SparkSession,
     deliveries: DataFrame,
     rules: AdmissionRules,
-    store: BatchStore,
+    store: KeyedStore,
     batch: int,
     hot_rows: int = HOT_KEY_ROWS,
     alert_at: int = VIRAL_RETWEETS,
+    files: DataFrame | None = None,
 ) -> None:
-    """Ingest one batch of deliveries (seq above every earlier batch).
+    """Ingest one batch of deliveries (``seq``, ``value``) as commit ``batch`` of the store.
 
-    Besides the corpus tables it writes ``alerts``: each stored post whose
-    observed retweet count reached ``alert_at`` in this batch, with the seq
-    of the retweet that made it so.  A post alerts once, in the batch where
-    its count crosses the mark.
+    A stored post raises an alert once, with the seq of the message by which its
+    count reached ``alert_at``.  ``files`` (``file``) names files to record with
+    the batch.
     """
-    with scratch_store(spark, "ingest-staging") as scratch:
-        _ingest_staged(deliveries, rules, store, scratch, batch, hot_rows, alert_at)
+    with store.commit(batch) as commit, scratch_store(spark, "ingest-staging") as scratch:
+        if not commit.done:
+            new = _new_deliveries(commit, deliveries)
+            scratch.write(stage(new, rules), "decoded", 0)
+            _add_staged(commit, scratch.read_batch("decoded", 0), scratch, hot_rows, alert_at)
+            if files is not None:
+                commit.add("files", files.select("file", F.lit(batch).alias("commit")))
 
 
-def _ingest_staged(
-    deliveries: DataFrame, rules: AdmissionRules, store: BatchStore, scratch: BatchStore, batch: int, hot_rows: int, alert_at: int
-) -> None:
-    scratch.write(stage(deliveries, rules), "decoded", batch)
-    st = scratch.read_batch("decoded", batch)
-    valid = st.where(F.col("reason").isNull())
+def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows: int, alert_at: int) -> None:
+    valid = staged.where(F.col("reason").isNull())
 
-    # Posts: first admitted copy of each post not stored by an earlier batch.
-    prior_posts = store.read("posts", before=batch)
+    # Posts: the first admitted copy in this batch, unless a stored one is earlier.
     extra = ["post_lang", "author_screen_name", "full_text", "post_payload"]
-    stats = C.post_stats(valid, extra).drop("retweets_seen")
-    new_posts = _new_keys(stats, prior_posts, "post_id").select(
+    posts = C.post_stats(valid, extra).select(
         "post_id", "first_seq", "created_at", "author_id", "text",
         F.col("post_lang").alias("lang"), "author_screen_name", "full_text",
         F.col("post_payload").alias("payload"),
     )
-    store.write(new_posts, "posts", batch)
-    stored_now = store.read_batch("posts", batch)
-
-    # Counters: a retweet counts if its post was stored earlier, or was first
-    # admitted in this batch at or before the retweet's seq.
-    rts = valid.where(F.col("is_retweet")).select("post_id", "seq")
-    since = stored_now.select("post_id", F.col("first_seq").alias("since"))
-    if prior_posts is not None:
-        earlier = _touched(prior_posts.select("post_id"), rts, "post_id")
-        since = since.unionByName(earlier.select("post_id", F.lit(None).cast("bigint").alias("since")))
-    hot = hot_keys(rts, "post_id", min_rows=hot_rows)
-    joined = salted_join(rts, since, "post_id", "inner", "seq", hot)
-    scratch.write(joined.where("since is null or seq >= since").select("post_id", "seq"), "counted", batch)
-    counted = scratch.read_batch("counted", batch)
-    _write_alerts(store, batch, counted, alert_at)
-    deltas = counted.groupBy("post_id").agg(F.count(F.lit(1)).alias("retweets"))
-    # Newly stored posts get a row even with no retweet, so counts cover every post.
-    deltas = (
-        stored_now.select("post_id")
-        .join(deltas, "post_id", "full")
-        .select("post_id", F.coalesce(F.col("retweets"), F.lit(0)).cast("bigint").alias("retweets"))
+    known = commit.stored("posts", touching=valid)
+    if known is not None:
+        earlier = known.select("post_id", F.col("first_seq").alias("was"))
+        posts = posts.join(earlier, "post_id", "left").where("was is null or first_seq < was").drop("was")
+    _count_retweets(commit, valid, commit.add("posts", posts), scratch, hot_rows, alert_at)
+
+    version = F.struct(F.col("created_instant").alias("as_of"), "seq")
+    newest = F.max(F.struct(version.alias("version"), "reported"))
+    commit.add(
+        "engagement",
+        valid.groupBy("post_id").agg(newest.alias("s")).select(
+            "post_id", "s.version",
+            F.col("s.reported.retweet_count").alias("reported_retweets"),
+            F.col("s.reported.favorite_count").alias("reported_favorites"),
+        ),
     )
-    store.write(deltas, "retweet_counts", batch)
 
-    # Users and activity: the first profile seen of each new sender.
+    # Users and activity: the first profile seen of each sender.
     first = F.min(F.struct(F.col("seq"), F.col("sender_screen_name"), F.col("user_payload")))
-    users = valid.groupBy(F.col("sender_id").alias("user_id")).agg(
-        first.alias("s"), F.count(F.lit(1)).alias("messages")
-    )
-    new_users = _new_keys(users, store.read("users", before=batch), "user_id").select(
-        "user_id",
-        F.col("s.sender_screen_name").alias("screen_name"),
-        F.col("s.seq").alias("first_seq"),
-        F.col("s.user_payload").alias("payload"),
+    users = valid.groupBy(F.col("sender_id").alias("user_id")).agg(first.alias("s"), F.count(F.lit(1)).alias("messages"))
+    scratch.write(users, "users", 0)
+    users = scratch.read_batch("users", 0)
+    commit.add(
+        "users",
+        users.select(
+            "user_id", F.col("s.sender_screen_name").alias("screen_name"), F.col("s.seq").alias("first_seq"),
+            F.col("s.user_payload").alias("payload"),
+        ),
     )
-    store.write(new_users, "users", batch)
-    store.write(users.select("user_id", "messages"), "user_activity", batch)
+    commit.add("user_activity", users.select("user_id", "messages"))
 
     # Retweet edges, time index, quarantine, tally.
-    store.write(_new_keys(C.retweet_edges(valid), store.read("retweets", before=batch), "retweet_id"), "retweets", batch)
-    store.write(C.message_times(valid), "message_times", batch)
-    store.write(st.where(F.col("reason").isNotNull()).select("seq", "value", "reason"), "quarantine", batch)
-    store.write(C.received_summary(st), "received", batch)
+    commit.add("retweets", C.retweet_edges(valid))
+    commit.add("message_times", C.message_times(valid))
+    commit.add("quarantine", staged.where(F.col("reason").isNotNull()).select("seq", "value", "reason"))
+    is_valid = F.col("reason").isNull()
+    admitted = F.coalesce(is_valid & F.col("admitted"), F.lit(False))
+    commit.add("received", staged.select("seq", is_valid.alias("valid"), admitted.alias("admitted")))
 
 
 class Corpus:
-    """Read side of an ingest store: the corpus tables as of all batches."""
+    """Read side of an ingest store: the corpus tables as of its last commit."""
 
-    def __init__(self, store: BatchStore):
+    def __init__(self, store: KeyedStore):
         self.store = store
 
-    def _read(self, table):
+    def _read(self, table: str) -> DataFrame:
         df = self.store.read(table)
         if df is None:
-            raise FileNotFoundError(f"no batches of {table} in {self.store.root}")
+            raise FileNotFoundError(f"no rows of {table} in {self.store.root}")
         return df
 
     def posts(self) -> DataFrame:
-        return self._read("posts").drop("batch")
+        return self._read("posts")
 
     def retweet_counts(self) -> DataFrame:
-        return self._read("retweet_counts").groupBy("post_id").agg(
-            F.sum("retweets").cast("bigint").alias("retweet_count")
-        )
+        """Retweets of each stored post from its first admission on."""
+        rows = self._read("retweet_counts")
+        waiting = rows.where(F.col("seq").isNotNull()).join(self.posts().select("post_id", "first_seq"), "post_id")
+        counted = rows.where(F.col("seq").isNull()).unionByName(waiting.where("seq >= first_seq").drop("first_seq"))
+        return counted.groupBy("post_id").agg(F.sum("retweets").cast("bigint").alias("retweet_count"))
 
     def corpus(self) -> DataFrame:
         """Stored posts with their observed retweet counts."""
@@ -204,33 +274,33 @@ class Corpus:
             F.coalesce(F.col("retweet_count"), F.lit(0)).cast("bigint").alias("retweet_count"),
         )
 
+    def engagement(self) -> DataFrame:
+        """The counters that the newest copy of each stored post reports."""
+        return self._read("engagement").join(self.posts().select("post_id"), "post_id", "left_semi").select(
+            "post_id", F.col("version.as_of").alias("as_of"), "reported_retweets", "reported_favorites"
+        )
+
     def users(self) -> DataFrame:
-        return self._read("users").drop("batch")
+        return self._read("users")
 
     def user_activity(self) -> DataFrame:
-        return self._read("user_activity").groupBy("user_id").agg(
-            F.sum("messages").cast("bigint").alias("message_count")
-        )
+        return self._read("user_activity").withColumnRenamed("messages", "message_count")
 
     def corpus_users(self) -> DataFrame:
-        return self.users().join(self.user_activity(), "user_id").select(
-            "user_id", "screen_name", "message_count"
-        )
+        return self.users().join(self.user_activity(), "user_id").select("user_id", "screen_name", "message_count")
 
     def retweets(self) -> DataFrame:
         return self._read("retweets").select("retweet_id", "user_id", "retweeted_id", "retweeted_user_id")
 
     def message_times(self) -> DataFrame:
-        last = F.max(F.struct(F.col("seq"), F.col("created_at")))
-        return self._read("message_times").groupBy("message_id").agg(
-            last["created_at"].alias("created_at")
-        )
+        return self._read("message_times").select("message_id", "created_at")
 
     def quarantine(self) -> DataFrame:
         return self._read("quarantine").select("seq", "value", "reason")
 
     def alerts(self) -> DataFrame:
-        return self._read("alerts").select("post_id", "alert_seq")
+        found = self.store.read("alerts")
+        return found if found is not None else self.posts().select("post_id", F.col("first_seq").alias("alert_seq")).limit(0)
 
     def feed(self) -> DataFrame:
         """Posts in the order they were first admitted, with their full text."""
@@ -238,5 +308,8 @@ class Corpus:
 
     def received(self) -> DataFrame:
         return self._read("received").agg(
-            *[F.sum(c).cast("bigint").alias(c) for c in ("received", "valid", "quarantined", "admitted")]
+            F.count(F.lit(1)).alias("received"),
+            F.count_if("valid").alias("valid"),
+            F.count_if(~F.col("valid")).alias("quarantined"),
+            F.count_if("admitted").alias("admitted"),
         )

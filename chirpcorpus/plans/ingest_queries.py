@@ -14,16 +14,16 @@ from chirpcorpus.functions.text import is_listed
 from chirpcorpus.operators import corpus as C
 from chirpcorpus.operators.admission import subscribed, subscription_from_word_lines
 from chirpcorpus.operators.decode import quarantine
-from chirpcorpus.plans.ingest import Corpus, ingest_batch
+from chirpcorpus.plans.ingest import Corpus, corpus_store, ingest_batch
 from chirpcorpus.plans.inputs import Inputs
 from chirpcorpus.session import new_run_dir
 from chirpcorpus.sources import tables as T
-from chirpcorpus.sources.store import BatchStore, write_table
+from chirpcorpus.sources.store import write_table
 
 
 def run_ingest(spark: SparkSession, root: str, out: str | None = None) -> Corpus:
     """Batch ingest of the whole delivery table into a new corpus store."""
-    store = BatchStore(spark, out or new_run_dir(spark, "ingest"))
+    store = corpus_store(spark, out or new_run_dir(spark, "ingest"))
     inp = Inputs(spark, root)
     ingest_batch(spark, inp.deliveries, inp.rules, store, 0)
     return Corpus(store)
@@ -32,9 +32,8 @@ def run_ingest(spark: SparkSession, root: str, out: str | None = None) -> Corpus
 def ingest_corpus(spark: SparkSession, root: str) -> DataFrame:
     """Admitted, deduplicated posts with observed retweet counts.
 
-    Runs the full batch ingest (posts, retweet_counts, users, user_activity,
-    retweets, message_times, quarantine, received) and returns the stored
-    posts joined to their counts.
+    Runs the full batch ingest into a new store and returns the stored posts
+    joined to their counts.
     """
     return run_ingest(spark, root).corpus()
 
@@ -51,11 +50,11 @@ def median_seq(deliveries: DataFrame) -> int:
 def ingest_incremental(spark: SparkSession, root: str) -> DataFrame:
     """Ingest in two runs split near the median seq; equals one full run.
 
-    Run 2 reads the tables run 1 wrote: stored posts keep their first row,
-    users their first profile, edges are not written twice and counters add
-    on.  Run 2 is then repeated, which changes nothing.
+    Run 2 merges with the tables run 1 wrote: stored posts keep their first row,
+    users their first profile, edges stay single and counters add on.  Run 2 is
+    then repeated under the same number, which changes nothing.
     """
-    store = BatchStore(spark, new_run_dir(spark, "ingest_incremental"))
+    store = corpus_store(spark, new_run_dir(spark, "ingest_incremental"))
     inp = Inputs(spark, root)
     split = median_seq(inp.deliveries)
     first = inp.deliveries.where(F.col("seq") < split)

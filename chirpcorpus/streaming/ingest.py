@@ -4,12 +4,11 @@ A streaming DataFrame of deliveries (``seq``, ``landed_at``, ``value``) is
 processed with ``foreachBatch``: every micro-batch runs the batch ingest
 (:func:`chirpcorpus.plans.ingest.ingest_batch`) as batch ``batch_id``.  State
 (first-seen posts, users and edges, counters, the time index) lives in the
-batch-partitioned store, so it carries over micro-batches and restarts and
-never expires.  ``foreachBatch`` is at-least-once; a re-executed micro-batch
-overwrites its own partition and reads only earlier ones, so it counts once.
+corpus store, so it carries over micro-batches and restarts and never expires.
+``foreachBatch`` is at-least-once; a micro-batch that was committed before it
+was repeated is not applied again, so it counts once.
 
-Micro-batches must arrive in seq order, as a file source does when files land
-in seq order.
+Deliveries may arrive in any order; ``seq`` decides which came first.
 """
 
 from __future__ import annotations
@@ -20,8 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from chirpcorpus.operators.admission import AdmissionRules
-from chirpcorpus.plans.ingest import Corpus, ingest_batch
-from chirpcorpus.sources.store import BatchStore
+from chirpcorpus.plans.ingest import Corpus, corpus_store, ingest_batch
 from chirpcorpus.sources.tables import read_table
 
 #: Schema of landed deliveries, for file stream sources.
@@ -55,7 +53,7 @@ def start_ingest_stream(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        ingest_batch(spark, batch, rules, BatchStore(spark, store_root), batch_id)
+        ingest_batch(spark, batch, rules, corpus_store(spark, store_root), batch_id)
         if after_batch is not None:
             after_batch(batch_id)
 
@@ -66,4 +64,4 @@ def start_ingest_stream(
 
 def stream_corpus(spark: SparkSession, store_root: str) -> Corpus:
     """Read side of a streamed corpus."""
-    return Corpus(BatchStore(spark, store_root))
+    return Corpus(corpus_store(spark, store_root))

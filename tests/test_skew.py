@@ -9,10 +9,9 @@ import brute
 from sample_tables import data_dir
 from expected import Expected
 from chirpcorpus.operators.skew import hot_keys, salted_join
-from chirpcorpus.plans.ingest import Corpus, ingest_batch
+from chirpcorpus.plans.ingest import Corpus, corpus_store, ingest_batch
 from chirpcorpus.plans.inputs import Inputs
 from chirpcorpus.session import new_run_dir
-from chirpcorpus.sources.store import BatchStore
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
@@ -54,7 +53,7 @@ def test_batch_ingest_with_salted_counts(spark):
     root = data_dir("sf0.01")
     exp = _expected(root)
     inp = Inputs(spark, root)
-    store = BatchStore(spark, new_run_dir(spark, "skew_ingest"))
+    store = corpus_store(spark, new_run_dir(spark, "skew_ingest"))
     ingest_batch(spark, inp.deliveries, inp.rules, store, 0, hot_rows=20)
     got = sorted(map(tuple, Corpus(store).corpus().collect()), key=repr)
     assert got == sorted(exp.ingest_corpus(), key=repr)
@@ -65,11 +64,11 @@ def test_alerts_and_counts_equal_across_batch_splits(spark):
 
     root = data_dir("sf0.01")
     inp = Inputs(spark, root)
-    one = BatchStore(spark, new_run_dir(spark, "alerts_one"))
+    one = corpus_store(spark, new_run_dir(spark, "alerts_one"))
     ingest_batch(spark, inp.deliveries, inp.rules, one, 0, alert_at=5)
     lo, hi = inp.deliveries.agg(F.min("seq"), F.max("seq")).first()
     cuts = [lo, lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3, hi + 1]
-    three = BatchStore(spark, new_run_dir(spark, "alerts_three"))
+    three = corpus_store(spark, new_run_dir(spark, "alerts_three"))
     for b in range(3):
         part = inp.deliveries.where((F.col("seq") >= cuts[b]) & (F.col("seq") < cuts[b + 1]))
         ingest_batch(spark, part, inp.rules, three, b, alert_at=5)
