@@ -11,9 +11,23 @@ TOKEN_PATTERN = r"[\p{L}\p{M}\p{Nd}_\x{200C}]+"
 WHITESPACE_PATTERN = r"(?U)\s+"
 
 
+def lower_letters(text: Column) -> Column:
+    """``text`` with each letter lower-cased on its own.
+
+    Lower-casing whole words would make two characters of a dotted capital I and
+    a final form of a sigma that ends a word.
+    """
+    return F.lower(F.translate(text, "\u0130\u03a3", "i\u03c3"))
+
+
 def tokens(text: Column) -> Column:
     """Array of lower-cased tokens of ``text``, in order, repeats kept."""
-    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), F.lower)
+    return F.transform(F.regexp_extract_all(text, F.lit(TOKEN_PATTERN), 0), lower_letters)
+
+
+def lower_term(term: str) -> str:
+    """A single term lower-cased as :func:`tokens` does it."""
+    return "".join("i" if letter == "\u0130" else letter.lower() for letter in term)
 
 
 def raw_tokens(text: Column) -> Column:

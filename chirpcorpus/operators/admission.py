@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chirpcorpus.functions.text import any_listed, contains_any, is_listed, tokens
+from chirpcorpus.functions.text import any_listed, contains_any, is_listed, lower_term, tokens
 from chirpcorpus.sources import word_lists as wl
 
 #: Letters used in Arabic but not in Persian: TEH MARBUTA (U+0629) and
@@ -80,5 +80,5 @@ def subscribed(msgs: DataFrame, sub: Subscription) -> DataFrame:
     ignoring case, and the canonical ``lang`` must be a listed language.  A
     term inside a longer word does not match.
     """
-    terms = sorted({t.lower() for t in sub.terms})
+    terms = sorted({lower_term(t) for t in sub.terms})
     return msgs.where(is_listed(F.col("post_lang"), sub.languages) & any_listed(tokens(F.col("full_text")), terms))

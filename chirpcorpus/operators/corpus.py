@@ -81,14 +81,14 @@ def stored_posts(msgs: DataFrame, hot: list = (), extra: Sequence[str] = ()) ->
     )
 
 
-def corpus_users(msgs: DataFrame) -> DataFrame:
+def corpus_users(msgs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Senders with their first screen name and message count.
 
-    ``user_id``, ``screen_name`` (from the lowest-seq message), ``first_seq``
+    ``user_id``, ``screen_name`` and ``extra`` (from the lowest-seq message), ``first_seq``
     and ``message_count`` (every valid message, rejected ones and
     redeliveries included).  Authors seen only inside retweets are absent.
     """
-    first = F.min(F.struct(F.col("seq"), F.col("sender_screen_name")))
+    first = F.min(F.struct("seq", "sender_screen_name", *extra))
     return (
         msgs.groupBy(F.col("sender_id").alias("user_id"))
         .agg(first.alias("s"), F.count(F.lit(1)).alias("message_count"))
@@ -96,20 +96,21 @@ def corpus_users(msgs: DataFrame) -> DataFrame:
             "user_id",
             F.col("s.sender_screen_name").alias("screen_name"),
             F.col("s.seq").alias("first_seq"),
+            *[F.col(f"s.{c}").alias(c) for c in extra],
             "message_count",
         )
     )
 
 
-def retweet_edges(msgs: DataFrame) -> DataFrame:
+def retweet_edges(msgs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """One edge per retweet message id whose original names its author.
 
-    ``retweet_id``, ``user_id`` (sender), ``retweeted_id``, ``retweeted_user_id``
-    and ``seq``, from the lowest-seq qualifying copy.  Edges are taken before
+    ``retweet_id``, ``user_id`` (sender), ``retweeted_id``, ``retweeted_user_id``,
+    ``seq`` and ``extra``, from the lowest-seq qualifying copy.  Edges are taken before
     admission, so they can point at posts the corpus never stored.
     """
     first = F.min(
-        F.struct(F.col("seq"), F.col("sender_id"), F.col("retweeted_id"), F.col("retweeted_user_id"))
+        F.struct("seq", "sender_id", "retweeted_id", "retweeted_user_id", *extra)
     )
     return (
         msgs.where(F.col("is_retweet") & F.col("retweeted_user_id").isNotNull())
@@ -121,6 +122,7 @@ def retweet_edges(msgs: DataFrame) -> DataFrame:
             F.col("s.retweeted_id").alias("retweeted_id"),
             F.col("s.retweeted_user_id").alias("retweeted_user_id"),
             F.col("s.seq").alias("seq"),
+            *[F.col(f"s.{c}").alias(c) for c in extra],
         )
     )
 

@@ -48,12 +48,21 @@ def is_one_object(value: Column) -> Column:
     )
 
 
-def quarantine_reason(m: Column, one_object: Column) -> Column:
-    """First reason that makes the decoded message ``m`` unusable, or NULL."""
+def _odd_original(value: Column, rs: Column) -> Column:
+    """Whether ``retweeted_status`` is there but not an object, so that it decoded to nothing.
+
+    The text is searched for the name first, because reading the field parses the value again.
+    """
+    named = value.contains("retweeted_status") | value.contains("\\u00")
+    return F.when(rs.isNull() & named, F.get_json_object(value, "$.retweeted_status").isNotNull()).otherwise(False)
+
+
+def quarantine_reason(m: Column, one_object: Column, value: Column) -> Column:
+    """First reason that makes the message ``m``, decoded from ``value``, unusable, or NULL."""
     rs = m["retweeted_status"]
-    bad_time = wall_clock(m["created_at"]).isNull() | (
-        rs.isNotNull() & wall_clock(rs["created_at"]).isNull()
-    )
+    bad_time = wall_clock(m["created_at"]).isNull() | F.when(
+        rs.isNotNull(), wall_clock(rs["created_at"]).isNull()
+    ).otherwise(_odd_original(value, rs))
     missing = (
         m["id_str"].isNull()
         | m["user"]["id_str"].isNull()
@@ -81,7 +90,7 @@ def decode(deliveries: DataFrame) -> DataFrame:
     out = deliveries.select("*", F.explode(F.array(is_one_object(F.col("value")))).alias("_one"))
     message = F.when(F.col("_one"), F.from_json(F.col("value"), MESSAGE))
     out = out.select("*", F.explode(F.array(message)).alias("m"))
-    return out.withColumn("reason", quarantine_reason(F.col("m"), F.col("_one"))).drop("_one")
+    return out.withColumn("reason", quarantine_reason(F.col("m"), F.col("_one"), F.col("value"))).drop("_one")
 
 
 def quarantine(decoded: DataFrame) -> DataFrame:

@@ -16,10 +16,12 @@ from chirpcorpus.operators import language as L
 from chirpcorpus.operators import topics as T
 from chirpcorpus.functions.times import instant
 from chirpcorpus.operators.near_duplicates import near_duplicate_pairs
+from chirpcorpus.operators.search import index_posts, search_index, search_posts
 from chirpcorpus.plans.inputs import Inputs
 from chirpcorpus.plans.reports import stop_word_terms
+from chirpcorpus.session import checkpoint, new_run_dir
+from chirpcorpus.sources import word_lists as wl
 from chirpcorpus.sources.tables import read_profiles
-from chirpcorpus.session import checkpoint
 
 
 def stored_texts(inp: Inputs) -> DataFrame:
@@ -33,6 +35,14 @@ def near_duplicate_posts(spark: SparkSession, root: str) -> DataFrame:
     return near_duplicate_pairs(stored_texts(Inputs(spark, root)))
 
 
+def post_search(spark: SparkSession, root: str) -> DataFrame:
+    """Index the stored posts and search them for the tracked terms, with a relevance score per post."""
+    inp = Inputs(spark, root)
+    index = search_index(spark, new_run_dir(spark, "search-index"))
+    index_posts(index, C.post_stats(inp.flagged, extra=["full_text"]), 0)
+    return search_posts(index, wl.terms_of(inp.word_lines, wl.TRACK_TERMS))
+
+
 def canonical_texts(inp: Inputs) -> DataFrame:
     """``post_id``, ``lang``, ``text`` of every canonical post of a valid message.
 

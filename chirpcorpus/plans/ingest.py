@@ -30,6 +30,7 @@ Tables:
 ``quarantine``      deliveries that cannot be ingested (seq, value, reason)
 ``received``        every delivery (seq, valid, admitted)
 ``alerts``          stored posts that reached the alert mark (post_id, alert_seq)
+``files``           landed files that were ingested (file, commit)
 
 Each batch is decoded once into a staging table, and every output reads that
 staged, typed table, so the raw JSON is parsed a single time.  A batch reads
@@ -47,6 +48,7 @@ from chirpcorpus.operators.decode import decode, messages, payload_of_post
 from chirpcorpus.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
 from chirpcorpus.sources.keyed import Commit, KeyedStore, KeyedTable, add_up, keep_all, keep_highest, keep_lowest
 from chirpcorpus.sources.store import BatchStore, scratch_store
+from chirpcorpus.sources.tables import read_delivery_lines
 
 #: Columns of the staged, decoded batch.
 STAGED = [
@@ -195,6 +197,14 @@ def ingest_batch(
                 commit.add("files", files.select("file", F.lit(batch).alias("commit")))
 
 
+def ingest_file(spark: SparkSession, path: str, rules: AdmissionRules, store: KeyedStore) -> None:
+    """Ingest a landed file of JSON lines as the next commit, unless a file of this name was ingested before."""
+    file = spark.createDataFrame([(path,)], "file string")
+    known = store.read("files", touching=file)
+    if known is None or known.where(F.col("file") == path).isEmpty():
+        ingest_batch(spark, read_delivery_lines(spark, path), rules, store, store.state()["number"] + 1, files=file)
+
+
 def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows: int, alert_at: int) -> None:
     valid = staged.where(F.col("reason").isNull())
 

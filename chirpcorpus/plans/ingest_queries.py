@@ -13,12 +13,12 @@ from pyspark.sql import functions as F
 from chirpcorpus.functions.text import is_listed
 from chirpcorpus.operators import corpus as C
 from chirpcorpus.operators.admission import subscribed, subscription_from_word_lines
-from chirpcorpus.operators.decode import quarantine
+from chirpcorpus.operators.decode import messages, quarantine
 from chirpcorpus.plans.ingest import Corpus, corpus_store, ingest_batch
 from chirpcorpus.plans.inputs import Inputs
 from chirpcorpus.session import new_run_dir
 from chirpcorpus.sources import tables as T
-from chirpcorpus.sources.store import write_table
+from chirpcorpus.sources.store import scratch_store, write_table
 
 
 def run_ingest(spark: SparkSession, root: str, out: str | None = None) -> Corpus:
@@ -106,7 +106,6 @@ def quarantine_report(spark: SparkSession, root: str) -> DataFrame:
 def received_summary(spark: SparkSession, root: str) -> DataFrame:
     """One-row tally: received, valid, quarantined and admitted deliveries."""
     from chirpcorpus.operators.admission import with_admission
-    from chirpcorpus.operators.decode import messages
 
     inp = Inputs(spark, root)
     flagged_all = with_admission(messages(inp.decoded, valid_only=False), inp.rules)
@@ -119,8 +118,15 @@ def retweet_edges(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_users(spark: SparkSession, root: str) -> DataFrame:
-    """Write the table of senders with their first screen name and message count."""
-    return write_table(C.corpus_users(Inputs(spark, root).messages).drop("first_seq"), "users")
+    """Write the tables of senders (first screen name and profile) and of their message counts."""
+    valid = messages(Inputs(spark, root).decoded, valid_only=False).where(F.col("reason").isNull())
+    profiled = valid.withColumn("payload", F.get_json_object("value", "$.user"))
+    with scratch_store(spark, "senders") as scratch:
+        scratch.write(C.corpus_users(profiled, ["payload"]), "senders", 0)
+        senders = scratch.read_batch("senders", 0)
+        users = write_table(senders.drop("message_count"), "users")
+        activity = write_table(senders.select("user_id", "message_count"), "user_activity")
+    return users.join(activity, "user_id").select("user_id", "screen_name", "message_count")
 
 
 def message_time_index(spark: SparkSession, root: str) -> DataFrame:

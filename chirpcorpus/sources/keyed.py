@@ -148,7 +148,8 @@ class Commit:
         path = os.path.join(self.store.root, "data", table, run)
         # The hint splits buckets that are too large for one task and unites small ones.
         placed = rows.withColumn("bucket", self.store.bucket(table, self.state["buckets"])).hint("rebalance", "bucket")
-        placed.write.partitionBy("bucket").parquet(path)
+        # Sorted by key, so that a lookup skips the row groups of other keys.
+        placed.sortWithinPartitions("bucket", F.expr(self.store.tables[table].key)).write.partitionBy("bucket").parquet(path)
         folder, files = hadoop_path(self.store.spark, path)
         names = [f.getPath().getName() for f in files.listStatus(folder)]
         buckets = [name.split("=")[1] for name in names if name.startswith("bucket=")]

@@ -17,6 +17,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 DELIVERIES = "deliveries"
 ARCHIVE = "archive_statuses"
@@ -56,6 +57,12 @@ def read_deliveries(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, DELIVERIES).select("seq", "landed_at", "value"))
 
 
+def read_delivery_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Deliveries from files of JSON lines, each an object with ``seq`` and the raw ``value``."""
+    lines = spark.read.schema("seq BIGINT, landed_at TIMESTAMP, value STRING").json(path)
+    return spread(lines.where("seq is not null"))
+
+
 def read_archive(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, ARCHIVE).select("seq", "user_id", "fetched_at", "value"))
 
@@ -68,5 +75,14 @@ def read_timelines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, TIMELINES).select("post_id", "user_id", "created_at", "payload")
 
 
+def read_word_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the word lists in ``folder``: a list is a text file ``<name>.txt`` or a folder ``<name>`` of text files."""
+    path = F.replace(F.col("_metadata.file_path"), F.lit("%20"), F.lit(" "))
+    name = F.regexp_extract(F.regexp_extract(path, r"([^/]+/[^/]+)$", 1), r"^(?:.*/(.*)\.txt$)?", 1)
+    parent = F.regexp_extract(path, r"([^/]+)/[^/]+$", 1)
+    files = spark.read.option("recursiveFileLookup", "true").text(folder)
+    return files.select(F.when(parent == os.path.basename(folder.rstrip("/")), name).otherwise(parent).alias("list_name"), F.col("value").alias("line"))
+
+
 def read_word_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, WORD_LINES).select("line_id", "list_name", "line")
