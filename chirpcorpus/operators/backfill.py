@@ -69,6 +69,23 @@ def backfill(archive: DataFrame, profiles: DataFrame, timelines: DataFrame, hot_
     return pending, saved
 
 
+def missing_statuses(archive: DataFrame, timelines: DataFrame) -> DataFrame:
+    """Archived statuses of users with stored timelines that an interrupted dump left out."""
+    covered = distinct_keys(timelines, "user_id")
+    candidates = archive_statuses(archive).join(covered, "user_id", "left_semi")
+    firsts = first_per_key(candidates, "post_id", "seq", ["user_id", "created_at", "payload"])
+    return only_new(firsts, timelines, "post_id").select("post_id", "user_id", "created_at", "payload")
+
+
+def page_statuses(pages: DataFrame) -> DataFrame:
+    """The items of timeline pages (``page``, ``user_id``, ``items``: a JSON array) as archive rows in page order.
+
+    ``value`` is the item's JSON text, and null for a null item.
+    """
+    items = pages.select("page", "user_id", F.posexplode(F.from_json("items", "array<string>")).alias("place", "value"))
+    return items.select(F.struct("page", "place").alias("seq"), "user_id", "value")
+
+
 def backfill_report(pending: DataFrame, saved: DataFrame) -> DataFrame:
     """Rows saved per pending user, zero included: ``user_id``, ``saved_count``."""
     counts = saved.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))

@@ -48,6 +48,11 @@ def post_stats(msgs: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def first_admissions(msgs: DataFrame) -> DataFrame:
+    """``post_id`` and ``first_seq``, the lowest seq of an admitted message, of every stored post."""
+    return msgs.where("admitted").groupBy("post_id").agg(F.min("seq").alias("first_seq"))
+
+
 def lost_retweets(msgs: DataFrame, posts: DataFrame, hot: list = ()) -> DataFrame:
     """Retweets observed before their post was admitted: ``post_id``, ``lost_count``.
 

@@ -129,6 +129,30 @@ class TimelineStore:
         return self.added.read("reports").where(F.col("batch") == batch).drop("batch")
 
 
+    def repair(self, archive: DataFrame, batch: int) -> DataFrame:
+        """Complete the stored timelines from the archive as batch ``batch``; per user, rows before and added."""
+        before = self.timelines(before=batch)
+        self.added.write(BF.missing_statuses(archive, before), "timelines", batch)
+        added = self.added.read_batch("timelines", batch).groupBy("user_id").agg(F.count(F.lit(1)).alias("added_count"))
+        stored = before.groupBy("user_id").agg(F.count(F.lit(1)).alias("stored_before"))
+        return stored.join(added, "user_id", "left").na.fill(0, ["added_count"])
+
+
+def timeline_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Add to the stored timelines what interrupted dumps missed; rows before and added per user."""
+    store = TimelineStore(spark, T.read_timelines(spark, root), new_run_dir(spark, "timeline-repair"))
+    return store.repair(T.read_archive(spark, root), 0)
+
+
+def page_backfill(spark: SparkSession, pages: DataFrame, profiles: DataFrame, timelines: DataFrame) -> DataFrame:
+    """Backfill pending users from whole timeline pages; pages, statuses in them and statuses saved per user."""
+    store = TimelineStore(spark, timelines, new_run_dir(spark, "page-backfill"))
+    saved = store.run(BF.page_statuses(pages), profiles, 0)
+    length = F.coalesce(F.json_array_length("items"), F.lit(0))
+    counts = pages.groupBy("user_id").agg(F.count(F.lit(1)).alias("pages"), F.sum(length).cast("long").alias("statuses"))
+    return saved.join(counts, "user_id", "left").na.fill(0).select("user_id", "pages", "statuses", "saved_count")
+
+
 def timeline_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Backfill archived timelines of pending users; saved statuses per user."""
     store = TimelineStore(spark, T.read_timelines(spark, root), new_run_dir(spark, "backfill"))
@@ -203,7 +227,7 @@ def corpus_purge(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the corpus and its content tables without deleted posts."""
     inp = Inputs(spark, root)
     out = new_run_dir(spark, "purge")
-    posts = C.stored_posts(inp.flagged, inp.hot_posts, extra=["post"])
+    posts = inp.stored_posts(["post"])
     gone = deletion_notices(inp.deliveries).select("post_id")
     kept = posts.join(gone, "post_id", "left_anti")
     kept_path = os.path.join(out, "posts")

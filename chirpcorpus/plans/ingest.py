@@ -39,8 +39,11 @@ stored rows only from the buckets that hold its posts.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from chirpcorpus.operators import corpus as C
 from chirpcorpus.operators.admission import AdmissionRules, with_admission
@@ -223,13 +226,10 @@ def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows
 
     version = F.struct(F.col("created_instant").alias("as_of"), "seq")
     newest = F.max(F.struct(version.alias("version"), "reported"))
-    commit.add(
-        "engagement",
-        valid.groupBy("post_id").agg(newest.alias("s")).select(
-            "post_id", "s.version",
-            F.col("s.reported.retweet_count").alias("reported_retweets"),
-            F.col("s.reported.favorite_count").alias("reported_favorites"),
-        ),
+    engagement = valid.groupBy("post_id").agg(newest.alias("s")).select(
+        "post_id", "s.version",
+        F.col("s.reported.retweet_count").alias("reported_retweets"),
+        F.col("s.reported.favorite_count").alias("reported_favorites"),
     )
 
     # Users and activity: the first profile seen of each sender.
@@ -237,22 +237,26 @@ def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows
     users = valid.groupBy(F.col("sender_id").alias("user_id")).agg(first.alias("s"), F.count(F.lit(1)).alias("messages"))
     scratch.write(users, "users", 0)
     users = scratch.read_batch("users", 0)
-    commit.add(
-        "users",
-        users.select(
-            "user_id", F.col("s.sender_screen_name").alias("screen_name"), F.col("s.seq").alias("first_seq"),
-            F.col("s.user_payload").alias("payload"),
-        ),
+    profiles = users.select(
+        "user_id", F.col("s.sender_screen_name").alias("screen_name"), F.col("s.seq").alias("first_seq"),
+        F.col("s.user_payload").alias("payload"),
     )
-    commit.add("user_activity", users.select("user_id", "messages"))
 
-    # Retweet edges, time index, quarantine, tally.
-    commit.add("retweets", C.retweet_edges(valid))
-    commit.add("message_times", C.message_times(valid))
-    commit.add("quarantine", staged.where(F.col("reason").isNotNull()).select("seq", "value", "reason"))
     is_valid = F.col("reason").isNull()
     admitted = F.coalesce(is_valid & F.col("admitted"), F.lit(False))
-    commit.add("received", staged.select("seq", is_valid.alias("valid"), admitted.alias("admitted")))
+    tables = {
+        "engagement": engagement,
+        "users": profiles,
+        "user_activity": users.select("user_id", "messages"),
+        "retweets": C.retweet_edges(valid),
+        "message_times": C.message_times(valid),
+        "quarantine": staged.where(F.col("reason").isNotNull()).select("seq", "value", "reason"),
+        "received": staged.select("seq", is_valid.alias("valid"), admitted.alias("admitted")),
+    }
+    # These do not depend on each other, so they share the cluster.
+    with ThreadPoolExecutor(len(tables)) as pool:
+        for added in [pool.submit(inheritable_thread_target(commit.add), *table) for table in tables.items()]:
+            added.result()
 
 
 class Corpus:

@@ -76,7 +76,8 @@ def ingest_subscribed(spark: SparkSession, root: str) -> DataFrame:
     kept = subscribed(inp.messages, sub)
     from chirpcorpus.operators.admission import with_admission
 
-    flagged = with_admission(kept, inp.rules)
+    columns = ["seq", "post_id", "is_retweet", "admitted", *C.SNAPSHOT.values()]
+    flagged = write_table(with_admission(kept, inp.rules).select(columns), "typed-messages")
     return C.stored_posts(flagged, inp.hot_posts).select(
         "post_id", "first_seq", "created_at", "author_id", "text", "retweet_count"
     )
@@ -137,8 +138,8 @@ def message_time_index(spark: SparkSession, root: str) -> DataFrame:
 def retweets_before_admission(spark: SparkSession, root: str) -> DataFrame:
     """Per stored post, valid retweets seen before its admission (never counted)."""
     inp = Inputs(spark, root)
-    posts = C.post_stats(inp.flagged)
-    return C.lost_retweets(inp.flagged, posts, inp.hot_posts)
+    rows = inp.typed("seq", "post_id", "is_retweet", "admitted")
+    return C.lost_retweets(rows, C.first_admissions(rows), inp.hot_posts)
 
 
 def orphan_retweet_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -146,8 +147,10 @@ def orphan_retweet_edges(spark: SparkSession, root: str) -> DataFrame:
     from chirpcorpus.operators.skew import salted_join
 
     inp = Inputs(spark, root)
-    edges = C.retweet_edges(inp.messages)
-    stored = C.post_stats(inp.flagged).select(F.col("post_id").alias("retweeted_id"))
+    about = ["seq", "message_id", "sender_id", "is_retweet", "retweeted_id", "retweeted_user_id"]
+    rows = inp.typed(*about, "post_id", "admitted")
+    edges = C.retweet_edges(rows)
+    stored = C.first_admissions(rows).select(F.col("post_id").alias("retweeted_id"))
     orphans = salted_join(edges, stored, "retweeted_id", "left_anti", "retweet_id", inp.hot_posts)
     return orphans.select("retweet_id", "retweeted_id", "retweeted_user_id")
 

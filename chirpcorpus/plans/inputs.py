@@ -12,6 +12,7 @@ from chirpcorpus.operators.admission import rules_from_word_lines, with_admissio
 from chirpcorpus.operators.decode import decode, messages
 from chirpcorpus.operators.skew import HOT_KEY_ROWS, SAMPLE_FRACTION, hot_keys
 from chirpcorpus.sources import tables as T
+from chirpcorpus.sources.store import write_table
 
 
 class Inputs:
@@ -68,9 +69,14 @@ class Inputs:
         )
         return _scaled_hot(sample, self.hot_rows)
 
+    def typed(self, *columns: str) -> DataFrame:
+        """These columns of the flagged messages, written once for jobs that read them more than once."""
+        return write_table(self.flagged.select(*dict.fromkeys(columns)), "typed-messages")
+
     def stored_posts(self, extra=()) -> DataFrame:
         """Admitted, deduplicated posts with retweet counts, plus ``extra`` columns."""
-        return C.stored_posts(self.flagged, self.hot_posts, extra)
+        rows = self.typed("seq", "post_id", "is_retweet", "admitted", *C.SNAPSHOT.values(), *extra)
+        return C.stored_posts(rows, self.hot_posts, extra)
 
     def corpus(self) -> DataFrame:
         return self.stored_posts().select(
