@@ -254,8 +254,9 @@ def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows
         "received": staged.select("seq", is_valid.alias("valid"), admitted.alias("admitted")),
     }
     # These do not depend on each other, so they share the cluster.
+    in_session = inheritable_thread_target(staged.sparkSession)
     with ThreadPoolExecutor(len(tables)) as pool:
-        for added in [pool.submit(inheritable_thread_target(commit.add), *table) for table in tables.items()]:
+        for added in [pool.submit(in_session(commit.add), *table) for table in tables.items()]:
             added.result()
 
 
