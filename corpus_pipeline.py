@@ -26,8 +26,14 @@ MIN_LANGUAGE_FIT = 0.5
 
 
 def keep_identified(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a recognised language; texts without letters, undecided ones, other languages and encoded data go."""
-    found = docs.select("*", identify(spark, train_language_model(docs), F.col("text")).alias("found"))
+    """Documents in a recognised language; texts without letters, undecided ones, other languages and encoded data go.
+
+    Languages are learned from the documents that name theirs; if none does, nothing can be told and all stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs
+    found = docs.select("*", identify(spark, model, F.col("text")).alias("found"))
     certain = (F.col("found.lang") != UNDETERMINED) & (F.col("found.score") >= MIN_LANGUAGE_SCORE)
     return found.where(certain & (F.col("found.fit") >= MIN_LANGUAGE_FIT)).select(*docs.columns)
 
