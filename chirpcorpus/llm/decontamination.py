@@ -5,6 +5,10 @@ compared: the longest common word runs are marked first, then the next longest
 that overlap nothing marked, found by running Karp-Rabin hashes.  An item whose
 words are mostly covered by such tiles has leaked, also when its passages
 appear in another order.
+
+A leaked item shares a known number of its seeds with the document.  Each item
+can therefore leave out fewer than that of its seeds without being missed, and
+leaves out those that most other items have, such as those of a common question.
 """
 
 from __future__ import annotations
@@ -13,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpcorpus.llm.common import read_documents, text_or_empty, written
-from chirpcorpus.llm.shingles import ALPHANUMERIC, batches_of, bit_filter, sequence_hashes, word_hashes
+from chirpcorpus.llm.shingles import ALPHANUMERIC, BASE, batches_of, bit_filter, sequence_hashes, word_hashes
 from chirpcorpus.sources.tables import read_table
 
 #: Words of a seed and of the shortest tile.
@@ -29,7 +33,7 @@ FILTER_BITS = 23
 
 
 def _seeds(rows: DataFrame, seed_filter=None) -> DataFrame:
-    """(``key``, ``seed``): the distinct hashed seeds of each text, of those that pass the filter."""
+    """(``key``, ``seed``): the hashed seeds of each text, repeats included, of those that pass the filter."""
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         bits = None if seed_filter is None else np.unpackbits(seed_filter.value, bitorder="little").view(bool)
@@ -45,33 +49,88 @@ def _seeds(rows: DataFrame, seed_filter=None) -> DataFrame:
                 yield pd.DataFrame({"key": keys[part][owner[: len(seeds)][keep]], "seed": seeds[keep].view(np.int64)})
 
     kind = rows.schema["key"].dataType.simpleString()
-    return rows.mapInPandas(find, f"key {kind}, seed long").distinct()
+    return rows.mapInPandas(find, f"key {kind}, seed long")
+
+
+def _telling_seeds(items: DataFrame, min_coverage: float) -> DataFrame:
+    """(``item``, ``seed``): seeds of which every document that contains the item has one at least.
+
+    Tiles that cover ``c`` words hold ``c / TILE_WORDS`` seeds or more.  The most
+    common seeds of an item are left out as long as they are fewer than that.
+    """
+    seeds = _seeds(items).groupBy(F.col("key").alias("item"), "seed").agg(F.count(F.lit(1)).alias("times"))
+    seeds = written(seeds, "item-seeds")
+    spread = seeds.groupBy("seed").agg(F.count(F.lit(1)).alias("items"))
+    of_item = Window.partitionBy("item")
+    words = F.sum("times").over(of_item) + TILE_WORDS - 1
+    common_first = of_item.orderBy(F.desc("items"), "seed").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        seeds.join(spread, "seed")
+        .select("item", "seed", words.alias("words"), F.sum("times").over(common_first).alias("left_out"))
+        .where(F.col("left_out") >= F.col("words") * (min_coverage / TILE_WORDS) - 1e-6)
+        .select("item", "seed")
+    )
+
+
+class _Runs:
+    """Running hashes of all runs of a word sequence that have no marked word."""
+
+    def __init__(self, words: np.ndarray, breaks: np.ndarray):
+        self.free, self.breaks = np.ones(len(words), bool), np.concatenate(([0], np.cumsum(breaks)))
+        powers = np.full(len(words) + 1, BASE, np.uint64)
+        powers[0] = 1
+        self.down = np.full(len(words) + 1, pow(int(BASE), -1, 1 << 64), np.uint64)
+        self.down[0] = 1
+        np.cumprod(powers, out=powers)
+        np.cumprod(self.down, out=self.down)
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(words * powers[:-1])))
+
+    def of(self, length: int) -> tuple:
+        """(starts, hashes) of the free runs of ``length`` words."""
+        taken = np.concatenate(([0], np.cumsum(~self.free)))
+        last = len(self.free) - length + 1
+        whole = (taken[length:] == taken[:last]) & (self.breaks[length - 1 : length - 1 + last] == self.breaks[:last])
+        starts = np.flatnonzero(whole)
+        return starts, (self.sums[starts + length] - self.sums[starts]) * self.down[starts]
 
 
 def greedy_tiles(document: np.ndarray, item: np.ndarray, shortest: int = TILE_WORDS) -> list:
-    """Non-overlapping common runs (start in document, start in item, length), longest first."""
+    """Non-overlapping common runs (start in document, start in item, length), longest first.
+
+    If there is a common run of some length, there are shorter ones, so the longest is found by halving.
+    """
     common = np.isin(sequence_hashes(document, shortest), sequence_hashes(item, shortest))
     # Longer matches lie within runs of shortest matches, so the rest of the document is left out.
     near = np.zeros(len(document), bool)
     for k in range(shortest):
         near[k : k + len(common)] |= common
     places = np.flatnonzero(near)
-    document = document[places]
-    free_document, free_item = np.ones(len(document), bool), np.ones(len(item), bool)
-    joined = np.diff(places) == 1
-    tiles = []
-    for length in range(min(len(document), len(item)), shortest - 1, -1):
-        there = {}
-        for j, h in enumerate(sequence_hashes(item, length).tolist()):
-            there.setdefault(h, []).append(j)
-        hashes = sequence_hashes(document, length)
-        for i in np.flatnonzero(np.isin(hashes, np.fromiter(there, np.uint64))):
-            if free_document[i : i + length].all() and joined[i : i + length - 1].all():
-                for j in there[int(hashes[i])]:
-                    if free_item[j : j + length].all():
-                        free_document[i : i + length] = free_item[j : j + length] = False
-                        tiles.append((int(places[i]), j, length))
-                        break
+    there, here = _Runs(item, np.zeros(max(len(item) - 1, 0), bool)), _Runs(document[places], np.diff(places) != 1)
+    tiles, longest = [], min(len(places), len(item))
+    while longest >= shortest:
+        low = shortest - 1
+        while low < longest:
+            middle = (low + longest + 1) // 2
+            if np.isin(here.of(middle)[1], there.of(middle)[1]).any():
+                low = middle
+            else:
+                longest = middle - 1
+        if low < shortest:
+            break
+        waiting = {}
+        for j, h in reversed(list(zip(*(column.tolist() for column in there.of(low))))):
+            waiting.setdefault(h, []).append(j)
+        for i, h in zip(*(column.tolist() for column in here.of(low))):
+            if h in waiting and here.free[i : i + low].all():
+                found = waiting[h]
+                # A run that overlaps a marked one stays useless.
+                while found and not there.free[found[-1] : found[-1] + low].all():
+                    found.pop()
+                if found:
+                    j = found.pop()
+                    here.free[i : i + low] = there.free[j : j + low] = False
+                    tiles.append((int(places[i]), j, low))
+        longest = low - 1
     return tiles
 
 
@@ -103,11 +162,12 @@ def find_leaks(
     """
     texts = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text")).where("key is not null")
     items = benchmark.select(F.col(item).alias("key"), text_or_empty("text").alias("text")).where("key is not null")
-    item_seeds = written(_seeds(items), "item-seeds")
+    item_seeds = written(_telling_seeds(items, min_coverage), "telling-seeds")
     seed_filter = documents.sparkSession.sparkContext.broadcast(bit_filter(item_seeds, "seed", FILTER_BITS))
     pairs = written(
         _seeds(texts, seed_filter)
-        .join(item_seeds.withColumnRenamed("key", "item"), "seed")
+        .distinct()
+        .join(item_seeds, "seed")
         .select("key", "item")
         .distinct(),
         "seed-pairs",

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BASE = np.uint64(0xD1342543DE82EF95)
+BASE = np.uint64(0xD1342543DE82EF95)
 
 #: Bytes hashed together.  The arrays for this take up to a hundred times as much memory.
 BATCH_BYTES = 1 << 19
@@ -18,7 +18,7 @@ BATCH_BYTES = 1 << 19
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread the differences of 64-bit numbers over all their bits."""
     x = (x ^ (x >> np.uint64(32))) * _MIX
-    x = (x ^ (x >> np.uint64(29))) * _BASE
+    x = (x ^ (x >> np.uint64(29))) * BASE
     return x ^ (x >> np.uint64(32))
 
 
@@ -55,13 +55,13 @@ def word_hashes(texts: list, word_bytes: np.ndarray) -> tuple:
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
     # A word's hash is a polynomial in its byte values, read off running sums.
-    powers = np.full(len(data) + 1, _BASE, np.uint64)
+    powers = np.full(len(data) + 1, BASE, np.uint64)
     powers[0] = 1
     np.cumprod(powers, out=powers)
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * powers[:0:-1], out=sums[1:])
     # Running sums weigh byte i with the power of what follows it, so words are levelled to the same power.
-    inverse = np.uint64(pow(int(_BASE), -1, 1 << 64))
+    inverse = np.uint64(pow(int(BASE), -1, 1 << 64))
     down = np.full(len(data) + 1, inverse, np.uint64)
     down[0] = 1
     np.cumprod(down, out=down)

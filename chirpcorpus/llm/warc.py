@@ -85,7 +85,10 @@ def arc_records(data: bytes, archive: str) -> Iterator[tuple]:
 
 
 def warc_records(data: bytes, archive: str) -> Iterator[tuple]:
-    """Response and revisit records of one WARC file, as in ``WARC_SCHEMA``."""
+    """Records of all types of one WARC file, as in ``WARC_SCHEMA``; fields that a record does not have are null.
+
+    The digest of a payload is computed where the record states none or uses another kind.
+    """
     at = 0
     while at < len(data):
         head_end = data.index(END, at)
@@ -93,13 +96,14 @@ def warc_records(data: bytes, archive: str) -> Iterator[tuple]:
         fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
         start, length = head_end + 4, int(fields["content-length"])
         head, payload = _split_http(data[start : start + length])
-        digest = fields["warc-payload-digest"].removeprefix("sha1:")
+        stated = fields.get("warc-payload-digest", "")
+        digest = stated.removeprefix("sha1:") if stated.startswith("sha1:") else payload_digest(payload)
         if fields["warc-type"] == "response" and payload_digest(payload) != digest:
             raise ValueError(f"{archive}: payload of {fields['warc-record-id']} does not match its digest")
         yield (
             fields["warc-record-id"],
             fields["warc-type"],
-            fields["warc-target-uri"],
+            fields.get("warc-target-uri"),
             fields["warc-date"],
             fields.get("warc-refers-to"),
             head.decode("utf-8", "replace"),
