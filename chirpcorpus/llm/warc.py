@@ -11,12 +11,16 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import io
 import uuid
+import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType
 
 from chirpcorpus.llm.common import written
 
@@ -25,6 +29,8 @@ ARC_FIELDS = {
     "1": ("ip", "date", "content_type", "length"),
     "2": ("ip", "date", "content_type", "result_code", "checksum", "location", "offset", "filename", "length"),
 }
+#: URL scheme of the record that describes its ARC file.
+ABOUT = "filedesc://"
 END = b"\r\n\r\n"
 #: Profile of records whose payload is stored elsewhere.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -32,7 +38,7 @@ REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-dig
 BATCH_BYTES = 1 << 23
 
 ARC_SCHEMA = (
-    "record_id string, uri string, ip string, date string, head binary, payload binary, "
+    "record_id string, uri string, ip string, date string, content_type string, head binary, payload binary, "
     "payload_bytes long, payload_digest string"
 )
 WARC_SCHEMA = (
@@ -45,8 +51,17 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def _plain(data: bytes) -> bytes:
-    return gzip.decompress(data) if data[:2] == b"\x1f\x8b" else data
+def _opened(content: bytes) -> BinaryIO:
+    """An archive's bytes as a stream, decompressed piece by piece as it is read."""
+    stream = io.BytesIO(content)
+    return gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream
+
+
+def _block(stream: BinaryIO, length: int, archive: str, at: int) -> bytes:
+    block = stream.read(length)
+    if len(block) < length:
+        raise ValueError(f"{archive}: record at byte {at} ends early")
+    return block
 
 
 def _split_http(block: bytes) -> tuple:
@@ -55,47 +70,42 @@ def _split_http(block: bytes) -> tuple:
     return (block[: at + 4], block[at + 4 :]) if block.startswith(b"HTTP/") and at >= 0 else (b"", block)
 
 
-def arc_records(data: bytes, archive: str) -> Iterator[tuple]:
+def arc_records(stream: BinaryIO, archive: str) -> Iterator[tuple]:
     """Records of one ARC file, as in ``ARC_SCHEMA``."""
-    at, version = 0, "1"
-    while at < len(data):
-        line_end = data.find(b"\n", at)
-        line = data[at : line_end if line_end >= 0 else len(data)].decode("utf-8", "replace").rstrip("\r")
-        if not line:
-            at = line_end + 1 if line_end >= 0 else len(data)
-            continue
-        if line.startswith("filedesc://"):
-            start = line_end + 1
-            version = data[start : start + 1].decode()
-            at = start + int(line.rsplit(" ", 1)[1])
-            continue
-        names = ARC_FIELDS[version]
-        uri, *values = line.rsplit(" ", len(names))
-        fields = dict(zip(names, values))
-        start, length = line_end + 1, int(fields["length"])
-        block = data[start : start + length]
-        if len(block) < length:
-            raise ValueError(f"{archive}: record at byte {at} ends early")
-        head, payload = _split_http(block)
-        d = fields["date"]
-        date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
-        record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{at}')}>"
-        yield record_id, uri, fields["ip"], date, head, payload, len(payload), payload_digest(payload)
-        at = start + length
-
-
-def warc_records(data: bytes, archive: str) -> Iterator[tuple]:
+    version, at = "1", 0
+    while raw := stream.readline():
+        line = raw.decode("utf-8", "replace").rstrip("\r\n")
+        if line:
+            block = _block(stream, int(line.rsplit(" ", 1)[1]), archive, at)
+            if line.startswith(ABOUT):
+                # The record about the archive states the version of all header lines, its own included.
+                version = block[:1].decode()
+            names = ARC_FIELDS[version]
+            uri, *values = line.rsplit(" ", len(names))
+            fields = dict(zip(names, values))
+            head, payload = _split_http(block)
+            d = fields["date"]
+            date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
+            record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{archive}#{at}')}>"
+            digest = payload_digest(payload)
+            yield record_id, uri, fields["ip"], date, fields["content_type"], head, payload, len(payload), digest
+        at = stream.tell()
+
+
+def warc_records(stream: BinaryIO, archive: str) -> Iterator[tuple]:
     """Records of all types of one WARC file, as in ``WARC_SCHEMA``; fields that a record does not have are null.
 
     The digest of a payload is computed where the record states none or uses another kind.
     """
-    at = 0
-    while at < len(data):
-        head_end = data.index(END, at)
-        lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")
-        fields = {k.lower(): v.strip() for k, _, v in (x.partition(":") for x in lines[1:])}
-        start, length = head_end + 4, int(fields["content-length"])
-        head, payload = _split_http(data[start : start + length])
+    while first := stream.readline():
+        at = stream.tell() - len(first)
+        if not first.strip():
+            continue
+        fields = {}
+        while line := stream.readline().decode("utf-8", "replace").strip():
+            name, _, value = line.partition(":")
+            fields[name.lower()] = value.strip()
+        head, payload = _split_http(_block(stream, int(fields["content-length"]), archive, at))
         stated = fields.get("warc-payload-digest", "")
         digest = stated.removeprefix("sha1:") if stated.startswith("sha1:") else payload_digest(payload)
         if fields["warc-type"] == "response" and payload_digest(payload) != digest:
@@ -111,7 +121,6 @@ def warc_records(data: bytes, archive: str) -> Iterator[tuple]:
             len(payload),
             digest,
         )
-        at = start + length + len(END)
 
 
 def _read(spark: SparkSession, path: str, records, schema: str, with_payload: bool) -> DataFrame:
@@ -121,7 +130,7 @@ def _read(spark: SparkSession, path: str, records, schema: str, with_payload: bo
         for batch in batches:
             for archive, content in zip(batch["path"], batch["content"]):
                 rows, size = [], 0
-                for record in records(_plain(content), archive.rsplit("/", 1)[-1]):
+                for record in records(_opened(content), archive.rsplit("/", 1)[-1]):
                     rows.append(record)
                     size += record[names.index("payload_bytes")]
                     if size > BATCH_BYTES:
@@ -147,16 +156,34 @@ def read_warc(spark: SparkSession, path: str, with_payload: bool = True) -> Data
     return _read(spark, path, warc_records, WARC_SCHEMA, with_payload)
 
 
+@F.pandas_udf(BinaryType())
+def gzip_members(records: pd.Series) -> pd.Series:
+    """Each record as a gzip member of its own, without the zero byte that ends it.
+
+    A member ends with its content's length, lowest byte first, so the last byte
+    is zero for all records below 16 MB.  A larger one is followed by an empty member.
+    """
+    def member(record: bytes) -> bytes:
+        packed = gzip.compress(record, compresslevel=zlib.Z_BEST_SPEED, mtime=0)
+        return (packed if packed[-1] == 0 else packed + gzip.compress(b"", mtime=0))[:-1]
+
+    return records.map(member)
+
+
 def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank: Column) -> None:
-    """Write the records of ARC files as WARC files.
+    """Write the records of ARC files as WARC files, each record as a gzip member, so readers can start at any record.
 
-    Of records with equal payloads, empty ones included, the one with the
+    Of HTTP records with equal payloads, empty ones included, the one with the
     largest ``rank`` (a column over ``read_arc``'s columns) becomes the
-    response; the others become revisits that refer to it.
+    response; the others become revisits that refer to it.  The record about the
+    archive becomes ``warcinfo``, and all other records without an HTTP head, such
+    as name lookups, become ``resource`` records of their own content type.
     """
+    http = F.octet_length("head") > 0
     group = F.max(F.struct(rank.alias("rank"), "record_id", "uri", "date")).alias("first")
     repeated = written(
         read_arc(spark, arc_path, with_payload=False)
+        .where(http)
         .groupBy("payload_digest")
         .agg(group, F.count(F.lit(1)).alias("n"))
         .where("n > 1")
@@ -164,7 +191,9 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank: Column
         "repeated-payloads",
     )
     records = read_arc(spark, arc_path).join(repeated, "payload_digest", "left")
-    revisit = F.coalesce(F.col("first.record_id") != F.col("record_id"), F.lit(False))
+    revisit = http & F.coalesce(F.col("first.record_id") != F.col("record_id"), F.lit(False))
+    about = F.col("uri").startswith(ABOUT)
+    kind = F.when(revisit, "revisit").when(http, "response").when(about, "warcinfo").otherwise("resource")
     line = lambda name, value: F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
     body = F.when(revisit, F.col("head")).otherwise(F.concat("head", "payload"))
     refers = F.concat(
@@ -175,22 +204,23 @@ def convert_arc(spark: SparkSession, arc_path: str, warc_path: str, rank: Column
     )
     record = F.concat(
         F.lit("WARC/1.1\r\n"),
-        line("WARC-Type", F.when(revisit, F.lit("revisit")).otherwise(F.lit("response"))),
+        line("WARC-Type", kind),
         line("WARC-Record-ID", F.col("record_id")),
         line("WARC-Date", F.col("date")),
-        line("WARC-Target-URI", F.col("uri")),
-        line("WARC-IP-Address", F.col("ip")),
+        F.when(about, line("WARC-Filename", F.substring_index("uri", "//", -1))).otherwise(
+            F.concat(line("WARC-Target-URI", F.col("uri")), line("WARC-IP-Address", F.col("ip")))
+        ),
         F.when(revisit, refers).otherwise(F.lit("")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), "payload_digest")),
-        line("Content-Type", F.lit("application/http; msgtype=response")),
+        line("Content-Type", F.when(http, "application/http; msgtype=response").otherwise(F.col("content_type"))),
         line("Content-Length", F.octet_length(body).cast("string")),
         F.lit("\r\n"),
         body.cast("string"),
+        F.lit("\r\n\r\n"),
     )
-    # Two line ends close every WARC record, which is what the text writer puts between rows.
-    records.select(record.alias("value")).write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option(
-        "zlib.compress.level", "BEST_SPEED"
-    ).text(warc_path)
+    # The text writer ends each row with the line separator: here the zero byte that completes the member.
+    members = records.select(gzip_members(record.cast("binary")).cast("string").alias("value"))
+    members.write.option("lineSep", "\0").text(warc_path)
 
 
 def with_responses(records: DataFrame) -> DataFrame:

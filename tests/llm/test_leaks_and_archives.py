@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 import time
+import zlib
 
 import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from chirpcorpus.llm import decontamination, warc
@@ -95,6 +98,41 @@ def test_archives_with_records_of_all_types(spark, tmp_path):
     assert rows[3]["payload_digest"] == warc.payload_digest(b"plain")
 
 
+def gzip_contents(data: bytes) -> list:
+    """Contents of the gzip members, which must follow each other without a gap."""
+    found = []
+    while data:
+        member = zlib.decompressobj(31)
+        found.append(member.decompress(data))
+        data = member.unused_data
+    return found
+
+
+def test_converted_records_keep_their_types_and_stand_in_members_of_their_own(spark, tmp_path):
+    # A made-up archive of version 1 with a name lookup, a page that is not UTF-8 and a copy of it.
+    about = b"1 0 made-up\nURL IP-address Archive-date Content-type Archive-length\n"
+    page = b"HTTP/1.1 200 OK\r\n\r\n\xff\xfe\x00\x1f"
+    line = lambda uri, kind, body: f"{uri} 1.2.3.4 20010203040506 {kind} {len(body)}\n".encode() + body + b"\n"
+    data = line("filedesc://t.arc", "text/plain", about) + line("dns:h", "text/dns", b"h. IN A 1.2.3.4")
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "t.arc").write_bytes(data + line("http://h/1", "text/html", page) + line("http://h/2", "text/html", page))
+    warc.convert_arc(spark, str(tmp_path / "arc"), str(tmp_path / "warc"), F.col("uri"))
+    rows = {r["uri"]: r for r in warc.read_warc(spark, str(tmp_path / "warc")).collect()}
+    assert {u: r["record_type"] for u, r in rows.items()} == {
+        None: "warcinfo", "dns:h": "resource", "http://h/1": "revisit", "http://h/2": "response",
+    }
+    assert bytes(rows["http://h/2"]["payload"]) == b"\xff\xfe\x00\x1f" and bytes(rows[None]["payload"]) == about
+    members = [m for f in (tmp_path / "warc").glob("part-*") for m in gzip_contents(f.read_bytes())]
+    assert len(members) == 4 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+    assert any(b"Content-Type: text/dns\r\n" in m for m in members)
+
+
+def test_members_of_any_length_end_with_a_zero_byte():
+    records = [b"", b"short", bytes(1 << 24), bytes((1 << 24) + 5)]
+    packed = warc.gzip_members.func(pd.Series(records))
+    assert [b"".join(gzip_contents(p + b"\0")) for p in packed] == records
+
+
 def test_documents_stay_when_none_names_its_language(spark):
     rows = [(1, "some text", None, "a", 9), (2, None, None, None, None)]
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
