@@ -23,12 +23,25 @@ RULES = {
     "symbols": "10 * n_symbols > n_words",
     "duplicate_lines": "10 * n_dup_lines > 6 * n_lines",
     "capitals": "2 * n_capitals > word_chars",
+    "long_words": "word_chars > 15 * n_words",
+    "short_words": "word_chars < 2 * n_words",
+    "few_letters": "10 * n_letter_words < 7 * n_words",
+    "digits": "10 * n_digits > 3 * word_chars",
+    "links": "10 * n_links > n_words",
+    "braces": "20 * n_braces > n_words",
+    "placeholders": "n_placeholders > 0",
+    "broken_characters": "200 * n_broken > word_chars",
+    "narrow_vocabulary": "n_words >= 100 and 20 * n_distinct_words < n_words",
+    "bullet_lines": "n_lines >= 5 and 10 * n_bullet_lines > 9 * n_lines",
+    "cut_off_lines": "n_lines >= 5 and 10 * n_cut_off_lines > 3 * n_lines",
+    "short_lines": "n_lines >= 10 and n_words < 2 * n_lines",
 }
 
 #: Policy version -> rules that reject a text.
 POLICIES = {
     "base": ("few_words", "repeated_passages"),
     "v1": ("few_words", "repeated_passages", "symbols", "duplicate_lines", "capitals"),
+    "v2": tuple(RULES),
 }
 
 
@@ -42,6 +55,11 @@ def _characters(kind: str) -> Column:
     return (F.length("_text") - F.length(F.regexp_replace("_text", f"{kind}+", ""))).cast("long")
 
 
+def _matching(items: str, pattern: str) -> Column:
+    """Number of an array's strings in which a regex is found."""
+    return F.size(F.filter(items, lambda x: x.rlike(pattern))).cast("long")
+
+
 def _measured(texts: DataFrame) -> DataFrame:
     """Measurements of column ``_text``; each array is a column, so it is built once per row."""
     w = F.lit(WINDOW_WORDS)
@@ -78,6 +96,16 @@ def _measured(texts: DataFrame) -> DataFrame:
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"),
         total(covered).alias("n_repeat_words"),
         _characters(r"\p{Lu}").alias("n_capitals"),
+        _matching("_words", r"\p{L}").alias("n_letter_words"),
+        _characters(r"\p{Nd}").alias("n_digits"),
+        _matching("_words", r"^\W?(https?://|www\.)").alias("n_links"),
+        _characters(r"[{}]").alias("n_braces"),
+        F.regexp_count("_text", F.lit(r"(?i)\blorem ipsum\b")).cast("long").alias("n_placeholders"),
+        # Replacement characters, and control characters other than white space.
+        _characters(r"[\uFFFD\x00-\x08\x0E-\x1F\x7F-\x9F]").alias("n_broken"),
+        F.size(F.array_distinct("_1")).cast("long").alias("n_distinct_words"),
+        _matching("_lines", r"^\s*[-*\u2022\u25CF\u25AA\u2013]").alias("n_bullet_lines"),
+        _matching("_lines", r"(\.\.\.|\u2026)\s*$").alias("n_cut_off_lines"),
     )
 
 
@@ -126,7 +154,7 @@ def ablations(ledger: DataFrame, policy: str) -> DataFrame:
     )
 
 
-def judge_documents(spark: SparkSession, root: str, policy: str = "v1") -> DataFrame:
+def judge_documents(spark: SparkSession, root: str, policy: str = "v2") -> DataFrame:
     """Measurements and verdict of every document."""
     ledger = rule_ledger(read_documents(spark, root))
     return ledger.select(

@@ -171,6 +171,33 @@ def test_quality_measurements_and_ablations(documents, texts):
     assert few["failing"] == sum(len(spaced(t)) < 20 for t in texts)
 
 
+def test_quality_rules(spark):
+    # Made-up texts, each made to fail one rule; all fail few_words where they are short.
+    words = [f"{a}{b}er" for a in "bdfgklmnprst" for b in ("an", "il", "ov", "ut")]
+    plain = " ".join(words)
+    bad = {
+        "long_words": " ".join(w * 5 for w in words),
+        "short_words": " ".join("a b c d e f g h i j k l m n o p q r s t u v w x y z".split()),
+        "few_letters": plain + " --" * 30,
+        "digits": " ".join(f"{w}{i}12345" for i, w in enumerate(words)),
+        "links": plain + " https://example.org/a (www.example.org" * 4,
+        "braces": plain + " {a} {b}",
+        "placeholders": plain + " Lorem ipsum dolor",
+        "broken_characters": plain + " \ufffd\ufffd\x01",
+        "narrow_vocabulary": " ".join(["one", "two", "three"] * 40),
+        "bullet_lines": "\n".join(f"- {w} {v} {w}{v}" for w, v in zip(words, words[7:])),
+        "cut_off_lines": "\n".join(f"{w} {v} {w}{v}..." for w, v in zip(words, words[7:])),
+        "short_lines": "\n".join(words),
+    }
+    rows = [("plain", plain), *bad.items()]
+    ledger = quality.rule_ledger(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    failed = {r["doc_id"]: {n for i, n in enumerate(quality.RULES) if r["failed"] >> i & 1} for r in ledger}
+    assert failed["plain"] == set()
+    assert {name: name in failed[name] for name in bad} == dict.fromkeys(bad, True)
+    assert all(failed[n] == {n} for n in bad if n not in ("narrow_vocabulary", "few_letters"))
+    assert set(quality.RULES) == set(quality.POLICIES["v2"])
+
+
 def test_license_phrases(spark):
     rows = [
         (1, "All rights reserved. all RIGHTS, reserved"), (2, "under CC-BY 4.0"), (3, "rights reserved all"), (4, None),
