@@ -54,7 +54,10 @@ def payload_digest(payload: bytes) -> str:
 def _opened(content: bytes) -> BinaryIO:
     """An archive's bytes as a stream, decompressed piece by piece as it is read."""
     stream = io.BytesIO(content)
-    return gzip.GzipFile(fileobj=stream) if content[:2] == b"\x1f\x8b" else stream
+    if content[:2] != b"\x1f\x8b":
+        return stream
+    # The outer buffer spares a call into the decompressor for every header line.
+    return io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 20)
 
 
 def _block(stream: BinaryIO, length: int, archive: str, at: int) -> bytes:
