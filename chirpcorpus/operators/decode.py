@@ -178,3 +178,11 @@ def payload_of_post(value: Column, is_retweet: Column) -> Column:
     return F.when(is_retweet, F.get_json_object(value, "$.retweeted_status")).otherwise(
         F.trim(value)
     )
+
+
+def as_variant(payload: Column) -> Column:
+    """A JSON text as a variant, whose fields are read by path without parsing the text again.
+
+    JSON that no variant can hold, such as an object that names a field twice, is kept as a string in the variant.
+    """
+    return F.coalesce(F.try_parse_json(payload), payload.cast("variant"))

@@ -92,3 +92,28 @@ def user_records_export(spark: SparkSession, root: str, user_id: str | None = No
         first = rows.orderBy(F.desc_nulls_last("count"), "user_id").first()
         user_id = first and first["user_id"]
     return user_records(store, user_id)
+
+
+def follower_growth(corpus: Corpus) -> DataFrame:
+    """Followers of each author at their first and at their last stored post that reports them.
+
+    Columns: ``author_id``, ``posts`` (those that report followers), ``first_followers``,
+    ``last_followers`` and ``growth``.  Posts created at the same time are taken by id.
+    """
+    posts = corpus.post_fields(followers=("$.user.followers_count", "bigint"))
+    state = F.struct("created_at", "post_id", "followers")
+    return (
+        posts.where("author_id is not null and followers is not null")
+        .groupBy("author_id")
+        .agg(F.count(F.lit(1)).alias("posts"), F.min(state).alias("first"), F.max(state).alias("last"))
+        .select(
+            "author_id", "posts", F.col("first.followers").alias("first_followers"),
+            F.col("last.followers").alias("last_followers"),
+            (F.col("last.followers") - F.col("first.followers")).alias("growth"),
+        )
+    )
+
+
+def author_follower_growth(spark: SparkSession, root: str) -> DataFrame:
+    """How the audience of each stored author grew between their first and last stored post."""
+    return follower_growth(run_ingest(spark, root))

@@ -16,7 +16,8 @@ Tables:
 
 ``posts``           first admitted snapshot of each canonical post
                     (post_id, first_seq, created_at, author_id, text, lang,
-                    author_screen_name, full_text, payload)
+                    author_screen_name, full_text, payload); the payload is a
+                    variant with all fields of the raw post
 ``retweet_counts``  retweets that count (post_id, seq null, retweets) and those
                     that do not yet (post_id, seq, retweets)
 ``engagement``      counters that the newest copy of each post reports
@@ -47,7 +48,7 @@ from pyspark.util import inheritable_thread_target
 
 from chirpcorpus.operators import corpus as C
 from chirpcorpus.operators.admission import AdmissionRules, with_admission
-from chirpcorpus.operators.decode import decode, messages, payload_of_post
+from chirpcorpus.operators.decode import as_variant, decode, messages, payload_of_post
 from chirpcorpus.operators.skew import HOT_KEY_ROWS, hot_keys, salted_join
 from chirpcorpus.sources.keyed import Commit, KeyedStore, KeyedTable, add_up, keep_all, keep_highest, keep_lowest
 from chirpcorpus.sources.store import BatchStore, scratch_store
@@ -216,7 +217,7 @@ def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows
     posts = C.post_stats(valid, extra).select(
         "post_id", "first_seq", "created_at", "author_id", "text",
         F.col("post_lang").alias("lang"), "author_screen_name", "full_text",
-        F.col("post_payload").alias("payload"),
+        as_variant(F.col("post_payload")).alias("payload"),
     )
     known = commit.stored("posts", touching=valid)
     if known is not None:
@@ -275,6 +276,15 @@ class Corpus:
     def posts(self) -> DataFrame:
         return self._read("posts")
 
+    def post_fields(self, **fields: tuple) -> DataFrame:
+        """``post_id``, ``created_at``, ``author_id`` and any ``fields`` of the raw posts: name=(path, type).
+
+        For example ``followers=("$.user.followers_count", "bigint")``.  A field
+        that is absent or of another type is null.
+        """
+        found = [F.try_variant_get("payload", path, kind).alias(name) for name, (path, kind) in fields.items()]
+        return self.posts().select("post_id", "created_at", "author_id", *found)
+
     def retweet_counts(self) -> DataFrame:
         """Retweets of each stored post from its first admission on."""
         rows = self._read("retweet_counts")

@@ -45,8 +45,8 @@ def keep_lowest(key: str, by: str) -> Callable[[DataFrame], DataFrame]:
     """Merge that keeps the row with the lowest ``by`` of each key."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in (key, by)]
-        lowest = rows.groupBy(key).agg(F.min(F.struct(by, *rest)).alias("row"))
+        rest = [c for c in rows.columns if c != key]
+        lowest = rows.groupBy(key).agg(F.min_by(F.struct(*rest), by).alias("row"))
         return lowest.select(key, "row.*").select(rows.columns)
 
     return merge
@@ -56,8 +56,8 @@ def keep_highest(key: str, by: str) -> Callable[[DataFrame], DataFrame]:
     """Merge that keeps the row with the highest ``by`` of each key."""
 
     def merge(rows: DataFrame) -> DataFrame:
-        rest = [c for c in rows.columns if c not in (key, by)]
-        return rows.groupBy(key).agg(F.max(F.struct(by, *rest)).alias("row")).select(key, "row.*").select(rows.columns)
+        rest = [c for c in rows.columns if c != key]
+        return rows.groupBy(key).agg(F.max_by(F.struct(*rest), by).alias("row")).select(key, "row.*").select(rows.columns)
 
     return merge
 

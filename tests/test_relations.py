@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import math
 import random
@@ -9,14 +10,17 @@ from collections import Counter, defaultdict
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 import brute
 from expected import tokens
 from sample_tables import data_dir
+from chirpcorpus.operators.admission import AdmissionRules
 from chirpcorpus.operators.cascades import chain_lengths, coinciding_users
 from chirpcorpus.operators.decode import decode
 from chirpcorpus.operators.search import index_posts, search_index, search_posts
 from chirpcorpus.plans import accounts, discovery, graphs
+from chirpcorpus.plans.ingest import Corpus, corpus_store, ingest_batch
 from chirpcorpus.functions.text import tokens as token_column
 
 
@@ -167,6 +171,7 @@ def test_bot_contribution_removal(spark, case):
     root, ingest = case
     bots = {r["sender_id"] for r in ingest.rows if r["sender_screen_name"] in ingest.senders}
     bots |= {r["author_id"] for r in ingest.rows if r["author_screen_name"] in ingest.senders} - {None}
+    ingest = copy.copy(ingest)
     ingest.rows = [r for r in ingest.rows if r["sender_id"] not in bots and r["author_id"] not in bots]
     corpus = accounts.ingest_without(spark, root)
     assert rows_of(corpus.corpus()) == sorted(
@@ -186,3 +191,32 @@ def test_originals_that_are_not_objects(spark):
     values.append(json.dumps(plain | {"retweeted_status": 5}).replace('"retw', '"\\u0072etw'))
     got = decode(spark.createDataFrame(list(enumerate(values)), "seq long, value string")).select("seq", "reason").collect()
     assert [r["reason"] for r in sorted(got)] == ["bad_time"] * len(odd) + [None, None, "bad_time"]
+
+
+def test_author_follower_growth(spark, case):
+    root, ingest = case
+    reported = defaultdict(list)
+    for post, p in ingest.posts().items():
+        author = p["row"]["post"].get("user") or {}
+        if p["author_id"] is not None and isinstance(author.get("followers_count"), int):
+            reported[p["author_id"]].append((p["created_at"], post, author["followers_count"]))
+    want = [(a, len(r), min(r)[2], max(r)[2], max(r)[2] - min(r)[2]) for a, r in reported.items()]
+    assert want and rows_of(accounts.author_follower_growth(spark, root)) == sorted(want, key=repr)
+
+
+def test_any_field_of_stored_posts_is_read_by_path(spark, tmp_path):
+    # Made-up messages; the second names a field twice, which no variant can hold.
+    user = '"user": {"id_str": "7", "screen_name": "a", "badges": [{"level": 3}]}'
+    start = '"created_at": "Sun Jan 01 10:00:00 +0000 2017", "text": "t"'
+    values = [f'{{{start}, {user}, "id_str": "1", "score": 1.5}}', f'{{{start}, {user}, "id_str": "2", "score": 1, "score": 2}}']
+    rows = spark.createDataFrame([(i, None, v) for i, v in enumerate(values)], "seq long, landed_at timestamp, value string")
+    store = corpus_store(spark, str(tmp_path))
+    for batch in range(2):
+        ingest_batch(spark, rows.where(F.col("seq") == 1 - batch), AdmissionRules(), store, batch)
+    corpus = Corpus(store)
+    found = corpus.post_fields(level=("$.user.badges[0].level", "int"), score=("$.score", "double"), none=("$.x.y", "string"))
+    assert rows_of(found.drop("created_at", "author_id")) == [("1", 3, 1.5, None), ("2", None, None, None)]
+    kept = corpus.posts().where("post_id = '2'").select(F.col("payload").cast("string")).first()[0]
+    assert kept == values[1]
+    plan = found.select("level")._jdf.queryExecution().executedPlan().toString()
+    assert "text" not in plan.split("ReadSchema")[-1]
