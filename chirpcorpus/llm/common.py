@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from chirpcorpus.session import new_run_dir
+from chirpcorpus.sources.store import hadoop_path
 from chirpcorpus.sources.tables import read_table
 
 #: Runs of ASCII white space, which separate words.
@@ -16,6 +21,26 @@ def read_documents(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "documents")
 
 
+#: Folders that :func:`written` made in the innermost :func:`temporary_tables` block.
+_made = ContextVar("made", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate tables that operators write in this block when it ends.
+
+    Results read these tables until they are stored, so store them inside the block.
+    """
+    outer = _made.set([])
+    try:
+        yield
+    finally:
+        for made in _made.get():
+            folder, files = hadoop_path(spark, made)
+            files.delete(folder, True)
+        _made.reset(outer)
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """``df`` written once to the shared work folder and read back.
 
@@ -23,6 +48,8 @@ def written(df: DataFrame, job: str) -> DataFrame:
     unfinished tasks, and a table that several steps read is computed once.
     """
     path = new_run_dir(df.sparkSession, job)
+    if _made.get() is not None:
+        _made.get().append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 

@@ -1,22 +1,30 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before kept and is written as
-Parquet before the next starts, so a failed run can go on from the last table.
+Parquet before the next starts.  A run that is given a folder of its own can be
+repeated after a failure and goes on from the last whole table.
+
+Null texts and texts without letters are in no language and go in the first
+stage, unless no document names its language.  Documents without an id are
+never taken for copies or leaks.  Tables without rows stay so.
 """
 
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chirpcorpus.llm.common import read_documents, written
+from chirpcorpus.llm.common import read_documents, temporary_tables
 from chirpcorpus.llm.decontamination import find_leaks
 from chirpcorpus.llm.language import UNDETERMINED, identify, train_language_model
 from chirpcorpus.llm.line_dedup import remove_boilerplate
 from chirpcorpus.llm.packing import pack, tokenized_pieces
 from chirpcorpus.llm.similarity import similar_groups
+from chirpcorpus.session import new_run_dir
+from chirpcorpus.sources.store import COMMITTED, hadoop_path
 from chirpcorpus.sources.tables import read_table
 
 #: Documents whose language is less certain than this are rejected.
@@ -71,9 +79,22 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a folder."""
+def run(spark: SparkSession, sf_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Apply all stages to the documents of a folder.
+
+    The stages' tables are kept in ``run_dir``, by default a new folder.  A stage
+    that has a whole table there is not repeated, so use a folder for one input only.
+    """
+    run_dir = run_dir or new_run_dir(spark, "pipeline")
     docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
-        docs = written(stage(spark, docs, sf_dir), f"pipeline-{name.replace(' ', '-')}")
+        folder = os.path.join(run_dir, name.replace(" ", "-"))
+        finished, files = hadoop_path(spark, os.path.join(folder, "*", COMMITTED))
+        tables = [str(f.getPath().getParent()) for f in files.globStatus(finished) or ()]
+        if not tables:
+            # A table that a stopped run left unfinished stays where it is and is not read.
+            tables = [os.path.join(folder, uuid.uuid4().hex)]
+            with temporary_tables(spark):
+                stage(spark, docs, sf_dir).write.option("compression", "zstd").parquet(tables[0])
+        docs = spark.read.parquet(tables[0])
     return docs
