@@ -14,6 +14,7 @@ most of the words, and the key phrase stands in its place, the text is there.
 
 from __future__ import annotations
 
+import json
 import math
 import re
 from dataclasses import dataclass
@@ -185,8 +186,9 @@ def whole_texts(hits: DataFrame, texts, rarity: dict) -> DataFrame:
     windows of twice ``MAX_SHIFT`` words that overlap by half, so every text whose
     parts are shifted by less lies in one of them.
     """
-    places = [(w, t.label, i, rarity[w]) for t in texts for w, i in _long_words(t)]
-    postings = hits.sparkSession.createDataFrame(places, "w string, label string, place int, weight double")
+    places = [{"w": w, "label": t.label, "place": i, "weight": rarity[w]} for t in texts for w, i in _long_words(t)]
+    listed = F.from_json(F.lit(json.dumps(places)), "array<struct<w: string, label: string, place: int, weight: double>>")
+    postings = hits.sparkSession.range(1).select(F.inline(listed))
     whole = postings.groupBy("label").agg(F.sum("weight").alias("whole"))
     needed = sorted(set().union(*(_needed_words(t, rarity) for t in texts)))
     words = hits.where(F.exists("_hits", lambda h: h["w"].isin(needed))).select("_row", F.inline("_hits"))
