@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import PySparkAttributeError, PySparkNotImplementedError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,7 +48,7 @@ def spread(df: DataFrame) -> DataFrame:
     try:
         target = df.sparkSession.sparkContext.defaultParallelism
         splits = df.rdd.getNumPartitions()
-    except Exception:
+    except (PySparkAttributeError, PySparkNotImplementedError):
         # Sessions without the RDD API (such as Spark Connect) keep the scan as it is.
         return df
     return df if splits >= target else df.repartition(target)
