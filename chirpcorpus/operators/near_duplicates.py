@@ -10,8 +10,8 @@ The plan never compares all pairs:
 1. Texts with identical shingle sets are collapsed to one *signature row*
    per distinct set (keyed by a hash of the sorted set), so copy-paste spam
    costs one signature however often it is posted.
-2. Each distinct set gets ``BANDS * ROWS`` MinHash values, computed with
-   array functions inside the JVM.  Every band of ``ROWS`` values is hashed
+2. Each distinct set gets ``BANDS * ROWS`` MinHash values, computed by
+   one aggregation over its shingles.  Every band of ``ROWS`` values is hashed
    to a bucket key; two sets sharing any bucket are *candidates*.  With
    20 bands of 5 rows a pair at similarity 0.8 becomes a candidate with
    probability 0.9996, one at 0.5 with 0.47, one at 0.2 with 0.006.
@@ -60,12 +60,24 @@ def shingles(toks: Column, width: int = SHINGLE) -> Column:
     return F.when(n >= width, F.array_sort(F.array_distinct(windows)))
 
 
-def minhash(sh: Column, count: int) -> Column:
-    """``count`` MinHash values of a shingle-hash array, one per seeded hash."""
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(count - 1)),
-        lambda j: F.array_min(F.transform(sh, lambda s: F.xxhash64(s, j))),
-    )
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """``post_id``, ``sh`` (shingles) and ``set_key`` (a hash of them) of texts with three tokens or more."""
+    # The tokens sit in a one-row generator: a filter cannot be pushed below it,
+    # which would search the text again for every shingle.
+    found = texts.select("post_id", F.explode(F.array(tokens(F.col("text")))).alias("toks"))
+    sets = found.where(F.size("toks") >= SHINGLE).select("post_id", shingles(F.col("toks")).alias("sh"))
+    return sets.withColumn("set_key", F.xxhash64("sh"))
+
+
+def minhashes(sets: DataFrame, count: int) -> DataFrame:
+    """``set_key``, ``sig``: ``count`` MinHash values of each set ``sh``, one per seeded hash.
+
+    An aggregation over single shingles, because array functions would call an
+    interpreted function for every shingle and hash.
+    """
+    lowest = [F.min(F.xxhash64("s", F.lit(j))).alias(f"h{j}") for j in range(count)]
+    hashed = sets.select("set_key", F.explode("sh").alias("s")).groupBy("set_key").agg(*lowest)
+    return hashed.select("set_key", F.array(*[f"h{j}" for j in range(count)]).alias("sig"))
 
 
 def band_keys(sig: Column, bands: int = BANDS, rows: int = ROWS) -> Column:
@@ -92,20 +104,13 @@ def near_duplicate_pairs(
     Returns ``post_a`` < ``post_b`` and their exact ``similarity`` (at least
     ``threshold``).  Texts with fewer than three tokens take no part.
     """
-    members = checkpoint(
-        texts.select("post_id", tokens(F.col("text")).alias("toks"))
-        .select("post_id", shingles(F.col("toks")).alias("sh"))
-        .where(F.col("sh").isNotNull())
-        .withColumn("set_key", F.xxhash64("sh"))
-    )
+    members = checkpoint(shingle_sets(texts))
     # One row per distinct shingle set; a set shared by many posts is merged
     # map-side, so it never gathers in one task.
-    sets = members.groupBy("set_key").agg(F.first("sh").alias("sh"))
-    sigs = checkpoint(
-        sets.withColumn("sig", minhash(F.col("sh"), bands * rows))
-        .select("set_key", "sh", band_keys(F.col("sig"), bands, rows).alias("bk"))
-    )
-    buckets = sigs.select("set_key", F.explode("bk").alias("bucket")).distinct()
+    sets = checkpoint(members.groupBy("set_key").agg(F.first("sh").alias("sh")))
+    sigs = minhashes(sets, bands * rows)
+    keys = F.explode(band_keys(F.col("sig"), bands, rows)).alias("bucket")
+    buckets = checkpoint(sigs.select("set_key", keys).distinct())
     cand = (
         buckets.alias("x")
         .join(buckets.alias("y"), "bucket")
@@ -113,10 +118,9 @@ def near_duplicate_pairs(
         .select(F.col("x.set_key").alias("ka"), F.col("y.set_key").alias("kb"))
         .distinct()
     )
-    sh = sigs.select("set_key", "sh")
     verified = (
-        cand.join(sh.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa")), "ka")
-        .join(sh.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb")), "kb")
+        cand.join(sets.select(F.col("set_key").alias("ka"), F.col("sh").alias("sa")), "ka")
+        .join(sets.select(F.col("set_key").alias("kb"), F.col("sh").alias("sb")), "kb")
         .select("ka", "kb", jaccard(F.col("sa"), F.col("sb")).alias("similarity"))
         .where(F.col("similarity") >= threshold)
     )

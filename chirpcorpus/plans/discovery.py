@@ -26,8 +26,7 @@ from chirpcorpus.sources.tables import read_profiles
 
 def stored_texts(inp: Inputs) -> DataFrame:
     """``post_id``, ``text`` (full text) of every stored post."""
-    posts = C.post_stats(inp.flagged, extra=["post"])
-    return posts.select("post_id", E.full_text_of(F.col("post")).alias("text"))
+    return C.post_stats(inp.flagged, extra=["full_text"]).select("post_id", F.col("full_text").alias("text"))
 
 
 def near_duplicate_posts(spark: SparkSession, root: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import brute
 from sample_tables import data_dir
 from expected import Expected, tokens
-from chirpcorpus.operators.near_duplicates import near_duplicate_pairs
+from chirpcorpus.operators.near_duplicates import near_duplicate_pairs, shingle_sets
 from chirpcorpus.plans import discovery
 
 
@@ -98,3 +98,11 @@ def _texts(root):
 def test_stored_posts(spark, scale):
     root = data_dir(scale)
     check(discovery.near_duplicate_posts(spark, root).collect(), _texts(root))
+
+
+def test_each_text_is_searched_for_tokens_once(spark, capsys):
+    texts = spark.range(5).selectExpr("cast(id as string) as post_id", "repeat('some made-up words ', id) as text")
+    sets = shingle_sets(texts)
+    sets.explain()
+    assert capsys.readouterr().out.count("regexp_extract_all") == 1
+    assert {r["post_id"]: len(r["sh"]) for r in sets.collect()} == {"1": 2, "2": 4, "3": 4, "4": 4}
