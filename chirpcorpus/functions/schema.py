@@ -5,7 +5,7 @@ JSON string, which the corpus keeps as ``payload``.  Every field is nullable and
 an explicit JSON ``null`` decodes to NULL, so "null" and "absent" are the same.
 """
 
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 
 def _s(name):
@@ -41,6 +41,9 @@ POST_FIELDS = [
     StructField("entities", ENTITIES, True),
     StructField("extended_entities", ENTITIES, True),
     StructField("extended_tweet", EXTENDED, True),
+    # Anything but an integer in their place reads as null.
+    StructField("retweet_count", LongType(), True),
+    StructField("favorite_count", LongType(), True),
 ]
 
 POST = StructType(POST_FIELDS)

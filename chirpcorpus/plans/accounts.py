@@ -14,6 +14,7 @@ from chirpcorpus.plans.ingest_queries import run_ingest
 from chirpcorpus.plans.inputs import Inputs
 from chirpcorpus.session import new_run_dir
 from chirpcorpus.sources.keyed import KeyedStore, KeyedTable, keep_all
+from chirpcorpus.sources.store import write_table
 from chirpcorpus.sources.tables import read_profiles, read_timelines
 
 #: (user_id, collection, record_id, content), by the user it is about
@@ -68,10 +69,12 @@ def ingest_without(spark: SparkSession, root: str, accounts: DataFrame | None =
     that had a blocked sender's name are taken.
     """
     inp = Inputs(spark, root)
-    valid = messages(inp.decoded)
+    # Written once, because the accounts and their messages are both looked up in it, several times each.
+    names = ["seq", "sender_id", "sender_screen_name", "author_id", "author_screen_name"]
+    valid = write_table(messages(inp.decoded).select(names), "message-accounts")
     gone = listed_accounts(valid, inp.rules.blocked_senders) if accounts is None else accounts
     theirs = valid.select("seq", F.explode(F.array("sender_id", "author_id")).alias("user_id"))
-    removed = theirs.join(gone, "user_id", "left_semi").select("seq")
+    removed = write_table(theirs.join(gone, "user_id", "left_semi").select("seq"), "removed-messages")
     store = corpus_store(spark, new_run_dir(spark, "without-accounts"))
     ingest_batch(spark, inp.deliveries.join(removed, "seq", "left_anti"), inp.rules, store, 0)
     return Corpus(store)

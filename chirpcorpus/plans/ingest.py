@@ -63,9 +63,6 @@ STAGED = [
     "blocked_sender", "blocked_hashtag", "admitted", "post_payload", "user_payload", "reported",
 ]
 
-#: Counters as integers; anything else in their place reads as null.
-COUNTERS = "retweet_count bigint, favorite_count bigint"
-
 #: Deliveries with neighbouring numbers lie in one bucket of ``received``.
 SEQ_BLOCK = 1 << 16
 
@@ -89,13 +86,6 @@ def corpus_store(spark: SparkSession, root: str, buckets: int = 16) -> KeyedStor
     return KeyedStore(spark, root, TABLES, buckets)
 
 
-def reported_counters(value: Column, is_retweet: Column) -> Column:
-    """The counters of the canonical post as this copy reports them."""
-    copy = F.from_json(value, f"{COUNTERS}, retweeted_status struct<{COUNTERS}>")
-    names = ("retweet_count", "favorite_count")
-    return F.struct(*[F.when(is_retweet, copy["retweeted_status"][n]).otherwise(copy[n]).alias(n) for n in names])
-
-
 def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
     """Decoded, typed and admission-flagged rows of every delivery."""
     typed = messages(decode(deliveries), valid_only=False)
@@ -106,7 +96,7 @@ def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
         F.when(~valid, F.col("value")).alias("value"),
         F.when(valid & F.col("admitted"), payload_of_post(F.col("value"), F.col("is_retweet"))).alias("post_payload"),
         F.when(valid, F.get_json_object(F.col("value"), "$.user")).alias("user_payload"),
-        F.when(valid, reported_counters(F.col("value"), F.col("is_retweet"))).alias("reported"),
+        F.when(valid, F.struct("post.retweet_count", "post.favorite_count")).alias("reported"),
     ).select(*STAGED)
 
 

@@ -8,7 +8,8 @@ import pytest
 
 from sample_tables import data_dir
 from chirpcorpus.operators.corpus import corpus_users
-from chirpcorpus.plans import discovery, estimates, exports, ingest_queries, reports
+from chirpcorpus.plans import accounts, discovery, estimates, exports, ingest_queries, reports
+from chirpcorpus.plans.ingest import stage
 from chirpcorpus.plans.inputs import Inputs
 
 PLAIN = {
@@ -62,6 +63,19 @@ def test_each_delivery_is_checked_and_parsed_once(spark):
     assert len(parses) == 2 and parses.count("after") == 1
 
 
+def test_ingest_reads_counters_with_the_message(spark):
+    inp = Inputs(spark, data_dir("sf0.001"))
+    plan = _plan(stage(inp.deliveries, inp.rules))
+    assert plan.count("from_json(") == 2 and "json_object_keys" not in plan
+
+
+def test_removal_of_accounts_looks_them_up_in_a_written_table(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(accounts, "ingest_batch", lambda spark, deliveries, *rest: kept.append(deliveries))
+    accounts.ingest_without(spark, data_dir("sf0.001"))
+    assert "from_json" not in _plan(kept[0])
+
+
 def test_discovery_plans_have_no_cartesian_product(spark):
     plan = _plan(discovery.canonical_texts(discovery.Inputs(spark, data_dir("sf0.001"))))
     for op in FORBIDDEN:
