@@ -10,6 +10,8 @@ Everything is a built-in expression, so parsing stays inside generated code and
 does not depend on the session time zone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,28 +36,27 @@ def _part(c: Column, name: str) -> Column:
     return F.substring(c, start, length)
 
 
-def _fields(c: Column):
-    ok = c.rlike(TIME_PATTERN)
-
-    def num(name):
-        return F.when(ok, _part(c, name).cast("int"))
+def _written(c: Column, make: Callable[..., Column], *zone: Column) -> Column:
+    """What ``make`` builds from the date and time fields of ``c``, or NULL if it has another shape.
 
+    The shape is matched once, and only the fields of a match are read.
+    """
+    number = {name: _part(c, name).try_cast("int") for name in ("year", "day", "hour", "min", "sec")}
     pos = F.instr(F.lit(MONTHS), _part(c, "mon"))
-    month = F.when(ok & (pos % 3 == 1), ((pos + 2) / 3).cast("int"))
-    return num("year"), month, num("day"), num("hour"), num("min"), num("sec")
+    month = F.when(pos % 3 == 1, ((pos + 2) / 3).cast("int"))
+    time = make(number["year"], month, number["day"], number["hour"], number["min"], number["sec"], *zone)
+    return F.when(c.rlike(TIME_PATTERN), time)
 
 
 def wall_clock(c: Column) -> Column:
     """The written time with its UTC offset discarded, or NULL if unparseable."""
-    y, mo, d, h, mi, s = _fields(c)
-    return F.try_make_timestamp_ntz(y, mo, d, h, mi, s)
+    return _written(c, F.try_make_timestamp_ntz)
 
 
 def instant(c: Column) -> Column:
     """The instant the written time denotes, its UTC offset applied, or NULL."""
-    y, mo, d, h, mi, s = _fields(c)
-    written = F.try_make_timestamp(y, mo, d, h, mi, s, F.lit("UTC"))
+    written = _written(c, F.try_make_timestamp, F.lit("UTC"))
     # Subtracted as seconds, because time zones end at 18 hours and written offsets need not.
     size = _part(c, "off_h").try_cast("int") * 3600 + _part(c, "off_m").try_cast("int") * 60
     offset = F.when(_part(c, "sign") == "-", -size).otherwise(size)
-    return F.when(written.isNotNull(), F.timestamp_seconds(F.unix_seconds(written) - offset))
+    return F.timestamp_seconds(F.unix_seconds(written) - offset)

@@ -43,7 +43,7 @@ def is_one_object(value: Column) -> Column:
     followed = F.concat(F.lit('{"value":'), value, F.lit(',"after":1}'))
     after = F.from_json(followed, "after int", {"allowSingleQuotes": "false"})["after"]
     return F.coalesce(
-        value.rlike(r"^[ \t\r\n]*\{") & (F.json_array_length(as_array) == 1) & (after == 1),
+        (value.startswith("{") | value.rlike(r"^[ \t\r\n]*\{")) & (F.json_array_length(as_array) == 1) & (after == 1),
         F.lit(False),
     )
 

@@ -4,7 +4,7 @@ import json
 
 from pyspark.sql import functions as F
 
-from chirpcorpus.functions.times import instant
+from chirpcorpus.functions.times import instant, wall_clock
 from chirpcorpus.operators.decode import decode
 from chirpcorpus.operators.graph import component_labels
 
@@ -34,6 +34,15 @@ def test_reasons(spark):
     assert [got[i] for i in range(len(cases))] == [reason for _, reason in cases]
 
 
+def test_the_shape_of_a_time_is_matched_once(spark):
+    times = [TIME, "Sat Feb 30 10:02:03 +0000 2019", "Fri Mra 01 10:02:03 +0000 2019", "Fri Mar 1 10:02:03 +0000 2019", "", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(times)], "i int, t string")
+    for read in (wall_clock, instant):
+        got = df.select("i", read(F.col("t")).alias("at"))
+        assert got._jdf.queryExecution().analyzed().toString().count("RLIKE") == 1
+        assert [r["i"] for r in got.where("at is not null").collect()] == [0]
+
+
 def test_offsets_beyond_a_time_zone(spark):
     df = spark.createDataFrame([("Fri Mar 01 10:00:00 +1900 2019",), ("Fri Mar 01 10:00:00 -0330 2019",)], "t string")
     got = [r[0] for r in df.select(F.date_format(instant(F.col("t")), "yyyy-MM-dd HH:mm")).collect()]
