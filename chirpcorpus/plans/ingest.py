@@ -56,11 +56,10 @@ from chirpcorpus.sources.tables import read_delivery_lines
 
 #: Columns of the staged, decoded batch.
 STAGED = [
-    "seq", "landed_at", "reason", "value", "message_id", "sender_id", "sender_screen_name",
-    "created_at", "created_instant", "source", "lang", "is_retweet", "retweeted_id",
-    "retweeted_user_id", "post_id", "post_created_at", "post_instant", "author_id",
-    "author_screen_name", "post_text", "post_lang", "full_text", "hashtags", "bad_script",
-    "blocked_sender", "blocked_hashtag", "admitted", "post_payload", "user_payload", "reported",
+    "seq", "reason", "value", "message_id", "sender_id", "sender_screen_name", "created_at",
+    "created_instant", "is_retweet", "retweeted_id", "retweeted_user_id", "post_id", "post_created_at",
+    "author_id", "author_screen_name", "post_text", "post_lang", "full_text", "admitted",
+    "post_payload", "user_payload", "reported",
 ]
 
 #: Deliveries with neighbouring numbers lie in one bucket of ``received``.
@@ -107,7 +106,8 @@ VIRAL_RETWEETS = 100
 def _count_retweets(commit: Commit, valid: DataFrame, added: DataFrame, scratch: BatchStore, hot_rows: int, alert_at: int) -> None:
     """Add the batch's retweets to the counts, and posts whose count reaches ``alert_at`` to the alerts."""
     retweets = valid.where(F.col("is_retweet")).select("post_id", "seq")
-    known, counts = commit.stored("posts", touching=valid), commit.stored("retweet_counts", touching=valid)
+    known = commit.stored("posts", touching=valid, columns=["post_id", "first_seq"])
+    counts = commit.stored("retweet_counts", touching=valid)
     was = None if known is None else known.select("post_id", F.col("first_seq").alias("was"))
     since = added.select("post_id", F.col("first_seq").alias("since"))
     if was is None:
@@ -209,7 +209,7 @@ def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows
         F.col("post_lang").alias("lang"), "author_screen_name", "full_text",
         as_variant(F.col("post_payload")).alias("payload"),
     )
-    known = commit.stored("posts", touching=valid)
+    known = commit.stored("posts", touching=valid, columns=["post_id", "first_seq"])
     if known is not None:
         earlier = known.select("post_id", F.col("first_seq").alias("was"))
         posts = posts.join(earlier, "post_id", "left").where("was is null or first_seq < was").drop("was")
@@ -257,14 +257,18 @@ class Corpus:
     def __init__(self, store: KeyedStore):
         self.store = store
 
-    def _read(self, table: str) -> DataFrame:
-        df = self.store.read(table)
+    def _read(self, table: str, *columns: str) -> DataFrame:
+        df = self.store.read(table, columns=columns)
         if df is None:
             raise FileNotFoundError(f"no rows of {table} in {self.store.root}")
         return df
 
-    def posts(self) -> DataFrame:
-        return self._read("posts")
+    def posts(self, *columns: str) -> DataFrame:
+        """Stored posts with all columns, or with ``post_id``, ``first_seq`` and ``columns``."""
+        return self._read("posts", *(["post_id", "first_seq", *columns] if columns else []))
+
+    def _admissions(self) -> DataFrame:
+        return self._read("posts", "post_id", "first_seq")
 
     def post_fields(self, **fields: tuple) -> DataFrame:
         """``post_id``, ``created_at``, ``author_id`` and any ``fields`` of the raw posts: name=(path, type).
@@ -273,25 +277,25 @@ class Corpus:
         that is absent or of another type is null.
         """
         found = [F.try_variant_get("payload", path, kind).alias(name) for name, (path, kind) in fields.items()]
-        return self.posts().select("post_id", "created_at", "author_id", *found)
+        return self.posts("created_at", "author_id", "payload").select("post_id", "created_at", "author_id", *found)
 
     def retweet_counts(self) -> DataFrame:
         """Retweets of each stored post from its first admission on."""
         rows = self._read("retweet_counts")
-        waiting = rows.where(F.col("seq").isNotNull()).join(self.posts().select("post_id", "first_seq"), "post_id")
+        waiting = rows.where(F.col("seq").isNotNull()).join(self._admissions(), "post_id")
         counted = rows.where(F.col("seq").isNull()).unionByName(waiting.where("seq >= first_seq").drop("first_seq"))
         return counted.groupBy("post_id").agg(F.sum("retweets").cast("bigint").alias("retweet_count"))
 
     def corpus(self) -> DataFrame:
         """Stored posts with their observed retweet counts."""
-        return self.posts().join(self.retweet_counts(), "post_id", "left").select(
+        return self.posts("created_at", "author_id", "text").join(self.retweet_counts(), "post_id", "left").select(
             "post_id", "first_seq", "created_at", "author_id", "text",
             F.coalesce(F.col("retweet_count"), F.lit(0)).cast("bigint").alias("retweet_count"),
         )
 
     def engagement(self) -> DataFrame:
         """The counters that the newest copy of each stored post reports."""
-        return self._read("engagement").join(self.posts().select("post_id"), "post_id", "left_semi").select(
+        return self._read("engagement").join(self._admissions(), "post_id", "left_semi").select(
             "post_id", F.col("version.as_of").alias("as_of"), "reported_retweets", "reported_favorites"
         )
 
@@ -302,7 +306,7 @@ class Corpus:
         return self._read("user_activity").withColumnRenamed("messages", "message_count")
 
     def corpus_users(self) -> DataFrame:
-        return self.users().join(self.user_activity(), "user_id").select("user_id", "screen_name", "message_count")
+        return self._read("users", "user_id", "first_seq", "screen_name").join(self.user_activity(), "user_id").select("user_id", "screen_name", "message_count")
 
     def retweets(self) -> DataFrame:
         return self._read("retweets").select("retweet_id", "user_id", "retweeted_id", "retweeted_user_id")
@@ -315,11 +319,11 @@ class Corpus:
 
     def alerts(self) -> DataFrame:
         found = self.store.read("alerts")
-        return found if found is not None else self.posts().select("post_id", F.col("first_seq").alias("alert_seq")).limit(0)
+        return found if found is not None else self._admissions().select("post_id", F.col("first_seq").alias("alert_seq")).limit(0)
 
     def feed(self) -> DataFrame:
         """Posts in the order they were first admitted, with their full text."""
-        return self.posts().select("post_id", "first_seq", "author_id", "full_text")
+        return self.posts("author_id", "full_text")
 
     def received(self) -> DataFrame:
         return self._read("received").agg(

@@ -23,7 +23,7 @@ import json
 import os
 import uuid
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple, Optional
 
@@ -91,19 +91,27 @@ class KeyedStore:
     def bucket(self, table: str, buckets: int) -> Column:
         return F.pmod(F.xxhash64(F.expr(self.tables[table].key)), F.lit(buckets)).cast("int")
 
-    def read(self, table: str, touching: Optional[DataFrame] = None) -> Optional[DataFrame]:
+    def read(
+        self, table: str, touching: Optional[DataFrame] = None, columns: Optional[Sequence[str]] = None
+    ) -> Optional[DataFrame]:
         """The merged rows of a table, or None while it has none.
 
         With ``touching``, only the buckets that hold keys of those rows are read.
+        With ``columns``, only those are read and merged; they include the key and
+        the column by which rows of one key are told apart.
         """
-        return self._read(self.state(), table, touching)
+        return self._read(self.state(), table, touching, columns)
 
-    def _read(self, state: dict, table: str, touching: Optional[DataFrame] = None) -> Optional[DataFrame]:
+    def _read(
+        self, state: dict, table: str, touching: Optional[DataFrame] = None, columns: Optional[Sequence[str]] = None
+    ) -> Optional[DataFrame]:
         runs = state["runs"].get(table, {})
         if touching is not None and runs:
             found = touching.select(self.bucket(table, state["buckets"]).alias("bucket")).distinct().collect()
             runs = {str(row[0]): runs.get(str(row[0]), []) for row in found}
         rows = self._files(state, table, [(run, bucket) for bucket, listed in runs.items() for _, run in listed])
+        # Merging makes one value of all columns, so those that nobody asked for are left out before it.
+        rows = rows.select(*columns) if rows and columns else rows
         return self.tables[table].merge(rows) if rows and any(len(listed) > 1 for listed in runs.values()) else rows
 
     def _files(self, state: dict, table: str, parts: list) -> Optional[DataFrame]:
@@ -133,9 +141,11 @@ class Commit:
         self.state = json.loads(json.dumps(self.before))
         self.done = number <= self.before["number"]
 
-    def stored(self, table: str, touching: Optional[DataFrame] = None) -> Optional[DataFrame]:
-        """The table as it was before this commit."""
-        return self.store._read(self.before, table, touching)
+    def stored(
+        self, table: str, touching: Optional[DataFrame] = None, columns: Optional[Sequence[str]] = None
+    ) -> Optional[DataFrame]:
+        """The table as it was before this commit, read as :meth:`KeyedStore.read` does."""
+        return self.store._read(self.before, table, touching, columns)
 
     def add(self, table: str, rows: DataFrame) -> DataFrame:
         """Write ``rows``, one per key at most, as a run of ``table`` and read them back."""

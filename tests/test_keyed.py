@@ -69,3 +69,12 @@ def test_a_stopped_commit_leaves_no_trace(spark, tmp_path):
             raise ValueError("stopped before the end")
     assert rows_of(store.read("first")) == [("a", 5, "t")]
     assert [json.loads(open(tmp_path / "commits" / n).read())["number"] for n in os.listdir(tmp_path / "commits") if n[0] != "."] == [0]
+
+
+def test_merging_leaves_out_columns_that_are_not_asked_for(spark, tmp_path):
+    store = KeyedStore(spark, str(tmp_path), TABLES, buckets=2)
+    add(store, 0, [("a", 5, "late"), ("b", 1, "b")])
+    add(store, 1, [("a", 2, "early")])
+    found = store.read("first", columns=["k", "seq"])
+    assert rows_of(found) == [("a", 2), ("b", 1)]
+    assert "text" not in found._jdf.queryExecution().executedPlan().toString()
