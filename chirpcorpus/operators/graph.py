@@ -197,6 +197,9 @@ def core_numbers(edges: DataFrame) -> DataFrame:
 
 #: Two-link paths that one task of :func:`two_hop_reach` follows, about.
 PATHS_PER_TASK = 4_000_000
+#: Tasks that count ends for each task that follows paths.  Counting holds the different
+#: ends in memory, following does not.
+COUNTING_TASKS = 8
 #: Links in one list of followers.
 LIST_SIZE = 4096
 
@@ -235,7 +238,9 @@ def two_hop_reach(edges: DataFrame, hubs: list | None = None, paths_per_task: in
     middle = _checkpoint(middle.select("b", "ins", "outs", parts.cast("bigint").alias("parts")))
     paths = middle.agg(F.sum(F.col("ins") * F.col("outs"))).first()[0] or 0
     # A given number of partitions is kept, where small inputs would be united.
-    tasks = max(int(e.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-paths // paths_per_task))
+    least = int(e.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(least, -(-paths // paths_per_task))
+    counting = max(least, -(-paths * COUNTING_TASKS // paths_per_task))
 
     part = lambda c, n: F.pmod(F.xxhash64(c), n)
     onward = e.select(F.col("a").alias("b"), F.col("b").alias("c")).join(middle, "b")
@@ -243,7 +248,7 @@ def two_hop_reach(edges: DataFrame, hubs: list | None = None, paths_per_task: in
     lists = lists.select("b", "cs", F.explode(F.expr("sequence(0L, parts - 1)")).alias("part"))
     inward = e.join(middle, "b").select("a", "b", part("a", F.col("parts")).alias("part"))
     second = inward.repartition(tasks, "b", "part").join(lists.repartition(tasks, "b", "part"), ["b", "part"]).select("a", "cs")
-    ends = second.unionByName(e.select("a", F.array("b").alias("cs"))).repartition(tasks, "a")
+    ends = second.unionByName(e.select("a", F.array("b").alias("cs"))).repartition(counting, "a")
     reach = ends.select("a", F.explode("cs").alias("c")).where(F.col("a") != F.col("c")).distinct()
     direct = e.groupBy("a").agg(F.count(F.lit(1)).alias("direct"))
     within = reach.groupBy("a").agg(F.count(F.lit(1)).alias("within_two"))

@@ -119,3 +119,10 @@ def test_two_hop_reach_deals_tasks_by_paths(spark, capsys):
     found.explain()
     assert ", 36), REPARTITION_BY_NUM" in capsys.readouterr().out
     assert {r[0]: (r[1], r[2]) for r in found.collect()} == gb.two_hop_reach(links)
+
+
+def test_two_hop_reach_counts_in_more_tasks_than_it_follows(spark, capsys):
+    # Made-up hub with 3,600 paths, whose ends one task would otherwise hold by the hundred.
+    links = [("hub", f"a{i}") for i in range(60)] + [(f"c{i}", "hub") for i in range(60)]
+    G.two_hop_reach(_edges_df(spark, links), paths_per_task=100).explain()
+    assert ", 288), REPARTITION_BY_NUM" in capsys.readouterr().out
