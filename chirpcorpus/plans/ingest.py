ingest_landed_files: read the raw messages of a batch once

Symptom: each landed file was read in full twice, and its decoded rows were scanned three more times to find the buckets that hold its posts.
Evidence: over 260,000 deliveries in five files, Spark's event log shows 7,321,292 rows and 1,420 MB read in 379 stages.
Fix: the range of seq is found while the rows are staged, and the buckets from the engagement rows, one for each post. Deliveries that were ingested before are left out after decoding, so a file that repeats them under another name now costs its decoding.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1860 -> 1854 s, shuffle 3.76 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 18.03 -> 10.88 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 151 -> 136 MB; at 6 GB of input CPU 6967 -> 7114 s, shuffle 25.24 -> 24.28 GB, spill 0.00 -> 0.00 GB, read 109.28 -> 66.43 GB, longest task 19 -> 23 s, peak JVM execution memory of a task 344 -> 344 MB; with hot keys, at 1 GB of input CPU 1924 -> 1879 s, shuffle 3.76 -> 3.56 GB, spill 0.00 -> 0.00 GB, read 18.03 -> 10.88 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 151 -> 136 MB.

@@ -34,15 +34,15 @@ Tables:
 ``files``           landed files that were ingested (file, commit)
 
 Each batch is decoded once into a staging table, and every output reads that
-staged, typed table, so the raw JSON is parsed a single time.  A batch reads
-stored rows only from the buckets that hold its posts.
+staged, typed table, so the raw JSON is read and parsed a single time.  A batch
+reads stored rows only from the buckets that hold its posts.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.util import inheritable_thread_target
 
@@ -103,11 +103,16 @@ def stage(deliveries: DataFrame, rules: AdmissionRules) -> DataFrame:
 VIRAL_RETWEETS = 100
 
 
-def _count_retweets(commit: Commit, valid: DataFrame, added: DataFrame, scratch: BatchStore, hot_rows: int, alert_at: int) -> None:
-    """Add the batch's retweets to the counts, and posts whose count reaches ``alert_at`` to the alerts."""
+def _count_retweets(
+    commit: Commit, valid: DataFrame, seen: DataFrame, added: DataFrame, scratch: BatchStore, hot_rows: int, alert_at: int
+) -> None:
+    """Add the batch's retweets to the counts, and posts whose count reaches ``alert_at`` to the alerts.
+
+    ``seen`` has a row for each post of the batch, ``added`` those that it admits first.
+    """
     retweets = valid.where(F.col("is_retweet")).select("post_id", "seq")
-    known = commit.stored("posts", touching=valid, columns=["post_id", "first_seq"])
-    counts = commit.stored("retweet_counts", touching=valid)
+    known = commit.stored("posts", touching=seen, columns=["post_id", "first_seq"])
+    counts = commit.stored("retweet_counts", touching=seen)
     was = None if known is None else known.select("post_id", F.col("first_seq").alias("was"))
     since = added.select("post_id", F.col("first_seq").alias("since"))
     if was is None:
@@ -146,9 +151,8 @@ def _count_retweets(commit: Commit, valid: DataFrame, added: DataFrame, scratch:
     commit.add("alerts", passing.select("post_id", F.col("seq").alias("alert_seq")).unionByName(late))
 
 
-def _new_deliveries(commit: Commit, deliveries: DataFrame) -> DataFrame:
-    """``deliveries`` without those whose ``seq`` an earlier commit ingested."""
-    low, high = deliveries.agg(F.min("seq"), F.max("seq")).first()
+def _new_deliveries(commit: Commit, staged: DataFrame, low: int | None, high: int | None, scratch: BatchStore) -> DataFrame:
+    """``staged``, whose ``seq`` run from ``low`` to ``high``, without those that an earlier commit ingested."""
     ranges = commit.state["notes"].setdefault("ranges", [])
     overlaps = low is not None and any(low <= last and first <= high for first, last in ranges)
     if low is not None:
@@ -162,8 +166,13 @@ def _new_deliveries(commit: Commit, deliveries: DataFrame) -> DataFrame:
                 merged.append([first, last])
         ranges[:] = merged
     if not overlaps:
-        return deliveries
-    return deliveries.join(commit.stored("received", touching=deliveries).select("seq"), "seq", "left_anti")
+        return staged
+    received = commit.stored("received", touching=staged).select("seq")
+    # Ranges often overlap without a delivery in common; then the staged rows stay where they are.
+    if staged.select("seq").join(received, "seq", "left_semi").isEmpty():
+        return staged
+    scratch.write(staged.join(received, "seq", "left_anti"), "new", 0)
+    return scratch.read_batch("new", 0)
 
 
 def ingest_batch(
@@ -184,9 +193,12 @@ def ingest_batch(
     """
     with store.commit(batch) as commit, scratch_store(spark, "ingest-staging") as scratch:
         if not commit.done:
-            new = _new_deliveries(commit, deliveries)
-            scratch.write(stage(new, rules), "decoded", 0)
-            _add_staged(commit, scratch.read_batch("decoded", 0), scratch, hot_rows, alert_at)
+            # Found while the rows are staged, as another pass would read all the raw text again.
+            span = Observation()
+            staged = stage(deliveries, rules).observe(span, F.min("seq").alias("low"), F.max("seq").alias("high"))
+            scratch.write(staged, "decoded", 0)
+            new = _new_deliveries(commit, scratch.read_batch("decoded", 0), span.get["low"], span.get["high"], scratch)
+            _add_staged(commit, new, scratch, hot_rows, alert_at)
             if files is not None:
                 commit.add("files", files.select("file", F.lit(batch).alias("commit")))
 
@@ -202,6 +214,16 @@ def ingest_file(spark: SparkSession, path: str, rules: AdmissionRules, store: Ke
 def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows: int, alert_at: int) -> None:
     valid = staged.where(F.col("reason").isNull())
 
+    version = F.struct(F.col("created_instant").alias("as_of"), "seq")
+    newest = F.max(F.struct(version.alias("version"), "reported"))
+    engagement = valid.groupBy("post_id").agg(newest.alias("s")).select(
+        "post_id", "s.version",
+        F.col("s.reported.retweet_count").alias("reported_retweets"),
+        F.col("s.reported.favorite_count").alias("reported_favorites"),
+    )
+    # With one short row for each post of the batch, it also shows which buckets the batch touches.
+    seen = commit.add("engagement", engagement)
+
     # Posts: the first admitted copy in this batch, unless a stored one is earlier.
     extra = ["post_lang", "author_screen_name", "full_text", "post_payload"]
     posts = C.post_stats(valid, extra).select(
@@ -209,19 +231,11 @@ def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows
         F.col("post_lang").alias("lang"), "author_screen_name", "full_text",
         as_variant(F.col("post_payload")).alias("payload"),
     )
-    known = commit.stored("posts", touching=valid, columns=["post_id", "first_seq"])
+    known = commit.stored("posts", touching=seen, columns=["post_id", "first_seq"])
     if known is not None:
         earlier = known.select("post_id", F.col("first_seq").alias("was"))
         posts = posts.join(earlier, "post_id", "left").where("was is null or first_seq < was").drop("was")
-    _count_retweets(commit, valid, commit.add("posts", posts), scratch, hot_rows, alert_at)
-
-    version = F.struct(F.col("created_instant").alias("as_of"), "seq")
-    newest = F.max(F.struct(version.alias("version"), "reported"))
-    engagement = valid.groupBy("post_id").agg(newest.alias("s")).select(
-        "post_id", "s.version",
-        F.col("s.reported.retweet_count").alias("reported_retweets"),
-        F.col("s.reported.favorite_count").alias("reported_favorites"),
-    )
+    _count_retweets(commit, valid, seen, commit.add("posts", posts), scratch, hot_rows, alert_at)
 
     # Users and activity: the first profile seen of each sender.
     first = F.min(F.struct(F.col("seq"), F.col("sender_screen_name"), F.col("user_payload")))
@@ -236,7 +250,6 @@ def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows
     is_valid = F.col("reason").isNull()
     admitted = F.coalesce(is_valid & F.col("admitted"), F.lit(False))
     tables = {
-        "engagement": engagement,
         "users": profiles,
         "user_activity": users.select("user_id", "messages"),
         "retweets": C.retweet_edges(valid),
