@@ -104,16 +104,16 @@ VIRAL_RETWEETS = 100
 
 
 def _count_retweets(
-    commit: Commit, valid: DataFrame, seen: DataFrame, added: DataFrame, scratch: BatchStore, hot_rows: int, alert_at: int
+    commit: Commit, valid: DataFrame, seen: DataFrame, was: DataFrame | None, added: DataFrame,
+    scratch: BatchStore, hot_rows: int, alert_at: int,
 ) -> None:
     """Add the batch's retweets to the counts, and posts whose count reaches ``alert_at`` to the alerts.
 
-    ``seen`` has a row for each post of the batch, ``added`` those that it admits first.
+    ``seen`` has a row for each post of the batch, ``was`` the first seq of those stored before, ``added`` those
+    that the batch admits first.
     """
     retweets = valid.where(F.col("is_retweet")).select("post_id", "seq")
-    known = commit.stored("posts", touching=seen, columns=["post_id", "first_seq"])
     counts = commit.stored("retweet_counts", touching=seen)
-    was = None if known is None else known.select("post_id", F.col("first_seq").alias("was"))
     since = added.select("post_id", F.col("first_seq").alias("since"))
     if was is None:
         since = since.withColumn("was", F.lit(None).cast("bigint"))
@@ -231,11 +231,13 @@ def _add_staged(commit: Commit, staged: DataFrame, scratch: BatchStore, hot_rows
         F.col("post_lang").alias("lang"), "author_screen_name", "full_text",
         as_variant(F.col("post_payload")).alias("payload"),
     )
-    known = commit.stored("posts", touching=seen, columns=["post_id", "first_seq"])
-    if known is not None:
-        earlier = known.select("post_id", F.col("first_seq").alias("was"))
-        posts = posts.join(earlier, "post_id", "left").where("was is null or first_seq < was").drop("was")
-    _count_retweets(commit, valid, seen, commit.add("posts", posts), scratch, hot_rows, alert_at)
+    was = commit.stored("posts", touching=seen, columns=["post_id", "first_seq"])
+    if was is not None:
+        # Buckets also hold posts that the batch says nothing about; they are left out once, for all that follows.
+        scratch.write(was.join(seen, "post_id", "left_semi").withColumnRenamed("first_seq", "was"), "was", 0)
+        was = scratch.read_batch("was", 0)
+        posts = posts.join(was, "post_id", "left").where("was is null or first_seq < was").drop("was")
+    _count_retweets(commit, valid, seen, was, commit.add("posts", posts), scratch, hot_rows, alert_at)
 
     # Users and activity: the first profile seen of each sender.
     first = F.min(F.struct(F.col("seq"), F.col("sender_screen_name"), F.col("user_payload")))

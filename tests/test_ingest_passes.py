@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
-
 from chirpcorpus.operators.admission import AdmissionRules
 from chirpcorpus.plans.ingest import Corpus, corpus_store, ingest_batch
+from chirpcorpus.sources.store import BatchStore
 
 SCHEMA = "seq long, landed_at timestamp, value string"
 
@@ -50,3 +49,20 @@ def test_each_delivery_is_read_once(spark, tmp_path):
     parts, whole = Corpus(store), ingest(spark, tmp_path / "whole", [everything])
     for table in ("corpus", "engagement", "users", "user_activity", "retweets", "message_times", "quarantine", "received"):
         assert rows_of(getattr(parts, table)()) == rows_of(getattr(whole, table)()), table
+
+
+def test_a_batch_carries_on_with_its_own_posts_only(spark, tmp_path, monkeypatch):
+    sizes, write = {}, BatchStore.write
+
+    def counted(self, df, table, batch):
+        write(self, df, table, batch)
+        sizes[table] = self.read_batch(table, batch).count()
+
+    monkeypatch.setattr(BatchStore, "write", counted)
+    store = corpus_store(spark, str(tmp_path), buckets=1)
+    # The second batch retweets one stored post and has an earlier copy of another.
+    for number, rows in enumerate([[message(i, i) for i in range(10, 30)], [message(30, 30, of=12), message(5, 15)]]):
+        ingest_batch(spark, spark.createDataFrame(rows, SCHEMA), AdmissionRules(), store, number)
+    assert sizes["since"] == 2
+    found = {post: (first, count) for post, first, _, _, _, count in Corpus(store).corpus().collect()}
+    assert found == {str(i): (5 if i == 15 else i, int(i == 12)) for i in range(10, 30)}
