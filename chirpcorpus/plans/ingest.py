@@ -131,24 +131,24 @@ def _count_retweets(
         placed.groupBy("post_id", F.when(~counted, F.col("seq")).alias("seq")).agg(F.count(F.lit(1)).alias("retweets")),
     )
 
-    # Counts of the posts before this batch, by the admission known then and by the one known now.
-    now = placed.where(counted)
-    totals = now.groupBy("post_id").agg(F.count(F.lit(1)).alias("more"))
+    # Only the first ``alert_at`` retweets of a post can matter.  Each task applies
+    # that limit before the shuffle, so a viral post sends few rows.
+    order = Window.partitionBy("post_id").orderBy("seq")
+    ranked = placed.where(counted).select("post_id", "seq", F.row_number().over(order).alias("k")).where(F.col("k") <= alert_at)
     if counts is None:
-        totals = totals.select("*", F.lit(0).alias("before"), F.lit(0).alias("base"), F.lit(0).alias("since"))
+        alerts = ranked.where(F.col("k") == alert_at).select("post_id", F.col("seq").alias("alert_seq"))
     else:
+        # Counts of the posts before this batch, by the admission known then and by the one known now.
         from_seq = lambda c: F.sum(F.when(F.col("seq").isNull() | (F.col("seq") >= F.col(c)), F.col("retweets")).otherwise(0))
         stored = counts.join(since, "post_id").groupBy("post_id", "since").agg(from_seq("was").alias("before"), from_seq("since").alias("base"))
-        totals = stored.join(totals, "post_id", "full").na.fill(0, ["before", "base", "more"])
-    reached = totals.where((F.col("before") < alert_at) & (F.col("base") + F.col("more") >= alert_at))
-    # An admission that lands late can make earlier retweets count, and reach the mark by itself.
-    late = reached.where(F.col("base") >= alert_at).select("post_id", F.col("since").alias("alert_seq"))
-    # Only the first ``alert_at`` retweets of a post can matter.  Each task applies
-    # that limit before the shuffle, so a viral post sends few rows.
-    order = Window.partitionBy("post_id").orderBy("seq")
-    ranked = now.select("post_id", "seq", F.row_number().over(order).alias("k")).where(F.col("k") <= alert_at)
-    passing = ranked.join(reached, "post_id").where(F.col("base") + F.col("k") == alert_at)
-    commit.add("alerts", passing.select("post_id", F.col("seq").alias("alert_seq")).unionByName(late))
+        both = stored.join(ranked, "post_id", "full").na.fill(0, ["before", "base"]).where(F.col("before") < alert_at)
+        passing = F.col("base") + F.col("k") == alert_at
+        # An admission that lands late can make earlier retweets count, and reach the mark by itself.
+        late = F.col("base") >= alert_at
+        alerts = both.where(passing | (late & (F.coalesce("k", F.lit(1)) == 1))).select(
+            "post_id", F.when(late, F.col("since")).otherwise(F.col("seq")).alias("alert_seq")
+        )
+    commit.add("alerts", alerts)
 
 
 def _new_deliveries(commit: Commit, staged: DataFrame, low: int | None, high: int | None, scratch: BatchStore) -> DataFrame:

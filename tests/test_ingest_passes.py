@@ -6,6 +6,7 @@ import json
 
 from chirpcorpus.operators.admission import AdmissionRules
 from chirpcorpus.plans.ingest import Corpus, corpus_store, ingest_batch
+from chirpcorpus.sources.keyed import Commit
 from chirpcorpus.sources.store import BatchStore
 
 SCHEMA = "seq long, landed_at timestamp, value string"
@@ -66,3 +67,25 @@ def test_a_batch_carries_on_with_its_own_posts_only(spark, tmp_path, monkeypatch
     assert sizes["since"] == 2
     found = {post: (first, count) for post, first, _, _, _, count in Corpus(store).corpus().collect()}
     assert found == {str(i): (5 if i == 15 else i, int(i == 12)) for i in range(10, 30)}
+
+
+def test_alerts_read_each_table_once(spark, tmp_path, monkeypatch):
+    scans, add = [], Commit.add
+
+    def counted(self, table, rows):
+        if table == "alerts":
+            scans.append(rows._jdf.queryExecution().executedPlan().toString().count("FileScan parquet"))
+        return add(self, table, rows)
+
+    monkeypatch.setattr(Commit, "add", counted)
+    # Every third message has a blocked sender, whose retweets count but admit no post.
+    first = [message(i, i, of=100) for i in (30, 33, 36)] + [message(i, i, of=500) for i in (51, 54, 57)]
+    first += [message(40, 200), message(41, 41, of=200)] + [message(i, i, of=400) for i in (11, 13, 14)]
+    then = [message(10, 100), message(16, 500), message(17, 17, of=500), message(19, 19, of=500), message(61, 61, of=400)]
+    then += [message(i, i, of=200) for i in (42, 43, 44)] + [message(46, 300)] + [message(i, i, of=300) for i in (47, 48, 49, 50)]
+    store = corpus_store(spark, str(tmp_path))
+    for number, rows in enumerate((first, then)):
+        ingest_batch(spark, spark.createDataFrame(rows, SCHEMA), AdmissionRules(blocked_senders=["n0"]), store, number, alert_at=3)
+    assert rows_of(Corpus(store).alerts()) == [("100", 10), ("200", 43), ("300", 49), ("400", 14), ("500", 16)]
+    # The batch's retweets; then also the stored counts and the posts' admissions.
+    assert scans == [1, 3]
